@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, used by the tests.
+
+Each statement reads the tables as views named after them and returns the job's columns.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
