@@ -222,3 +222,71 @@ def top_ads_per_area(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
     order = Window.partitionBy("day", "area").orderBy(F.col("clicks").desc(), F.col("ad_id").asc())
     return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("day", "area", "rank", "ad_id", "clicks"))
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests to state what the jobs above return.
+
+def _h_sql(seed: str, col: str) -> str:
+    return f"('0x' || substr(md5('{seed}:' || CAST({col} AS VARCHAR)), 1, 8))::BIGINT"
+
+
+_ACCEPTED_CLICKS_SQL = """
+FROM adclick_log WHERE ts_ms IS NOT NULL AND area IS NOT NULL AND city IS NOT NULL
+  AND user_id IS NOT NULL AND ad_id IS NOT NULL
+  AND NOT contains(area, ' ') AND NOT contains(city, ' ')
+"""
+
+ENCODE_CLICK_LINES_SQL = f"""
+SELECT click_id, concat_ws(' ', ts_ms, area, city, user_id, ad_id) AS line {_ACCEPTED_CLICKS_SQL}
+"""
+
+AD_CLICK_PUBLISH_SQL = f"""
+SELECT concat_ws(' ', ts_ms, area, city, user_id, ad_id) AS value {_ACCEPTED_CLICKS_SQL}
+"""
+
+UNIFORM_ID_ASSIGNMENT_SQL = f"""
+SELECT click_id, CAST(1 + {_h_sql('user', 'click_id')} % 6 AS INTEGER) AS user_id,
+       CAST(1 + {_h_sql('ad', 'click_id')} % 6 AS INTEGER) AS ad_id
+FROM (SELECT DISTINCT click_id FROM adclick_log)
+"""
+
+_CITY_RANGES_SQL = """
+SELECT *, sum(weight) OVER (ORDER BY city_id) - weight AS lo, sum(weight) OVER (ORDER BY city_id) AS hi,
+       sum(weight) OVER () AS total
+FROM cities
+"""
+
+WEIGHTED_CITY_ASSIGNMENT_SQL = f"""
+SELECT i.click_id, o.city_id, o.city_name, o.area
+FROM (SELECT DISTINCT click_id FROM adclick_log) i
+JOIN ({_CITY_RANGES_SQL}) o
+  ON {_h_sql('city', 'i.click_id')} % o.total >= o.lo AND {_h_sql('city', 'i.click_id')} % o.total < o.hi
+WHERE o.weight > 0
+"""
+
+MOCK_CLICK_LINES_SQL = f"""
+SELECT i.click_id,
+       concat_ws(' ', i.ts_ms, o.area, o.city_name, 1 + {_h_sql('user', 'i.click_id')} % 6,
+                 1 + {_h_sql('ad', 'i.click_id')} % 6) AS line
+FROM (SELECT DISTINCT click_id, ts_ms FROM adclick_log WHERE ts_ms IS NOT NULL) i
+JOIN ({_CITY_RANGES_SQL}) o
+  ON {_h_sql('city', 'i.click_id')} % o.total >= o.lo AND {_h_sql('city', 'i.click_id')} % o.total < o.hi
+WHERE o.weight > 0 AND NOT contains(o.city_name, ' ') AND NOT contains(o.area, ' ')
+"""
+
+EVEN_AD_FILTER_SQL = "SELECT * FROM adclick_log WHERE ad_id IS NOT NULL AND ad_id % 2 = 0"
+
+ADCLICK_REPLAY_DEDUP_SQL = "SELECT DISTINCT click_id, ts_ms, area, city, user_id, ad_id FROM adclick_log"
+
+KAFKA_TOPIC_OFFSETS_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*)::BIGINT AS messages, count(*) FILTER (WHERE value IS NULL)::BIGINT AS null_values,
+       max("timestamp") AS last_timestamp
+FROM kafka_messages GROUP BY topic, "partition"
+"""
+
+AD_MESSAGE_DEDUP_SQL = """
+SELECT "partition", min("offset") AS "offset", "timestamp", key, value
+FROM kafka_messages WHERE topic = 'adclick' GROUP BY "partition", key, value, "timestamp"
+"""

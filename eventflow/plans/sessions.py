@@ -248,3 +248,75 @@ def print_online_time(spark: SparkSession, data_dir: str) -> DataFrame:
     result = online_time_report(spark, data_dir)
     print_rows(result)
     return result
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests to state what the jobs above return.
+
+_CODE_SQL = "CASE WHEN starts_with(code, chr(65279)) THEN substr(code, 2) ELSE code END"
+_KEPT_CODES_SQL = "('0', '1', '2', '3', '4', '7')"
+_TYPED_SQL = f"""
+SELECT seq, log_file, account, CAST({_CODE_SQL} AS INTEGER) AS code, CAST(ts AS BIGINT) AS ts,
+       make_timestamp(CAST(ts AS BIGINT) * 1000000) AS event_time
+FROM session_log
+WHERE account IS NOT NULL AND {_CODE_SQL} IN {_KEPT_CODES_SQL}
+  AND regexp_full_match(ts, '-?[0-9]{{1,18}}')
+"""
+
+SESSION_CODE_FILTER_SQL = f"""
+SELECT seq, CAST({_CODE_SQL} AS INTEGER) AS code, ts, account
+FROM session_log WHERE {_CODE_SQL} IN {_KEPT_CODES_SQL}
+"""
+
+SESSION_NEXT_CODE_SQL = f"""
+WITH kept AS (
+  SELECT seq, account, CAST({_CODE_SQL} AS INTEGER) AS code FROM session_log
+  WHERE account IS NOT NULL AND {_CODE_SQL} IN {_KEPT_CODES_SQL})
+SELECT seq, account, code, lead(code) OVER (PARTITION BY account ORDER BY seq) AS next_code
+FROM kept
+"""
+
+TYPED_SESSION_EVENTS_SQL = f"""
+SELECT seq, account, code, ts, event_time FROM ({_TYPED_SQL})
+"""
+
+DAILY_CODE_COUNTS_SQL = f"""
+SELECT account, CAST(event_time AS DATE) AS day, code, count(*)::BIGINT AS events
+FROM ({_TYPED_SQL}) GROUP BY ALL
+"""
+
+ACCOUNT_FIRST_LAST_SEEN_SQL = f"""
+SELECT account, min(ts) AS first_ts, max(ts) AS last_ts, count(*)::BIGINT AS events,
+       count(DISTINCT log_file)::BIGINT AS files
+FROM ({_TYPED_SQL}) GROUP BY account
+"""
+
+_OUTCOME_SQL = f"""
+CASE WHEN account IS NULL THEN 'null_account'
+     WHEN code IS NULL OR NOT regexp_full_match({_CODE_SQL}, '[0-9]') THEN 'bad_code'
+     WHEN ts IS NULL OR NOT regexp_full_match(ts, '-?[0-9]{{1,18}}') THEN 'bad_ts'
+     ELSE 'ok' END
+"""
+
+SESSION_LOG_VALIDATION_SUMMARY_SQL = f"""
+SELECT log_file, {_OUTCOME_SQL} AS outcome, count(*)::BIGINT AS lines
+FROM session_log GROUP BY ALL
+"""
+
+SESSION_LOG_QUARANTINE_SQL = f"""
+SELECT * FROM (SELECT seq, log_file, code, ts, account, {_OUTCOME_SQL} AS reason FROM session_log)
+WHERE reason <> 'ok'
+"""
+
+SESSION_LOG_DEDUP_SQL = """
+SELECT min(seq) AS seq, log_file, code, ts, account FROM session_log
+GROUP BY log_file, code, ts, account
+"""
+
+SESSION_CSV_ROUND_TRIP_SQL = """
+SELECT seq,
+       CASE WHEN seq = min(seq) OVER (PARTITION BY log_file) AND starts_with(code, chr(65279))
+            THEN substr(code, 2) ELSE code END AS code,
+       ts, account
+FROM session_log
+"""

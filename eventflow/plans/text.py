@@ -51,3 +51,30 @@ def word_count_to_text(spark: SparkSession, input_dir: str, out_dir: str | None
     lines = counts.select(F.format_string("(%s,%d)", F.col("word"), F.col("count")).alias("line"))
     lines.write.mode("errorifexists").text(out_dir)
     return spark.read.text(out_dir).withColumnRenamed("value", "line")
+
+
+# ----------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests to state what the jobs above return.
+
+_TOKENS_SQL = """
+SELECT line_id,
+       CASE WHEN line = '' THEN ['']
+            WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+            ELSE string_split(rtrim(line, ' '), ' ') END AS toks
+FROM text_lines WHERE line IS NOT NULL
+"""
+
+TOKENIZE_LINES_SQL = f"""
+SELECT line_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token
+FROM ({_TOKENS_SQL})
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest(toks) AS word FROM ({_TOKENS_SQL}))
+GROUP BY word
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 100
+"""

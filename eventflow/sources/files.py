@@ -13,13 +13,14 @@ from pyspark.sql import Window
 SESSION_CSV_SCHEMA = "code STRING, ts STRING, account STRING"
 
 # Options that make a CSV value read back exactly as written: no trimming, nulls as an
-# unquoted empty field, empty strings as a quoted empty field, quotes escaped by doubling.
+# unquoted empty field, quotes escaped by doubling. Empty strings are written as a quoted
+# empty field (the writer's default). On reading, the null marker is a NUL character the
+# reader maps unquoted empty fields to, so a quoted empty field stays an empty string.
 _CSV_EXACT = {
     "header": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
@@ -54,7 +55,8 @@ def read_session_csv(spark: SparkSession, path: str) -> DataFrame:
     split), so they are broadcast back.
     """
     raw = (spark.read.schema(SESSION_CSV_SCHEMA + ", log_file STRING")
-           .options(**_CSV_EXACT).option("multiLine", "false").csv(path)
+           .options(**_CSV_EXACT).option("nullValue", "\u0000").option("multiLine", "false")
+           .csv(path)
            .select("*", F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_row")))
