@@ -320,10 +320,11 @@ class _Rows:
         return batch
 
 
-def partition_pass(rules: str, emit_closes: bool):
+def partition_pass(rules: str, emit_closes: bool, open_ended: bool = False):
     """mapInArrow function over one range partition sorted by (account, ord1, ord2).
 
-    Input columns: account, seq, code, ts, ord1, ord2.
+    Input columns: account, seq, code, ts, ord1, ord2. With ``open_ended`` every run is
+    returned as a segment whose last code 4 stays pending: later input may continue it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -340,7 +341,8 @@ def partition_pass(rules: str, emit_closes: bool):
             for i, account in enumerate(accounts):
                 if folder is None or account != folder.state.account:
                     if folder is not None:
-                        _flush(rules, folder, first_run, True, out, emit_closes)
+                        _flush(rules, folder, first_run or open_ended, not open_ended, out,
+                               emit_closes)
                         first_run = False
                     folder = RunFolder(rules, account, emit_closes)
                 folder.feed(seqs[i], codes[i], tss[i], ord1s[i], ord2s[i])
@@ -449,12 +451,13 @@ def _ordered(events: DataFrame, order_by: Sequence[str], partitions: int | None)
             .sortWithinPartitions("account", "ord1", "ord2"))
 
 
-def _pass(events: DataFrame, rules: str, order_by, emit_closes: bool, partitions) -> DataFrame:
+def _pass(events: DataFrame, rules: str, order_by, emit_closes: bool, partitions,
+          open_ended: bool = False) -> DataFrame:
     if rules not in RULES:
         raise ValueError(f"rules must be one of {RULES}")
     ship_package(events.sparkSession)
     return _ordered(events, order_by, partitions).mapInArrow(
-        partition_pass(rules, emit_closes), PASS_DDL)
+        partition_pass(rules, emit_closes, open_ended), PASS_DDL)
 
 
 def fold_stats(events: DataFrame, rules: str = LOOKAHEAD, order_by=("seq",),
@@ -489,3 +492,67 @@ def online_time(events: DataFrame, rules: str = LOOKAHEAD, order_by=("seq",),
     """account, online_time: the fold's final total per account."""
     return fold_stats(events, rules, order_by, partitions).select(
         "account", F.col("total").alias("online_time"))
+
+
+
+# ----------------------------------------------------------------------------------------
+# Persistent per-account state for jobs that see the events in pieces (file by file or
+# micro-batch by micro-batch). A state row has the segment layout with no deferred ops:
+# the real stack, anchor, totals and a pending code 4, ordered before any new segment.
+
+STATE_COLUMNS = ("account", "total", "closes", "unmatched_logouts", "unmatched_resumes",
+                 "ord1", "ord2", "first_code", "ops", "stack", "anchor", "pending_seq",
+                 "pending_ts")
+STATE_ORDER = -(1 << 62)
+
+
+def merge_state(rules: str):
+    """applyInArrow function: an account's old state row and new segments -> new state row."""
+
+    def run(table: pa.Table) -> pa.Table:
+        segs = segments_from_table(table, False)
+        state, pending = combine(rules, segs, False)
+        done = State(state.account, state.anchor, False)
+        done.stack = list(state.stack)
+        done.total = state.total
+        finalize(rules, done, pending)
+        row = {
+            "kind": KIND_SEGMENT, "account": state.account, "total": state.total,
+            "closes": state.closes, "unmatched_logouts": state.unmatched_logouts,
+            "unmatched_resumes": state.unmatched_resumes, "open_at_end": None,
+            "ord1": STATE_ORDER, "ord2": 0, "first_code": segs[0].first_code, "ops": [],
+            "stack": "".join(_STACK_CHARS[v] for v in state.stack), "anchor": state.anchor,
+            "pending_seq": pending[0] if pending else None,
+            "pending_ts": pending[1] if pending else None,
+            "close_seq": None, "close_code": None, "start_ts": None, "end_ts": None,
+        }
+        out = pa.Table.from_pylist([row], schema=PASS_SCHEMA)
+        return out.append_column("online_time", pa.array([done.total], pa.int64()))
+
+    return run
+
+
+STATE_DDL = PASS_DDL + ", online_time BIGINT"
+
+
+def advance_state(state: DataFrame | None, events: DataFrame, rules: str = LOOKAHEAD,
+                  order_by=("seq",), partitions: int | None = None) -> DataFrame:
+    """Fold new events onto per-account state; returns the new state table.
+
+    ``events`` must all come after the events already folded into ``state`` in the
+    fold order. Accounts without new events keep their row unchanged. The column
+    ``online_time`` is the total as if the input ended here (a pending 4 counted as not
+    followed by 7), while the state itself keeps the 4 pending.
+    """
+    segments = _pass(events, rules, order_by, False, partitions, open_ended=True)
+    segments = segments.where(F.col("kind") == KIND_SEGMENT)
+    if state is None:
+        touched = segments
+        untouched = None
+    else:
+        old = state.drop("online_time")
+        active = segments.select("account").distinct()
+        touched = segments.unionByName(old.join(active, "account", "left_semi"))
+        untouched = state.join(active, "account", "left_anti")
+    merged = touched.groupBy("account").applyInArrow(merge_state(rules), STATE_DDL)
+    return merged if untouched is None else merged.unionByName(untouched)
