@@ -35,6 +35,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -259,6 +260,7 @@ PASS_SCHEMA = pa.schema([
     ("close_code", pa.int32()),
     ("start_ts", pa.int64()),
     ("end_ts", pa.int64()),
+    ("bucket", pa.int32()),
 ])
 
 PASS_DDL = (
@@ -266,7 +268,7 @@ PASS_DDL = (
     "unmatched_resumes BIGINT, open_at_end BIGINT, ord1 BIGINT, ord2 BIGINT, first_code INT, "
     "ops ARRAY<STRUCT<code: INT, ts: BIGINT, seq: BIGINT, next_code: INT, anchor: BIGINT>>, "
     "stack STRING, anchor BIGINT, pending_seq BIGINT, pending_ts BIGINT, close_seq BIGINT, "
-    "close_code INT, start_ts BIGINT, end_ts BIGINT"
+    "close_code INT, start_ts BIGINT, end_ts BIGINT, bucket INT"
 )
 
 RESULT_DDL = ("account STRING, total BIGINT, closes BIGINT, unmatched_logouts BIGINT, "
@@ -279,15 +281,22 @@ _STACK_CODES = {"0": 0, "3": 3, "4": 4}
 
 
 class _Rows:
-    """Column buffers for PASS_SCHEMA output."""
+    """Column buffers for PASS_SCHEMA output.
 
-    def __init__(self):
+    Rows that need no merge (whole accounts, local closes) carry ``bucket`` = the task's
+    partition id, so downstream they are grouped per task, not per account; segments
+    carry -1 and are grouped by account.
+    """
+
+    def __init__(self, bucket: int = -1):
+        self.bucket = bucket
         self.cols = {f.name: [] for f in PASS_SCHEMA}
 
     def __len__(self):
         return len(self.cols["kind"])
 
     def add(self, **values):
+        values.setdefault("bucket", self.bucket if values["kind"] != KIND_SEGMENT else -1)
         for name, col in self.cols.items():
             col.append(values.get(name))
 
@@ -316,7 +325,7 @@ class _Rows:
 
     def batch(self) -> pa.RecordBatch:
         batch = pa.RecordBatch.from_pydict(self.cols, schema=PASS_SCHEMA)
-        self.__init__()
+        self.__init__(self.bucket)
         return batch
 
 
@@ -328,7 +337,10 @@ def partition_pass(rules: str, emit_closes: bool, open_ended: bool = False):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = _Rows()
+        from pyspark import TaskContext
+
+        context = TaskContext.get()
+        out = _Rows(context.partitionId() if context else 0)
         folder: RunFolder | None = None
         first_run = True
         for batch in batches:
@@ -370,7 +382,8 @@ def _flush(rules, folder: RunFolder, first_run: bool, next_known: bool, out: _Ro
     finalize(rules, state, pending)
     if emit_closes:
         out.closes(state)
-    out.result(state)
+    else:
+        out.result(state)
 
 
 def segments_from_table(table: pa.Table, emit: bool) -> list[Segment]:
@@ -390,10 +403,25 @@ def segments_from_table(table: pa.Table, emit: bool) -> list[Segment]:
     return segs
 
 
+_RESULT_SCHEMA = pa.schema([("account", pa.string()), ("total", pa.int64()),
+                            ("closes", pa.int64()), ("unmatched_logouts", pa.int64()),
+                            ("unmatched_resumes", pa.int64()), ("open_at_end", pa.int64())])
+_CLOSE_SCHEMA = pa.schema([("account", pa.string()), ("close_seq", pa.int64()),
+                           ("close_code", pa.int32()), ("start_ts", pa.int64()),
+                           ("end_ts", pa.int64()), ("seconds", pa.int64())])
+
+
 def merge_results(rules: str):
-    """applyInArrow function: one account's segments -> its final result row."""
+    """applyInArrow function over one group of pass rows -> final result rows.
+
+    A group is either one task's finished accounts (passed through) or one account's
+    segments (merged).
+    """
 
     def run(table: pa.Table) -> pa.Table:
+        if table.num_rows and table.column("kind")[0].as_py() != KIND_SEGMENT:
+            table = table.filter(pc.equal(table.column("kind"), KIND_RESULT))
+            return table.select(_RESULT_SCHEMA.names).cast(_RESULT_SCHEMA)
         segs = segments_from_table(table, False)
         state, pending = combine(rules, segs, False)
         finalize(rules, state, pending)
@@ -410,9 +438,20 @@ def merge_results(rules: str):
 
 
 def merge_closes(rules: str):
-    """applyInArrow function: one account's segments -> the closes only the merge can see."""
+    """applyInArrow function over one group of pass rows -> close rows.
+
+    A group is either one task's local closes (passed through, with seconds added) or
+    one account's segments, whose deferred closes only the merge can see.
+    """
 
     def run(table: pa.Table) -> pa.Table:
+        if table.num_rows and table.column("kind")[0].as_py() != KIND_SEGMENT:
+            table = table.filter(pc.equal(table.column("kind"), KIND_CLOSE))
+            seconds = pc.subtract(table.column("end_ts"), table.column("start_ts"))
+            return pa.table({
+                "account": table.column("account"), "close_seq": table.column("close_seq"),
+                "close_code": table.column("close_code"), "start_ts": table.column("start_ts"),
+                "end_ts": table.column("end_ts"), "seconds": seconds}, schema=_CLOSE_SCHEMA)
         segs = segments_from_table(table, True)
         state, pending = combine(rules, segs, True)
         finalize(rules, state, pending)
@@ -460,6 +499,16 @@ def _pass(events: DataFrame, rules: str, order_by, emit_closes: bool, partitions
         partition_pass(rules, emit_closes, open_ended), PASS_DDL)
 
 
+def _grouped(passed: DataFrame):
+    """Group pass rows in one step: segments by account, everything else by task.
+
+    Keeping a single consumer of the pass means the range shuffle and the Python fold
+    run once; the per-task groups are bounded by the partition size.
+    """
+    key = F.when(F.col("kind") == KIND_SEGMENT, F.col("account")).alias("group_account")
+    return passed.groupBy(F.col("bucket"), key)
+
+
 def fold_stats(events: DataFrame, rules: str = LOOKAHEAD, order_by=("seq",),
                partitions: int | None = None) -> DataFrame:
     """Per-account fold result: total, closes, unmatched logouts/resumes, open entries.
@@ -468,23 +517,14 @@ def fold_stats(events: DataFrame, rules: str = LOOKAHEAD, order_by=("seq",),
     plus the order columns. One row per account with an event.
     """
     passed = _pass(events, rules, order_by, False, partitions)
-    finished = passed.where(F.col("kind") == KIND_RESULT).select(
-        "account", "total", "closes", "unmatched_logouts", "unmatched_resumes", "open_at_end")
-    merged = (passed.where(F.col("kind") == KIND_SEGMENT)
-              .groupBy("account").applyInArrow(merge_results(rules), RESULT_DDL))
-    return finished.unionByName(merged)
+    return _grouped(passed).applyInArrow(merge_results(rules), RESULT_DDL)
 
 
 def fold_closes(events: DataFrame, rules: str = LOOKAHEAD, order_by=("seq",),
                 partitions: int | None = None) -> DataFrame:
     """Every close of the fold: account, close_seq, close_code, start_ts, end_ts, seconds."""
     passed = _pass(events, rules, order_by, True, partitions)
-    local = (passed.where(F.col("kind") == KIND_CLOSE)
-             .select("account", "close_seq", "close_code", "start_ts", "end_ts",
-                     (F.col("end_ts") - F.col("start_ts")).alias("seconds")))
-    merged = (passed.where(F.col("kind") == KIND_SEGMENT)
-              .groupBy("account").applyInArrow(merge_closes(rules), CLOSE_DDL))
-    return local.unionByName(merged)
+    return _grouped(passed).applyInArrow(merge_closes(rules), CLOSE_DDL)
 
 
 def online_time(events: DataFrame, rules: str = LOOKAHEAD, order_by=("seq",),
@@ -525,6 +565,7 @@ def merge_state(rules: str):
             "pending_seq": pending[0] if pending else None,
             "pending_ts": pending[1] if pending else None,
             "close_seq": None, "close_code": None, "start_ts": None, "end_ts": None,
+            "bucket": -1,
         }
         out = pa.Table.from_pylist([row], schema=PASS_SCHEMA)
         return out.append_column("online_time", pa.array([done.total], pa.int64()))
