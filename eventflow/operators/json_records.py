@@ -8,7 +8,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from eventflow.functions.json_text import (
     KIND_OBJECT,
@@ -207,6 +206,3 @@ def news_per_day(news: DataFrame) -> DataFrame:
     return (dated.groupBy(F.to_date("createtime").alias("day"))
             .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("id").alias("distinct_ids")))
 
-
-def rank_window(partition: list[str], order: list) -> Window:
-    return Window.partitionBy(*partition).orderBy(*order)
