@@ -78,3 +78,7 @@ TOP_WORDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
 FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 100
 """
+
+WORD_COUNT_TO_TEXT_SQL = f"""
+SELECT '(' || word || ',' || CAST(count AS VARCHAR) || ')' AS line FROM ({WORD_COUNT_SQL})
+"""
