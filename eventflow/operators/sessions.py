@@ -83,54 +83,76 @@ def event_history(kept: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------------------
 # Next code of the same account, without gathering an account in one task.
 
-_NEXT_DDL = "seq BIGINT, account STRING, code INT, next_code INT, edge TINYINT"
+_NEXT_SCHEMA = pa.schema([("seq", pa.int64()), ("account", pa.string()), ("code", pa.int32()),
+                          ("next_code", pa.int32()), ("bucket", pa.int32())])
+_NEXT_DDL = "seq BIGINT, account STRING, code INT, next_code INT, bucket INT"
+_OUT_SCHEMA = pa.schema([("seq", pa.int64()), ("account", pa.string()), ("code", pa.int32()),
+                         ("next_code", pa.int32())])
+_OUT_DDL = "seq BIGINT, account STRING, code INT, next_code INT"
 
 
 def _next_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within a sorted range partition: next code of the same account, null at the end.
+    """Within a sorted range partition: next code of the same account.
 
-    ``edge`` is 1 on the partition's first row, 2 on its last, 3 if it is both.
+    The partition's first and last rows get ``bucket`` -1: the first may be the
+    successor of an earlier partition's last row, and the last row's successor may lie
+    in a later partition. Other rows are final and carry the task's partition id.
     """
-    prev = None  # (seq, account, code, edge)
-    out = {"seq": [], "account": [], "code": [], "next_code": [], "edge": []}
+    from pyspark import TaskContext
+
+    context = TaskContext.get()
+    pid = context.partitionId() if context else 0
+    out = {name: [] for name in _NEXT_SCHEMA.names}
+    prev = None  # (seq, account, code, is_first)
 
-    def emit(row, nxt):
+    def emit(row, nxt, edge):
         out["seq"].append(row[0])
         out["account"].append(row[1])
         out["code"].append(row[2])
         out["next_code"].append(nxt)
-        out["edge"].append(row[3])
+        out["bucket"].append(-1 if edge else pid)
 
-    first = True
     for batch in batches:
         seqs = batch.column("seq").to_pylist()
         accounts = batch.column("account").to_pylist()
         codes = batch.column("code").to_pylist()
         for seq, account, code in zip(seqs, accounts, codes):
             if prev is not None:
-                emit(prev, code if prev[1] == account else None)
-            prev = (seq, account, code, 1 if first else 0)
-            first = False
+                emit(prev, code if prev[1] == account else None, prev[3])
+            prev = (seq, account, code, prev is None)
         if len(out["seq"]) >= 8192:
             yield pa.RecordBatch.from_pydict(out, schema=_NEXT_SCHEMA)
-            out = {k: [] for k in out}
+            out = {name: [] for name in _NEXT_SCHEMA.names}
     if prev is not None:
-        emit((prev[0], prev[1], prev[2], prev[3] | 2), None)
+        emit(prev, None, True)
     if out["seq"]:
         yield pa.RecordBatch.from_pydict(out, schema=_NEXT_SCHEMA)
 
 
-_NEXT_SCHEMA = pa.schema([("seq", pa.int64()), ("account", pa.string()), ("code", pa.int32()),
-                          ("next_code", pa.int32()), ("edge", pa.int8())])
+def _link_edges(table: pa.Table) -> pa.Table:
+    """applyInArrow function: pass final rows through; link an account's edge rows.
+
+    An account's partition-edge rows, sorted by seq, alternate last-of-one-partition and
+    first-of-the-next, so a row without a next code takes the code of the row after it.
+    """
+    if table.num_rows and table.column("bucket")[0].as_py() != -1:
+        return table.select(_OUT_SCHEMA.names)
+    rows = table.sort_by("seq").to_pylist()
+    for i, row in enumerate(rows[:-1]):
+        if row["next_code"] is None:
+            row["next_code"] = rows[i + 1]["code"]
+    return pa.Table.from_pylist([{k: r[k] for k in _OUT_SCHEMA.names} for r in rows],
+                                schema=_OUT_SCHEMA)
 
 
 def with_next_code(kept: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each kept row with the code of the same account's next kept row by seq.
 
-    Rows are range-partitioned on (account, seq), so a hot account spans many tasks.
-    Inside a partition the next row is local. Only a partition's last row may need the
-    first row of the following partition; those are at most one per partition, so the
-    fix-up tables are bounded by the partition count and broadcast safely.
+    Rows are range-partitioned on (account, seq), so a hot account spans many tasks, and
+    the next row is found inside the partition. Only the first and last row of each
+    partition can need a row from another partition; they are grouped per account (at
+    most two rows per partition), while all other rows are grouped per task and passed
+    through. The range shuffle and the Python pass run once.
     """
     spark = kept.sparkSession
     ship_package(spark)
@@ -139,16 +161,5 @@ def with_next_code(kept: DataFrame, partitions: int | None = None) -> DataFrame:
              .repartitionByRange(n, "account", "seq")
              .sortWithinPartitions("account", "seq")
              .mapInArrow(_next_in_partition, _NEXT_DDL))
-    heads = local.where((F.col("edge") % 2) == 1).select(
-        F.col("account").alias("h_account"), F.col("seq").alias("h_seq"),
-        F.col("code").alias("h_code"))
-    tails = local.where(F.col("edge") >= 2).select(
-        F.col("account").alias("t_account"), F.col("seq").alias("t_seq"))
-    # For each partition tail, the earliest later partition head of the same account.
-    fixes = (tails.join(F.broadcast(heads), (F.col("t_account") == F.col("h_account"))
-                        & (F.col("h_seq") > F.col("t_seq")))
-             .groupBy("t_seq")
-             .agg(F.min_by("h_code", "h_seq").alias("fix_code")))
-    return (local.join(F.broadcast(fixes), local["seq"] == fixes["t_seq"], "left")
-            .select("seq", "account", "code",
-                    F.coalesce(F.col("next_code"), F.col("fix_code")).alias("next_code")))
+    key = F.when(F.col("bucket") == -1, F.col("account")).alias("edge_account")
+    return local.groupBy(F.col("bucket"), key).applyInArrow(_link_edges, _OUT_DDL)

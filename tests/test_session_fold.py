@@ -107,3 +107,20 @@ def test_hot_account_is_split_across_tasks(spark):
     passed = fold._pass(df, fold.LOOKAHEAD, ("seq",), False, 8)
     segments = passed.where(F.col("kind") == fold.KIND_SEGMENT).where(F.col("account") == "hot")
     assert segments.count() > 2
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 50])
+def test_next_code_under_any_partitioning(spark, partitions):
+    from eventflow.operators.sessions import with_next_code
+
+    accounts = _random_accounts(11, 20, 30)
+    df = _events_df(spark, accounts).select("seq", "account", "code")
+    got = {r.seq: r.next_code for r in with_next_code(df, partitions).collect()}
+    expected = {}
+    seq = 0
+    for events in accounts.values():
+        seqs = list(range(seq + 1, seq + len(events) + 1))
+        seq += len(events)
+        for i, s in enumerate(seqs):
+            expected[s] = events[i + 1][0] if i + 1 < len(events) else None
+    assert got == expected
