@@ -3,8 +3,6 @@ topics (``kafka_messages``, in the column layout of a Kafka source)."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -15,7 +13,8 @@ from eventflow.functions.clicks import (
     message_text,
     parse_click_fields,
 )
-from eventflow.operators.assign import assign_uniform, assign_weighted, option_ranges
+from eventflow.operators.filters import keep_multiples
+from eventflow.operators.assign import assign_uniform, assign_weighted
 from eventflow.session import fresh_dir
 from eventflow.sources.messages import write_kafka
 from eventflow.sources.tables import read_table
@@ -127,8 +126,7 @@ def weighted_assignment_check(spark: SparkSession, data_dir: str, seed: str = "c
 
 def even_ad_filter(spark: SparkSession, data_dir: str, of: int = 2) -> DataFrame:
     """Click rows whose ad id is a multiple of ``of``; null ad ids drop."""
-    return _clicks(spark, data_dir).where(
-        F.col("ad_id").isNotNull() & (F.pmod(F.col("ad_id"), F.lit(of)) == 0))
+    return keep_multiples(_clicks(spark, data_dir), "ad_id", of)
 
 
 def adclick_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

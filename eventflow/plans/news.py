@@ -118,3 +118,10 @@ def _latest_version(spark: SparkSession, table_dir: str) -> str | None:
                    if str(s.getPath().getName()).startswith("version=")
                    and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
     return os.path.join(table_dir, names[-1]) if names else None
+
+
+def classify_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """Whole classing job over JSON-lines files: file_name, line, kind for every line."""
+    from eventflow.sources.files import read_json_lines
+
+    return jr.classify(read_json_lines(spark, path)).select("file_name", "line", "kind")

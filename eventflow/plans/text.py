@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventflow.operators import text
 from eventflow.session import fresh_dir
-from eventflow.sources.files import read_lines
+from eventflow.sources.files import read_lines, write_counts_text
 from eventflow.sources.tables import read_table
 
 
@@ -47,9 +46,7 @@ def word_count_to_text(spark: SparkSession, input_dir: str, out_dir: str | None
     token 'a,' gives '(a,,1)' and the empty token '(,1)'. Returns the written lines.
     """
     out_dir = out_dir or fresh_dir(spark, "word-counts")
-    counts = text.word_count(read_lines(spark, input_dir))
-    lines = counts.select(F.format_string("(%s,%d)", F.col("word"), F.col("count")).alias("line"))
-    lines.write.mode("errorifexists").text(out_dir)
+    write_counts_text(text.word_count(read_lines(spark, input_dir)), out_dir)
     return spark.read.text(out_dir).withColumnRenamed("value", "line")
 
 

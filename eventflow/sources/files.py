@@ -72,13 +72,27 @@ def read_session_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-lines files as raw lines: file_name, line_no (1-based), line. Nothing is parsed."""
-    raw = (spark.read.text(path)
-           .select(F.col("_metadata.file_path").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_row"),
-                   F.col("value").alias("line")))
-    return raw.select("file_name", "_block", "_row", "line")
+    """JSON-lines files as raw lines: file_name, line. Nothing is parsed or dropped.
+
+    Parsing and classing happen in ``eventflow.operators.json_records.classify``, so a
+    bad line never fails the scan.
+    """
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"),
+                                        F.col("value").alias("line"))
+
+
+def from_values(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small in-memory collection as a DataFrame with a declared schema."""
+    return spark.createDataFrame(rows, schema)
+
+
+def write_counts_text(counts: DataFrame, path: str) -> None:
+    """Write word counts as '(word,count)' text lines into a new folder; fail if it exists.
+
+    Tokens are not escaped: the token 'a,' gives '(a,,1)' and the empty token '(,1)'.
+    """
+    lines = counts.select(F.format_string("(%s,%d)", F.col("word"), F.col("count")).alias("line"))
+    lines.write.mode("errorifexists").text(path)
 
 
 def write_lines_text(lines: DataFrame, path: str) -> None:

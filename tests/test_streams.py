@@ -57,3 +57,25 @@ def test_online_time_stream_matches_batch(spark):
     every = spark.createDataFrame([r for f in files for r in f], LOG_SCHEMA)
     expected = {r.account: r.online_time for r in fold.online_time(fold_input(every)).collect()}
     assert got == expected == {"a": 30, "b": 15, "c": 10}
+
+
+def test_incremental_resumes_without_refolding(spark, small_dir):
+    from eventflow.plans.sessions import online_time_report
+    from eventflow.plans.streams import online_time_incremental
+
+    state_dir = tempfile.mkdtemp(prefix="incremental-")
+    first = {r.account: r.online_time for r in online_time_incremental(spark, small_dir, state_dir).collect()}
+    versions = sorted(os.listdir(os.path.join(state_dir, "state")))
+    again = {r.account: r.online_time for r in online_time_incremental(spark, small_dir, state_dir).collect()}
+    assert sorted(os.listdir(os.path.join(state_dir, "state"))) == versions
+    report = {r.account: r.online_time for r in online_time_report(spark, small_dir).collect()}
+    assert first == again == report
+
+
+def test_latest_by_id_rerun_changes_nothing(spark, small_dir):
+    from eventflow.plans.news import news_latest_by_id
+
+    table_dir = tempfile.mkdtemp(prefix="latest-")
+    once = sorted(tuple(r) for r in news_latest_by_id(spark, small_dir, table_dir).collect())
+    twice = sorted(tuple(r) for r in news_latest_by_id(spark, small_dir, table_dir).collect())
+    assert once == twice
