@@ -34,6 +34,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -318,10 +319,17 @@ class _Rows:
                  pending_ts=seg.pending[1] if seg.pending else None)
 
     def closes(self, state: State):
-        for account, seq, code, start, end in state.close_rows:
-            self.add(kind=KIND_CLOSE, account=account, close_seq=seq, close_code=code,
-                     start_ts=start, end_ts=end)
-        state.close_rows.clear()
+        rows = state.close_rows
+        if not rows:
+            return
+        k = len(rows)
+        accounts, seqs, codes, starts, ends = zip(*rows)
+        filled = {"kind": [KIND_CLOSE] * k, "account": accounts, "close_seq": seqs,
+                  "close_code": codes, "start_ts": starts, "end_ts": ends,
+                  "bucket": [self.bucket] * k}
+        for name, col in self.cols.items():
+            col.extend(filled.get(name) or [None] * k)
+        rows.clear()
 
     def batch(self) -> pa.RecordBatch:
         batch = pa.RecordBatch.from_pydict(self.cols, schema=PASS_SCHEMA)
@@ -332,58 +340,154 @@ class _Rows:
 def partition_pass(rules: str, emit_closes: bool, open_ended: bool = False):
     """mapInArrow function over one range partition sorted by (account, ord1, ord2).
 
-    Input columns: account, seq, code, ts, ord1, ord2. With ``open_ended`` every run is
-    returned as a segment whose last code 4 stays pending: later input may continue it.
+    Input columns: account, seq, code, ts, ord1, ord2. A run that is not the partition's
+    first begins at the account's first event, so its stack is fully known and it is
+    folded directly; only the first run defers the steps that reach below its own
+    pushes. The partition's first and last runs become segments; the others are whole
+    accounts and produce final rows. With ``open_ended`` (input that later batches
+    continue) every run is a segment and a last code 4 stays pending.
     """
+    look = rules == LOOKAHEAD
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         context = TaskContext.get()
         out = _Rows(context.partitionId() if context else 0)
-        folder: RunFolder | None = None
+        run_state: State | None = None
+        ops: list[tuple] = []
+        known = False
+        first = None
         first_run = True
+        prev = None  # (seq, code, ts) of the event waiting for its successor's code
+
+        def step(seq: int, code: int, ts: int, nxt) -> None:
+            """One event on the run's own stack; defers it when the stack below is unknown."""
+            st = run_state
+            stack = st.stack
+            if stack:
+                top = stack[-1]
+            elif known:
+                top = None
+            elif (code in (1, 2, 7) or (code == 4 and (not look or nxt != 7))):
+                ops.append((code, ts, seq, nxt, st.anchor))
+                st.anchor = None
+                return
+            else:
+                top = None
+            if code == 0:
+                stack.append(0)
+                st.anchor = ts
+            elif code == 1 or code == 2:
+                if top == 0:
+                    _close(st, seq, code, ts)
+                else:
+                    st.unmatched_logouts += 1
+            elif code == 7:
+                if look:
+                    if top == 3 or top == 4:
+                        stack.pop()
+                    else:
+                        st.unmatched_resumes += 1
+                elif top == 4:
+                    _close(st, seq, code, ts)
+                else:
+                    st.unmatched_resumes += 1
+            elif code == 4:
+                if look:
+                    if nxt == 7:
+                        stack.append(4)
+                    elif top == 0:
+                        _close(st, seq, code, ts)
+                elif top == 0:
+                    _close(st, seq, code, ts)
+                else:
+                    stack.append(4)
+                    st.anchor = ts
+            elif code == 3 and look:
+                stack.append(3)
+
+        def flush(next_known: bool) -> None:
+            """End the current run: a result row for a whole account, else a segment."""
+            nonlocal prev
+            pending = None
+            if prev is not None:
+                seq, code, ts = prev
+                if not next_known and look and code == 4:
+                    pending = (seq, ts)
+                else:
+                    step(seq, code, ts, None)
+                prev = None
+            st = run_state
+            if emit_closes:
+                out.closes(st)
+            if known and next_known:
+                finalize(rules, st, pending)
+                if emit_closes:
+                    out.closes(st)
+                else:
+                    out.result(st)
+                return
+            if known and st.anchor is None:
+                st.anchor = 0
+            out.segment(Segment(st.account, first[1], first[2], first[0], list(ops), st, pending))
+
         for batch in batches:
-            accounts = batch.column("account").to_pylist()
-            seqs = batch.column("seq").to_pylist()
-            codes = batch.column("code").to_pylist()
-            tss = batch.column("ts").to_pylist()
-            ord1s = batch.column("ord1").to_pylist()
-            ord2s = batch.column("ord2").to_pylist()
-            for i, account in enumerate(accounts):
-                if folder is None or account != folder.state.account:
-                    if folder is not None:
-                        _flush(rules, folder, first_run or open_ended, not open_ended, out,
-                               emit_closes)
+            n = batch.num_rows
+            if n == 0:
+                continue
+            seqs = batch.column("seq").to_numpy().tolist()
+            codes = batch.column("code").to_numpy().tolist()
+            tss = batch.column("ts").to_numpy().tolist()
+            ord1s = batch.column("ord1").to_numpy()
+            ord2s = batch.column("ord2").to_numpy()
+            for lo, hi, account in _runs(batch.column("account")):
+                if run_state is None or account != run_state.account:
+                    if run_state is not None:
+                        flush(not open_ended)
                         first_run = False
-                    folder = RunFolder(rules, account, emit_closes)
-                folder.feed(seqs[i], codes[i], tss[i], ord1s[i], ord2s[i])
-                if emit_closes and len(folder.state.close_rows) >= 4096:
-                    out.closes(folder.state)
+                    run_state = State(account, None if (first_run or open_ended) else 0,
+                                      emit_closes)
+                    known = not (first_run or open_ended)
+                    ops = []
+                    first = (codes[lo], int(ord1s[lo]), int(ord2s[lo]))
+                for i in range(lo, hi):
+                    code = codes[i]
+                    if prev is not None:
+                        step(prev[0], prev[1], prev[2], code)
+                    prev = (seqs[i], code, tss[i])
+                if emit_closes and len(run_state.close_rows) >= 4096:
+                    out.closes(run_state)
             if len(out) >= 8192:
                 yield out.batch()
-        if folder is not None:
-            _flush(rules, folder, first_run, False, out, emit_closes)
+        if run_state is not None:
+            flush(False)
         if len(out):
             yield out.batch()
 
     return run
 
 
-def _flush(rules, folder: RunFolder, first_run: bool, next_known: bool, out: _Rows,
-           emit_closes: bool) -> None:
-    seg = folder.finish(next_known)
-    if emit_closes:
-        out.closes(seg.local)
-    if first_run or not next_known:
-        out.segment(seg)
-        return
-    state, pending = combine(rules, [seg], emit_closes)
-    finalize(rules, state, pending)
-    if emit_closes:
-        out.closes(state)
+def _runs(accounts: pa.Array):
+    """(start, end, account) of each run of equal accounts in a batch, found with Arrow."""
+    n = len(accounts)
+    if n > 1:
+        changed = pc.not_equal(accounts.slice(1), accounts.slice(0, n - 1))
+        starts = [0] + (np.flatnonzero(changed.to_numpy(zero_copy_only=False)) + 1).tolist()
     else:
-        out.result(state)
+        starts = [0]
+    ends = starts[1:] + [n]
+    for lo, hi in zip(starts, ends):
+        yield lo, hi, accounts[lo].as_py()
+
+
+def _close(st: State, seq: int, code: int, ts: int) -> None:
+    start = st.anchor if st.anchor is not None else 0
+    st.total += ts - start
+    st.closes += 1
+    st.stack.pop()
+    if st.emit:
+        st.close_rows.append((st.account, seq, code, start, ts))
 
 
 def segments_from_table(table: pa.Table, emit: bool) -> list[Segment]:
@@ -473,8 +577,10 @@ def merge_closes(rules: str):
 def _ordered(events: DataFrame, order_by: Sequence[str], partitions: int | None) -> DataFrame:
     """Range-partition on (account, order) and sort inside partitions.
 
-    The partition count is explicit so adaptive execution keeps the ranges as planned;
-    it defaults to ``spark.sql.shuffle.partitions``, which is sized for the data.
+    Without an explicit count the range shuffle starts from the session's shuffle
+    partitions and adaptive execution may merge neighbouring ranges, which keeps every
+    partition a contiguous key range, as the fold requires. Ranges come from a sample
+    of the keys, so a hot account is split over many partitions.
     """
     if not order_by or len(order_by) > 2:
         raise ValueError("order_by takes one or two BIGINT columns")
@@ -483,11 +589,11 @@ def _ordered(events: DataFrame, order_by: Sequence[str], partitions: int | None)
             F.col("code").cast("int").alias("code"), F.col("ts").cast("bigint").alias("ts"),
             F.col(ords[0]).cast("bigint").alias("ord1"),
             (F.col(ords[1]).cast("bigint") if ords[1] else F.lit(0).cast("bigint")).alias("ord2")]
-    spark = events.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (events.select(*cols)
-            .repartitionByRange(n, "account", "ord1", "ord2")
-            .sortWithinPartitions("account", "ord1", "ord2"))
+    keys = ("account", "ord1", "ord2")
+    selected = events.select(*cols)
+    ranged = (selected.repartitionByRange(partitions, *keys) if partitions
+              else selected.repartitionByRange(*keys))
+    return ranged.sortWithinPartitions(*keys)
 
 
 def _pass(events: DataFrame, rules: str, order_by, emit_closes: bool, partitions,

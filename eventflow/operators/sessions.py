@@ -154,12 +154,11 @@ def with_next_code(kept: DataFrame, partitions: int | None = None) -> DataFrame:
     most two rows per partition), while all other rows are grouped per task and passed
     through. The range shuffle and the Python pass run once.
     """
-    spark = kept.sparkSession
-    ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    local = (kept.select("seq", "account", F.col("code").cast("int").alias("code"))
-             .repartitionByRange(n, "account", "seq")
-             .sortWithinPartitions("account", "seq")
+    ship_package(kept.sparkSession)
+    selected = kept.select("seq", "account", F.col("code").cast("int").alias("code"))
+    ranged = (selected.repartitionByRange(partitions, "account", "seq") if partitions
+              else selected.repartitionByRange("account", "seq"))
+    local = (ranged.sortWithinPartitions("account", "seq")
              .mapInArrow(_next_in_partition, _NEXT_DDL))
     key = F.when(F.col("bucket") == -1, F.col("account")).alias("edge_account")
     return local.groupBy(F.col("bucket"), key).applyInArrow(_link_edges, _OUT_DDL)
