@@ -337,7 +337,8 @@ class _Rows:
         return batch
 
 
-def partition_pass(rules: str, emit_closes: bool, open_ended: bool = False):
+def partition_pass(rules: str, emit_closes: bool, open_ended: bool = False,
+                   fresh: bool = True):
     """mapInArrow function over one range partition sorted by (account, ord1, ord2).
 
     Input columns: account, seq, code, ts, ord1, ord2. A run that is not the partition's
@@ -345,8 +346,10 @@ def partition_pass(rules: str, emit_closes: bool, open_ended: bool = False):
     folded directly; only the first run defers the steps that reach below its own
     pushes. The partition's first and last runs become segments; the others are whole
     accounts and produce final rows. With ``open_ended`` (input that later batches
-    continue) every run is a segment and a last code 4 stays pending.
+    continue) every run is a segment and a last code 4 stays pending; unless the input
+    is ``fresh`` (nothing was folded before it), no run's starting stack is known.
     """
+    unknown_start = open_ended and not fresh
     look = rules == LOOKAHEAD
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -446,9 +449,8 @@ def partition_pass(rules: str, emit_closes: bool, open_ended: bool = False):
                     if run_state is not None:
                         flush(not open_ended)
                         first_run = False
-                    run_state = State(account, None if (first_run or open_ended) else 0,
-                                      emit_closes)
-                    known = not (first_run or open_ended)
+                    known = not (first_run or unknown_start)
+                    run_state = State(account, 0 if known else None, emit_closes)
                     ops = []
                     first = (codes[lo], int(ord1s[lo]), int(ord2s[lo]))
                 for i in range(lo, hi):
@@ -490,21 +492,30 @@ def _close(st: State, seq: int, code: int, ts: int) -> None:
         st.close_rows.append((st.account, seq, code, start, ts))
 
 
-def segments_from_table(table: pa.Table, emit: bool) -> list[Segment]:
-    """Segments of one account from merge input rows, in fold order."""
-    rows = table.sort_by([("ord1", "ascending"), ("ord2", "ascending")]).to_pylist()
-    segs = []
+def _segment(r: dict, emit: bool) -> Segment:
+    local = State(r["account"], r["anchor"], emit)
+    local.stack = [_STACK_CODES[ch] for ch in (r["stack"] or "")]
+    local.total = r["total"] or 0
+    local.closes = r["closes"] or 0
+    local.unmatched_logouts = r["unmatched_logouts"] or 0
+    local.unmatched_resumes = r["unmatched_resumes"] or 0
+    ops = [(o["code"], o["ts"], o["seq"], o["next_code"], o["anchor"]) for o in (r["ops"] or [])]
+    pending = (r["pending_seq"], r["pending_ts"]) if r["pending_seq"] is not None else None
+    return Segment(r["account"], r["ord1"], r["ord2"], r["first_code"], ops, local, pending)
+
+
+def accounts_segments(table: pa.Table, emit: bool) -> Iterator[list[Segment]]:
+    """Segments of each account in a group of segment rows, each list in fold order."""
+    rows = table.sort_by([("account", "ascending"), ("ord1", "ascending"),
+                          ("ord2", "ascending")]).to_pylist()
+    current: list[Segment] = []
     for r in rows:
-        local = State(r["account"], r["anchor"], emit)
-        local.stack = [_STACK_CODES[ch] for ch in (r["stack"] or "")]
-        local.total = r["total"] or 0
-        local.closes = r["closes"] or 0
-        local.unmatched_logouts = r["unmatched_logouts"] or 0
-        local.unmatched_resumes = r["unmatched_resumes"] or 0
-        ops = [(o["code"], o["ts"], o["seq"], o["next_code"], o["anchor"]) for o in (r["ops"] or [])]
-        pending = (r["pending_seq"], r["pending_ts"]) if r["pending_seq"] is not None else None
-        segs.append(Segment(r["account"], r["ord1"], r["ord2"], r["first_code"], ops, local, pending))
-    return segs
+        if current and r["account"] != current[0].account:
+            yield current
+            current = []
+        current.append(_segment(r, emit))
+    if current:
+        yield current
 
 
 _RESULT_SCHEMA = pa.schema([("account", pa.string()), ("total", pa.int64()),
@@ -515,28 +526,32 @@ _CLOSE_SCHEMA = pa.schema([("account", pa.string()), ("close_seq", pa.int64()),
                            ("end_ts", pa.int64()), ("seconds", pa.int64())])
 
 
+def _is_segment_group(table: pa.Table) -> bool:
+    return table.num_rows > 0 and table.column("kind")[0].as_py() == KIND_SEGMENT
+
+
 def merge_results(rules: str):
     """applyInArrow function over one group of pass rows -> final result rows.
 
-    A group is either one task's finished accounts (passed through) or one account's
-    segments (merged).
+    A group is either one task's finished accounts (passed through) or the segments of
+    a bucket of accounts (merged account by account).
     """
 
     def run(table: pa.Table) -> pa.Table:
-        if table.num_rows and table.column("kind")[0].as_py() != KIND_SEGMENT:
+        if not _is_segment_group(table):
             table = table.filter(pc.equal(table.column("kind"), KIND_RESULT))
             return table.select(_RESULT_SCHEMA.names).cast(_RESULT_SCHEMA)
-        segs = segments_from_table(table, False)
-        state, pending = combine(rules, segs, False)
-        finalize(rules, state, pending)
-        return pa.table({
-            "account": [state.account], "total": [state.total], "closes": [state.closes],
-            "unmatched_logouts": [state.unmatched_logouts],
-            "unmatched_resumes": [state.unmatched_resumes],
-            "open_at_end": [len(state.stack)],
-        }, schema=pa.schema([("account", pa.string()), ("total", pa.int64()),
-                             ("closes", pa.int64()), ("unmatched_logouts", pa.int64()),
-                             ("unmatched_resumes", pa.int64()), ("open_at_end", pa.int64())]))
+        out = {name: [] for name in _RESULT_SCHEMA.names}
+        for segs in accounts_segments(table, False):
+            state, pending = combine(rules, segs, False)
+            finalize(rules, state, pending)
+            for name, value in (("account", state.account), ("total", state.total),
+                                ("closes", state.closes),
+                                ("unmatched_logouts", state.unmatched_logouts),
+                                ("unmatched_resumes", state.unmatched_resumes),
+                                ("open_at_end", len(state.stack))):
+                out[name].append(value)
+        return pa.table(out, schema=_RESULT_SCHEMA)
 
     return run
 
@@ -545,28 +560,27 @@ def merge_closes(rules: str):
     """applyInArrow function over one group of pass rows -> close rows.
 
     A group is either one task's local closes (passed through, with seconds added) or
-    one account's segments, whose deferred closes only the merge can see.
+    the segments of a bucket of accounts, whose deferred closes only the merge can see.
     """
 
     def run(table: pa.Table) -> pa.Table:
-        if table.num_rows and table.column("kind")[0].as_py() != KIND_SEGMENT:
+        if not _is_segment_group(table):
             table = table.filter(pc.equal(table.column("kind"), KIND_CLOSE))
             seconds = pc.subtract(table.column("end_ts"), table.column("start_ts"))
             return pa.table({
                 "account": table.column("account"), "close_seq": table.column("close_seq"),
                 "close_code": table.column("close_code"), "start_ts": table.column("start_ts"),
                 "end_ts": table.column("end_ts"), "seconds": seconds}, schema=_CLOSE_SCHEMA)
-        segs = segments_from_table(table, True)
-        state, pending = combine(rules, segs, True)
-        finalize(rules, state, pending)
-        rows = state.close_rows
+        rows: list[tuple] = []
+        for segs in accounts_segments(table, True):
+            state, pending = combine(rules, segs, True)
+            finalize(rules, state, pending)
+            rows.extend(state.close_rows)
         return pa.table({
             "account": [r[0] for r in rows], "close_seq": [r[1] for r in rows],
             "close_code": [r[2] for r in rows], "start_ts": [r[3] for r in rows],
             "end_ts": [r[4] for r in rows], "seconds": [r[4] - r[3] for r in rows],
-        }, schema=pa.schema([("account", pa.string()), ("close_seq", pa.int64()),
-                             ("close_code", pa.int32()), ("start_ts", pa.int64()),
-                             ("end_ts", pa.int64()), ("seconds", pa.int64())]))
+        }, schema=_CLOSE_SCHEMA)
 
     return run
 
@@ -597,22 +611,28 @@ def _ordered(events: DataFrame, order_by: Sequence[str], partitions: int | None)
 
 
 def _pass(events: DataFrame, rules: str, order_by, emit_closes: bool, partitions,
-          open_ended: bool = False) -> DataFrame:
+          open_ended: bool = False, fresh: bool = True) -> DataFrame:
     if rules not in RULES:
         raise ValueError(f"rules must be one of {RULES}")
     ship_package(events.sparkSession)
     return _ordered(events, order_by, partitions).mapInArrow(
-        partition_pass(rules, emit_closes, open_ended), PASS_DDL)
+        partition_pass(rules, emit_closes, open_ended, fresh), PASS_DDL)
 
 
 def _grouped(passed: DataFrame):
-    """Group pass rows in one step: segments by account, everything else by task.
+    """Group pass rows in one step: segments by a hash bucket of the account, the rest by task.
 
     Keeping a single consumer of the pass means the range shuffle and the Python fold
-    run once; the per-task groups are bounded by the partition size.
+    run once. All segments of an account land in the same bucket; buckets, like the
+    per-task groups, number about the shuffle partitions, so the count of Python groups
+    does not grow with the number of accounts.
     """
-    key = F.when(F.col("kind") == KIND_SEGMENT, F.col("account")).alias("group_account")
-    return passed.groupBy(F.col("bucket"), key)
+    buckets = int(passed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_segment = F.col("kind") == KIND_SEGMENT
+    return passed.groupBy(
+        is_segment.alias("is_segment"),
+        F.when(is_segment, F.pmod(F.hash("account"), F.lit(buckets))).otherwise(F.col("bucket"))
+        .alias("group_bucket"))
 
 
 def fold_stats(events: DataFrame, rules: str = LOOKAHEAD, order_by=("seq",),
@@ -653,28 +673,31 @@ STATE_ORDER = -(1 << 62)
 
 
 def merge_state(rules: str):
-    """applyInArrow function: an account's old state row and new segments -> new state row."""
+    """applyInArrow function: old state rows and new segments of a bucket of accounts ->
+    one new state row per account."""
 
     def run(table: pa.Table) -> pa.Table:
-        segs = segments_from_table(table, False)
-        state, pending = combine(rules, segs, False)
-        done = State(state.account, state.anchor, False)
-        done.stack = list(state.stack)
-        done.total = state.total
-        finalize(rules, done, pending)
-        row = {
-            "kind": KIND_SEGMENT, "account": state.account, "total": state.total,
-            "closes": state.closes, "unmatched_logouts": state.unmatched_logouts,
-            "unmatched_resumes": state.unmatched_resumes, "open_at_end": None,
-            "ord1": STATE_ORDER, "ord2": 0, "first_code": segs[0].first_code, "ops": [],
-            "stack": "".join(_STACK_CHARS[v] for v in state.stack), "anchor": state.anchor,
-            "pending_seq": pending[0] if pending else None,
-            "pending_ts": pending[1] if pending else None,
-            "close_seq": None, "close_code": None, "start_ts": None, "end_ts": None,
-            "bucket": -1,
-        }
-        out = pa.Table.from_pylist([row], schema=PASS_SCHEMA)
-        return out.append_column("online_time", pa.array([done.total], pa.int64()))
+        rows = []
+        totals = []
+        for segs in accounts_segments(table, False):
+            state, pending = combine(rules, segs, False)
+            done = State(state.account, state.anchor, False)
+            done.stack = list(state.stack)
+            done.total = state.total
+            finalize(rules, done, pending)
+            rows.append({
+                "kind": KIND_SEGMENT, "account": state.account, "total": state.total,
+                "closes": state.closes, "unmatched_logouts": state.unmatched_logouts,
+                "unmatched_resumes": state.unmatched_resumes, "ord1": STATE_ORDER, "ord2": 0,
+                "first_code": segs[0].first_code, "ops": [],
+                "stack": "".join(_STACK_CHARS[v] for v in state.stack),
+                "anchor": state.anchor,
+                "pending_seq": pending[0] if pending else None,
+                "pending_ts": pending[1] if pending else None, "bucket": -1,
+            })
+            totals.append(done.total)
+        out = pa.Table.from_pylist(rows, schema=PASS_SCHEMA)
+        return out.append_column("online_time", pa.array(totals, pa.int64()))
 
     return run
 
@@ -691,7 +714,8 @@ def advance_state(state: DataFrame | None, events: DataFrame, rules: str = LOOKA
     ``online_time`` is the total as if the input ended here (a pending 4 counted as not
     followed by 7), while the state itself keeps the 4 pending.
     """
-    segments = _pass(events, rules, order_by, False, partitions, open_ended=True)
+    segments = _pass(events, rules, order_by, False, partitions, open_ended=True,
+                     fresh=state is None)
     segments = segments.where(F.col("kind") == KIND_SEGMENT)
     if state is None:
         touched = segments
@@ -701,5 +725,7 @@ def advance_state(state: DataFrame | None, events: DataFrame, rules: str = LOOKA
         active = segments.select("account").distinct()
         touched = segments.unionByName(old.join(active, "account", "left_semi"))
         untouched = state.join(active, "account", "left_anti")
-    merged = touched.groupBy("account").applyInArrow(merge_state(rules), STATE_DDL)
+    buckets = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    merged = (touched.groupBy(F.pmod(F.hash("account"), F.lit(buckets)).alias("state_bucket"))
+              .applyInArrow(merge_state(rules), STATE_DDL))
     return merged if untouched is None else merged.unionByName(untouched)

@@ -130,16 +130,17 @@ def _next_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _link_edges(table: pa.Table) -> pa.Table:
-    """applyInArrow function: pass final rows through; link an account's edge rows.
+    """applyInArrow function: pass final rows through; link accounts' edge rows.
 
     An account's partition-edge rows, sorted by seq, alternate last-of-one-partition and
-    first-of-the-next, so a row without a next code takes the code of the row after it.
+    first-of-the-next, so a row without a next code takes the code of the row after it
+    when that row belongs to the same account.
     """
     if table.num_rows and table.column("bucket")[0].as_py() != -1:
         return table.select(_OUT_SCHEMA.names)
-    rows = table.sort_by("seq").to_pylist()
+    rows = table.sort_by([("account", "ascending"), ("seq", "ascending")]).to_pylist()
     for i, row in enumerate(rows[:-1]):
-        if row["next_code"] is None:
+        if row["next_code"] is None and rows[i + 1]["account"] == row["account"]:
             row["next_code"] = rows[i + 1]["code"]
     return pa.Table.from_pylist([{k: r[k] for k in _OUT_SCHEMA.names} for r in rows],
                                 schema=_OUT_SCHEMA)
@@ -150,9 +151,9 @@ def with_next_code(kept: DataFrame, partitions: int | None = None) -> DataFrame:
 
     Rows are range-partitioned on (account, seq), so a hot account spans many tasks, and
     the next row is found inside the partition. Only the first and last row of each
-    partition can need a row from another partition; they are grouped per account (at
-    most two rows per partition), while all other rows are grouped per task and passed
-    through. The range shuffle and the Python pass run once.
+    partition can need a row from another partition; they are grouped by a hash bucket
+    of the account (at most two rows per partition), while all other rows are grouped
+    per task and passed through. The range shuffle and the Python pass run once.
     """
     ship_package(kept.sparkSession)
     selected = kept.select("seq", "account", F.col("code").cast("int").alias("code"))
@@ -160,5 +161,8 @@ def with_next_code(kept: DataFrame, partitions: int | None = None) -> DataFrame:
               else selected.repartitionByRange("account", "seq"))
     local = (ranged.sortWithinPartitions("account", "seq")
              .mapInArrow(_next_in_partition, _NEXT_DDL))
-    key = F.when(F.col("bucket") == -1, F.col("account")).alias("edge_account")
-    return local.groupBy(F.col("bucket"), key).applyInArrow(_link_edges, _OUT_DDL)
+    buckets = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edge = F.col("bucket") == -1
+    key = F.when(edge, F.pmod(F.hash("account"), F.lit(buckets))).otherwise(F.col("bucket"))
+    return local.groupBy(edge.alias("edge"), key.alias("group_bucket")).applyInArrow(
+        _link_edges, _OUT_DDL)
