@@ -79,3 +79,35 @@ def test_latest_by_id_rerun_changes_nothing(spark, small_dir):
     once = sorted(tuple(r) for r in news_latest_by_id(spark, small_dir, table_dir).collect())
     twice = sorted(tuple(r) for r in news_latest_by_id(spark, small_dir, table_dir).collect())
     assert once == twice
+
+
+def test_stop_marker_drains_then_resumes(spark):
+    import threading
+
+    root = tempfile.mkdtemp(prefix="stream-marker-")
+    landing, out, ckpt = (os.path.join(root, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(landing)
+    schema = spark.createDataFrame([], TEXT_SCHEMA).schema
+
+    def start(trigger):
+        lines = spark.readStream.schema(schema).parquet(os.path.join(landing, "*"))
+        return jobs.start_running_word_counts(lines, out, ckpt, trigger)
+
+    _land(spark, [(1, None, "file", "a b a")], TEXT_SCHEMA, landing, "part0")
+    first_marker = os.path.join(root, "stop-1")
+    open(first_marker, "w").close()
+    jobs.run_until_marker(start, first_marker, spark, poll_seconds=0.5,
+                          trigger={"processingTime": "1 second"})
+    assert {r.word: r["count"] for r in jobs.read_running_word_counts(spark, out).collect()} == {
+        "a": 2, "b": 1}
+
+    _land(spark, [(2, None, "file", "b c")], TEXT_SCHEMA, landing, "part1")
+    _land(spark, [(3, None, "file", "a")], TEXT_SCHEMA, landing, "part2")
+    second_marker = os.path.join(root, "stop-2")
+    timer = threading.Timer(3.0, lambda: open(second_marker, "w").close())
+    timer.start()
+    jobs.run_until_marker(start, second_marker, spark, poll_seconds=0.5,
+                          trigger={"processingTime": "1 second"})
+    timer.join()
+    assert {r.word: r["count"] for r in jobs.read_running_word_counts(spark, out).collect()} == {
+        "a": 3, "b": 2, "c": 1}
