@@ -55,12 +55,13 @@ def encode_click_lines(spark: SparkSession, data_dir: str, rejects_dir: str | No
     """Encode clicks as 'ts_ms area city user_id ad_id' lines; rejects are set aside.
 
     Rows with a null field or a space inside area or city are written with their reason
-    to ``rejects_dir`` when it is given. Returns click_id, line of accepted rows.
+    to ``rejects_dir`` (default: a new folder below the checkpoint root). Returns
+    click_id, line of accepted rows.
     """
+    rejects_dir = rejects_dir or fresh_dir(spark, "click-encode-rejects")
     encoded = encode_clicks(_clicks(spark, data_dir))
-    if rejects_dir:
-        (encoded.where(F.col("reject").isNotNull()).drop("line")
-         .write.mode("errorifexists").parquet(rejects_dir))
+    (encoded.where(F.col("reject").isNotNull()).drop("line")
+     .write.mode("errorifexists").parquet(rejects_dir))
     return encoded.where(F.col("reject").isNull()).select("click_id", "line")
 
 
