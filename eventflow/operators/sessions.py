@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.functions.epoch import utc_ntz_from_seconds
 from eventflow.session import ship_package
 from eventflow.functions.session_codes import (
     code_int,
@@ -55,7 +56,7 @@ def typed_events(log: DataFrame, strict: bool = False) -> DataFrame:
     ts = ts_long(F.col("ts"))
     return kept.select(
         "seq", "account", code_int(F.col("code")).alias("code"), ts.alias("ts"),
-        F.timestamp_seconds(ts).cast("timestamp_ntz").alias("event_time"),
+        utc_ntz_from_seconds(ts).alias("event_time"),
         *[c for c in ("log_file",) if c in log.columns])
 
 

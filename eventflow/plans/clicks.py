@@ -13,6 +13,7 @@ from eventflow.functions.clicks import (
     message_text,
     parse_click_fields,
 )
+from eventflow.functions.epoch import utc_date_from_millis
 from eventflow.operators.filters import keep_multiples
 from eventflow.operators.assign import assign_uniform, assign_weighted
 from eventflow.session import fresh_dir
@@ -206,7 +207,7 @@ def _accepted_unique_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_clicks_per_area_city_ad_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily click counts per area, city and ad, retries dropped, day in UTC."""
     clicks = _accepted_unique_clicks(spark, data_dir)
-    return (clicks.groupBy(F.to_date(F.col("event_time")).alias("day"), "area", "city", "ad_id")
+    return (clicks.groupBy(utc_date_from_millis(F.col("ts_ms")).alias("day"), "area", "city", "ad_id")
             .agg(F.count(F.lit(1)).alias("clicks")))
 
 
@@ -216,7 +217,7 @@ def top_ads_per_area(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
     Counts are aggregated first, so the ranking window sees one row per (day, area, ad).
     """
     clicks = _accepted_unique_clicks(spark, data_dir)
-    counts = (clicks.groupBy(F.to_date(F.col("event_time")).alias("day"), "area", "ad_id")
+    counts = (clicks.groupBy(utc_date_from_millis(F.col("ts_ms")).alias("day"), "area", "ad_id")
               .agg(F.count(F.lit(1)).alias("clicks")))
     order = Window.partitionBy("day", "area").orderBy(F.col("clicks").desc(), F.col("ad_id").asc())
     return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from eventflow.functions.epoch import utc_date_from_seconds, utc_ntz_from_seconds
 from eventflow.operators import session_fold as fold
 from eventflow.operators.sessions import (
     event_history,
@@ -104,7 +105,7 @@ def top_online_accounts(spark: SparkSession, data_dir: str, k: int = 100) -> Dat
 def online_time_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look-ahead online seconds and closes per account and UTC day of each close."""
     closes = session_intervals(spark, data_dir)
-    return (closes.groupBy("account", F.to_date(F.timestamp_seconds("end_ts")).alias("day"))
+    return (closes.groupBy("account", utc_date_from_seconds(F.col("end_ts")).alias("day"))
             .agg(F.sum("seconds").alias("online_time"), F.count(F.lit(1)).alias("sessions")))
 
 
@@ -156,7 +157,7 @@ def online_accounts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
              .select(F.explode(F.sequence(F.col("h"), F.col("next_h") - 1)).alias("h"),
                      "accounts"))
     return hours.select(
-        F.timestamp_seconds(F.col("h") * 3600).cast("timestamp_ntz").alias("hour"),
+        utc_ntz_from_seconds(F.col("h") * 3600).alias("hour"),
         F.col("accounts").cast("bigint").alias("accounts"))
 
 
