@@ -62,26 +62,35 @@ def news_topic_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole load job: object lines into a typed news table, other lines into a quarantine.
 
-    Writes ``out_dir/news`` (line_id, file_name, id, topic, createtime) and
-    ``out_dir/quarantine`` (line_id, file_name, kind, line); returns the news table.
+    Writes ``out_dir/table=news`` (line_id, file_name, id, topic, createtime) and
+    ``out_dir/table=quarantine`` (line_id, file_name, kind, line) in one pass; returns the
+    news table.
     """
     out_dir = out_dir or fresh_dir(spark, "news-load")
     load_news(jr.classify(_lines(spark, data_dir)), out_dir)
-    return spark.read.parquet(os.path.join(out_dir, "news"))
+    return read_news(spark, out_dir)
 
 
 def load_news(classified: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
-    """Write classified lines: objects typed to ``news``, the rest with kind to ``quarantine``."""
-    classified = classified.cache()
-    try:
-        objects = classified.where(F.col("kind") == jr.KIND_OBJECT)
-        (jr.news_fields(objects).select(*NEWS_COLUMNS)
-         .write.mode(mode).parquet(os.path.join(out_dir, "news")))
-        (classified.where(F.col("kind") != jr.KIND_OBJECT)
-         .select("line_id", "file_name", "kind", "line")
-         .write.mode(mode).parquet(os.path.join(out_dir, "quarantine")))
-    finally:
-        classified.unpersist()
+    """Write classified lines in one pass: objects typed to ``table=news``, the rest with
+    their kind and raw text to ``table=quarantine``."""
+    is_object = F.col("kind") == jr.KIND_OBJECT
+    typed = jr.news_fields(classified)
+    (typed.select(*NEWS_COLUMNS, F.when(~is_object, F.col("kind")).alias("kind"),
+                  F.when(~is_object, F.col("line")).alias("line"),
+                  F.when(is_object, F.lit("news")).otherwise(F.lit("quarantine")).alias("table"))
+     .write.mode(mode).partitionBy("table").parquet(out_dir))
+
+
+def read_news(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The news rows written by :func:`load_news`."""
+    return spark.read.parquet(os.path.join(out_dir, "table=news")).select(*NEWS_COLUMNS)
+
+
+def read_news_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantined lines written by :func:`load_news`."""
+    return spark.read.parquet(os.path.join(out_dir, "table=quarantine")).select(
+        "line_id", "file_name", "kind", "line")
 
 
 def news_latest_by_id(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

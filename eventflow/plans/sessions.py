@@ -161,6 +161,18 @@ def online_accounts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("accounts").cast("bigint").alias("accounts"))
 
 
+def account_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account with a closed look-ahead session: online seconds, sessions, the longest
+    and the mean session, and the first and last close time (UTC)."""
+    closes = session_intervals(spark, data_dir)
+    return closes.groupBy("account").agg(
+        F.sum("seconds").alias("online_time"), F.count(F.lit(1)).alias("sessions"),
+        F.max("seconds").alias("longest_seconds"),
+        F.avg("seconds").alias("mean_seconds"),
+        utc_ntz_from_seconds(F.min("end_ts")).alias("first_close"),
+        utc_ntz_from_seconds(F.max("end_ts")).alias("last_close"))
+
+
 def daily_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events per account, UTC day of ts and code."""
     typed = typed_events(_log(spark, data_dir))
@@ -195,17 +207,17 @@ def session_log_quarantine(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Split raw lines into a clean table and a quarantine table with the first failing reason.
 
-    Writes ``out_dir/clean`` and ``out_dir/quarantine`` and returns the quarantine rows.
+    One pass writes both, as the partitions ``table=clean`` and ``table=quarantine`` of
+    ``out_dir``; clean rows have a null reason. Returns the quarantine rows.
     """
     out_dir = out_dir or fresh_dir(spark, "session-quarantine")
-    checked = validate_lines(_log(spark, data_dir)).cache()
-    try:
-        checked.where(F.col("outcome") == "ok").drop("outcome").write.parquet(f"{out_dir}/clean")
-        (checked.where(F.col("outcome") != "ok").withColumnRenamed("outcome", "reason")
-         .write.parquet(f"{out_dir}/quarantine"))
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(f"{out_dir}/quarantine").select(
+    checked = validate_lines(_log(spark, data_dir))
+    failed = F.col("outcome") != "ok"
+    (checked.select("seq", "log_file", "code", "ts", "account",
+                    F.when(failed, F.col("outcome")).alias("reason"),
+                    F.when(failed, F.lit("quarantine")).otherwise(F.lit("clean")).alias("table"))
+     .write.partitionBy("table").parquet(out_dir))
+    return spark.read.parquet(f"{out_dir}/table=quarantine").select(
         "seq", "log_file", "code", "ts", "account", "reason")
 
 

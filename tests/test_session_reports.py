@@ -99,3 +99,15 @@ def test_click_sketches_and_shares(spark, small_dir):
             assert r.drawn_share == 0
         else:
             assert abs(r.drawn_share - p) <= 4 * math.sqrt(p * (1 - p) / n)
+
+
+def test_account_session_summary(spark, small_dir):
+    typed = _typed(small_dir)
+    got = {r.account: (r.online_time, r.sessions, r.longest_seconds)
+           for r in sessions.account_session_summary(spark, small_dir).collect()}
+    expected = {}
+    for a, ev in typed.items():
+        total, closes, _ = fold_account("lookahead", ev)
+        if closes:
+            expected[a] = (total, len(closes), max(en - st for _, _, st, en in closes))
+    assert got == expected
