@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import math
 
 import duckdb
@@ -111,3 +112,51 @@ def test_account_session_summary(spark, small_dir):
         if closes:
             expected[a] = (total, len(closes), max(en - st for _, _, st, en in closes))
     assert got == expected
+
+
+def _closes(small_dir):
+    typed = _typed(small_dir)
+    return [(a, s, c, st, en) for a, ev in typed.items()
+            for s, c, st, en in fold_account("lookahead", ev)[1]]
+
+
+def test_online_time_per_day_exact(spark, small_dir):
+    expected = collections.defaultdict(lambda: [0, 0])
+    for a, _, _, st, en in _closes(small_dir):
+        key = (a, en // 86400)
+        expected[key][0] += en - st
+        expected[key][1] += 1
+    got = {(r.account, r.day.toordinal() - 719163): [r.online_time, r.sessions]
+           for r in sessions.online_time_per_day(spark, small_dir).collect()}
+    assert got == dict(expected)
+
+
+def test_online_accounts_per_hour_exact(spark, small_dir):
+    # Union each account's hour ranges, then sweep +1/-1 marks over the hours.
+    ranges = collections.defaultdict(list)
+    for a, _, _, st, en in _closes(small_dir):
+        if en > st:
+            ranges[a].append((st // 3600, (en - 1) // 3600 + 1))
+    marks = collections.Counter()
+    for spans in ranges.values():
+        spans.sort()
+        lo, hi = spans[0]
+        for s, e in spans[1:] + [(None, None)]:
+            if s is not None and s <= hi:
+                hi = max(hi, e)
+                continue
+            marks[lo] += 1
+            marks[hi] -= 1
+            if s is not None:
+                lo, hi = s, e
+    expected, level = {}, 0
+    points = sorted(marks)
+    for h, nxt in zip(points, points[1:]):
+        level += marks[h]
+        if level > 0:
+            for hour in range(h, nxt):
+                expected[hour] = level
+    epoch = dt.datetime(1970, 1, 1)
+    got = {(r.hour - epoch) // dt.timedelta(hours=1): r.accounts
+           for r in sessions.online_accounts_per_hour(spark, small_dir).collect()}
+    assert got == expected
