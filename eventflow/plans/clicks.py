@@ -225,7 +225,7 @@ def top_ads_per_area(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
 
 
 # ----------------------------------------------------------------------------------------
-# Reference SQL (DuckDB), used by the tests to state what the jobs above return.
+# Expected-result SQL (DuckDB), used by the tests to state what the jobs above return.
 
 def _h_sql(seed: str, col: str) -> str:
     return f"('0x' || substr(md5('{seed}:' || CAST({col} AS VARCHAR)), 1, 8))::BIGINT"

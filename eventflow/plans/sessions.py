@@ -264,7 +264,7 @@ def print_online_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------------------
-# Reference SQL (DuckDB), used by the tests to state what the jobs above return.
+# Expected-result SQL (DuckDB), used by the tests to state what the jobs above return.
 
 _CODE_SQL = "CASE WHEN starts_with(code, chr(65279)) THEN substr(code, 2) ELSE code END"
 _KEPT_CODES_SQL = "('0', '1', '2', '3', '4', '7')"

@@ -51,7 +51,7 @@ def word_count_to_text(spark: SparkSession, input_dir: str, out_dir: str | None
 
 
 # ----------------------------------------------------------------------------------------
-# Reference SQL (DuckDB), used by the tests to state what the jobs above return.
+# Expected-result SQL (DuckDB), used by the tests to state what the jobs above return.
 
 _TOKENS_SQL = """
 SELECT line_id,

@@ -13,6 +13,7 @@ from eventflow.plans.clicks import encode_click_lines
 
 
 def test_strict_typing_fails_on_bad_epoch_seconds(spark):
+    # Made-up log lines with a damaged timestamp.
     log = spark.createDataFrame(
         [(1, "f", "0", "10", "a"), (2, "f", "1", "1.5e1", "a"), (3, "f", "9", "x", "a")],
         "seq BIGINT, log_file STRING, code STRING, ts STRING, account STRING")

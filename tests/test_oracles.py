@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each job with expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -33,5 +33,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, small_dir, job, sql):
+def test_job_matches_expected_sql(spark, small_dir, job, sql):
     assert_same(job(spark, small_dir), small_dir, sql)

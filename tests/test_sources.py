@@ -24,6 +24,7 @@ def test_session_csv_reads_bom_and_file_order(spark):
     day2 = os.path.join(root, "log_file=day2")
     os.makedirs(day1)
     os.makedirs(day2)
+    # Made-up log lines; the first file starts with a byte-order mark.
     with open(os.path.join(day1, "part-0.csv"), "w", encoding="utf-8") as f:
         f.write("\ufeff0,10,a\n1,25,a\n")
     with open(os.path.join(day2, "part-0.csv"), "w", encoding="utf-8") as f:
@@ -35,6 +36,7 @@ def test_session_csv_reads_bom_and_file_order(spark):
 
 def test_json_files_are_classed_per_line(spark):
     root = tempfile.mkdtemp(prefix="json-")
+    # Made-up JSON lines, one of them with trailing junk.
     with open(os.path.join(root, "a.json"), "w", encoding="utf-8") as f:
         f.write('{"id": 1}\n[1]\n{"id": 2} junk\n\n')
     kinds = sorted((r.line, r.kind) for r in classify_json_files(spark, root).collect())

@@ -22,6 +22,7 @@ def test_running_counts_resume_across_restarts(spark):
     root = tempfile.mkdtemp(prefix="stream-words-")
     landing, out, ckpt = (os.path.join(root, d) for d in ("in", "out", "ckpt"))
     os.makedirs(landing)
+    # Made-up text lines, one file per micro-batch.
     batches = [[(1, None, "file", "a b a")], [(2, None, "file", "b c"), (3, None, "file", "   ")],
                [(4, None, "file", ""), (5, None, "file", " a")]]
     schema = spark.createDataFrame([], TEXT_SCHEMA).schema
