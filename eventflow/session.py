@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -59,22 +60,30 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``eventflow`` importable in Python workers, once per SparkContext.
 
-    Jobs with Arrow-batched Python steps call this; the package is zipped into the
-    checkpoint root and added with ``addPyFile``, which copies it to every executor.
+    Jobs with Arrow-batched Python steps call this. The package is zipped in memory,
+    written below the checkpoint root through the Hadoop file system (so it works for
+    shared stores as well as local folders) and added with ``addPyFile``, which copies
+    it to every executor.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "eventflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    archive = fresh_dir(spark, "pyfiles") + "/eventflow.zip"
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(archive)
+    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
     sc.addPyFile(archive)
     _SHIPPED.add(key)
