@@ -21,10 +21,16 @@ so accounts are not gathered into one task or one array. Events are range-partit
 over many partitions. Each partition folds its runs of one account in a single pass
 (``mapInArrow``). A run can only be affected by earlier partitions through the stack it
 starts with, and that stack is only consulted when the run's own pushes are used up. Those
-steps are kept as *deferred ops*; everything else is folded on the spot. Runs in the middle
-of a partition hold a whole account and are finished in the task. Only the first and last
-run of each partition become *segments*, at most two per partition, and a per-account
-merge (``applyInArrow``) replays their deferred ops on the real stack in order.
+steps are kept as *deferred ops*; everything else is folded on the spot. Only a
+partition's first run can continue an earlier partition, so every other run starts from
+an empty stack and is folded directly. Runs in the middle of a partition hold a whole
+account and are finished in the task. Only the first and last run of each partition become
+*segments*, at most two per partition. One grouped step (``applyInArrow``) passes finished
+rows through per task and merges segments in hash buckets of accounts, replaying deferred
+ops on the real stack in order.
+
+The partition pass applies the rules inline for speed (:func:`act` states them once more
+for the merge); the tests hold both to a plain sequential model.
 
 The same segment form is the persisted state of the incremental and streaming jobs:
 a resolved segment (no deferred ops) is exactly "stack, anchor, totals so far".
@@ -78,13 +84,6 @@ def act(rules: str, code: int, top: int | None, next_code: int | None):
     return None, None
 
 
-def needs_top(rules: str, code: int, next_code: int | None) -> bool:
-    """Whether the event's effect depends on the stack top."""
-    if rules == LOOKAHEAD:
-        return code in (1, 2, 7) or (code == 4 and next_code != 7)
-    return code in (1, 2, 4, 7)
-
-
 _PUSHED = {PUSH0_ANCHOR: 0, PUSH3: 3, PUSH4: 4, PUSH4_ANCHOR: 4}
 
 
@@ -147,49 +146,6 @@ class Segment:
         self.pending = pending
 
 
-class RunFolder:
-    """Folds one run of an account's events, one event behind to know the next code."""
-
-    def __init__(self, rules: str, account: str, emit: bool):
-        self.rules = rules
-        self.state = State(account, None, emit)
-        self.ops: list[tuple] = []
-        self.prev: tuple | None = None
-        self.first: tuple | None = None
-
-    def feed(self, seq: int, code: int, ts: int, ord1: int, ord2: int) -> None:
-        if self.prev is None:
-            self.first = (code, ord1, ord2)
-        else:
-            self._step(self.prev, code)
-        self.prev = (seq, code, ts)
-
-    def _step(self, event: tuple, next_code: int | None) -> None:
-        seq, code, ts = event
-        st = self.state
-        if st.stack:
-            action, unmatched = act(self.rules, code, st.stack[-1], next_code)
-            st.apply(action, unmatched, seq, code, ts)
-        elif needs_top(self.rules, code, next_code):
-            self.ops.append((code, ts, seq, next_code, st.anchor))
-            st.anchor = None
-        else:
-            action, unmatched = act(self.rules, code, None, next_code)
-            st.apply(action, unmatched, seq, code, ts)
-
-    def finish(self, next_known: bool) -> Segment:
-        """End the run; ``next_known`` means the account has no later event."""
-        pending = None
-        if self.prev is not None:
-            seq, code, ts = self.prev
-            if not next_known and self.rules == LOOKAHEAD and code == 4:
-                pending = (seq, ts)
-            else:
-                self._step(self.prev, None)
-        first_code, ord1, ord2 = self.first
-        return Segment(self.state.account, ord1, ord2, first_code, self.ops, self.state, pending)
-
-
 def combine(rules: str, segments: Sequence[Segment], emit: bool, base: State | None = None):
     """Replay segments of one account, in order, on a real stack.
 
