@@ -666,22 +666,16 @@ def advance_state(state: DataFrame | None, events: DataFrame, rules: str = LOOKA
     """Fold new events onto per-account state; returns the new state table.
 
     ``events`` must all come after the events already folded into ``state`` in the
-    fold order. Accounts without new events keep their row unchanged. The column
+    fold order. Accounts without new events keep their values. The column
     ``online_time`` is the total as if the input ended here (a pending 4 counted as not
     followed by 7), while the state itself keeps the 4 pending.
     """
     segments = _pass(events, rules, order_by, False, partitions, open_ended=True,
                      fresh=state is None)
     segments = segments.where(F.col("kind") == KIND_SEGMENT)
-    if state is None:
-        touched = segments
-        untouched = None
-    else:
-        old = state.drop("online_time")
-        active = segments.select("account").distinct()
-        touched = segments.unionByName(old.join(active, "account", "left_semi"))
-        untouched = state.join(active, "account", "left_anti")
+    rows = segments if state is None else segments.unionByName(state.drop("online_time"))
     buckets = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    merged = (touched.groupBy(F.pmod(F.hash("account"), F.lit(buckets)).alias("state_bucket"))
-              .applyInArrow(merge_state(rules), STATE_DDL))
-    return merged if untouched is None else merged.unionByName(untouched)
+    # One grouped step over old state rows and new segments: accounts without new events
+    # pass through the merge unchanged, so the state needs no separate joins.
+    return (rows.groupBy(F.pmod(F.hash("account"), F.lit(buckets)).alias("state_bucket"))
+            .applyInArrow(merge_state(rules), STATE_DDL))
