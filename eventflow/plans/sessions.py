@@ -27,6 +27,10 @@ from eventflow.sources.files import read_session_csv, write_session_csv
 from eventflow.sources.tables import read_table
 
 
+# Hours expanded per task piece by online_accounts_per_hour.
+HOUR_CHUNK = 1024
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "session_log")
 
@@ -153,9 +157,16 @@ def online_accounts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = Window.orderBy("h")
     counts = global_marks.select("h", F.sum("d").over(timeline).alias("accounts"),
                                  F.lead("h").over(timeline).alias("next_h"))
-    hours = (counts.where((F.col("accounts") > 0) & F.col("next_h").isNotNull())
-             .select(F.explode(F.sequence(F.col("h"), F.col("next_h") - 1)).alias("h"),
-                     "accounts"))
+    # Covered ranges are cut into chunks of HOUR_CHUNK hours and spread over tasks before
+    # they are expanded, so one very long range does not expand in a single task.
+    chunk = F.lit(HOUR_CHUNK)
+    pieces = (counts.where((F.col("accounts") > 0) & F.col("next_h").isNotNull())
+              .select(F.explode(F.sequence(F.col("h"), F.col("next_h") - 1, chunk)).alias("c"),
+                      "next_h", "accounts")
+              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "c"))
+    hours = pieces.select(
+        F.explode(F.sequence(F.col("c"), F.least(F.col("c") + chunk, F.col("next_h")) - 1))
+        .alias("h"), "accounts")
     return hours.select(
         utc_ntz_from_seconds(F.col("h") * 3600).alias("hour"),
         F.col("accounts").cast("bigint").alias("accounts"))
