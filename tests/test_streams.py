@@ -112,3 +112,33 @@ def test_stop_marker_drains_then_resumes(spark):
     timer.join()
     assert {r.word: r["count"] for r in jobs.read_running_word_counts(spark, out).collect()} == {
         "a": 3, "b": 2, "c": 1}
+
+
+def test_late_clicks_are_dropped_and_windows_finalised(spark):
+    import datetime as dt
+
+    from eventflow.plans.streams import late_click_windows
+
+    root = tempfile.mkdtemp(prefix="late-clicks-")
+    schema = ("topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
+              "timestampType INT, key BINARY, value BINARY")
+    base = 1_770_000_000_000  # a whole minute, in epoch milliseconds
+
+    def message(offset, minute, ad):
+        # Made-up click message: 'ts_ms area city user_id ad_id'.
+        value = f"{base + minute * 60_000 + 5} north Alder 3 {ad}".encode()
+        return ("adclick", 0, offset, dt.datetime(2026, 2, 2), 0, None, bytearray(value))
+
+    files = [[message(0, 0, 1), message(1, 0, 1), message(2, 30, 2)],
+             [message(3, 1, 1), message(4, 31, 2), message(5, 60, 3)],
+             [message(6, 90, 3)]]
+    for i, rows in enumerate(files):
+        folder = os.path.join(root, f"part{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
+        for name in os.listdir(folder):
+            os.utime(os.path.join(folder, name), (1_000_000 + i * 100, 1_000_000 + i * 100))
+    got = {(int(r.window_start.timestamp()) * 1000 - base) // 60_000: (r.ad_id, r.clicks)
+           for r in late_click_windows(spark, os.path.join(root, "part*")).collect()}
+    # The click at minute 1 arrives after the watermark passed minute 20: it is dropped.
+    # Windows up to minute 60 close once the watermark reaches minute 80; minute 90 stays open.
+    assert got == {0: (1, 2), 30: (2, 1), 31: (2, 1), 60: (3, 1)}
