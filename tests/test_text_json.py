@@ -81,3 +81,19 @@ def test_json_map_on_table(spark, small_dir):
     lines = read_table(spark, small_dir, "json_lines")
     maps = jr.object_to_map(jr.object_lines(lines))
     assert maps.count() == jr.object_lines(lines).count()
+
+
+def test_tokens_match_plain_split_on_random_lines(spark):
+    import random
+
+    from models import tokens as model_tokens
+
+    rng = random.Random(3)
+    alphabet = [" ", " ", " ", "a", "B", "\t", " ", "é", "é", "-", "😀", ","]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    lines += [None, "", " ", "  x  ", "x" * 5000 + " " + "y"]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i INT, line STRING")
+    got = {r.i: r.t for r in df.select("i", tokens(F.col("line")).alias("t")).collect()}
+    for i, line in enumerate(lines):
+        expected = model_tokens(line) if line is not None else None
+        assert (got[i] if got[i] is not None else None) == (expected if line is not None else None)
