@@ -13,7 +13,7 @@ from eventflow.functions.clicks import (
     message_text,
     parse_click_fields,
 )
-from eventflow.functions.epoch import utc_date_from_millis
+from eventflow.functions.epoch import timestamp_from_millis, utc_date_from_millis
 from eventflow.operators.filters import keep_multiples
 from eventflow.operators.assign import assign_uniform, assign_weighted
 from eventflow.session import fresh_dir
@@ -183,7 +183,7 @@ def parse_clicks(messages: DataFrame) -> DataFrame:
 def _typed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("click").isNotNull()).select(
         "partition", "offset", "click.ts_ms", "click.area", "click.city", "click.user_id",
-        "click.ad_id", F.timestamp_millis(F.col("click.ts_ms")).alias("event_time"), "timestamp")
+        "click.ad_id", timestamp_from_millis(F.col("click.ts_ms")).alias("event_time"), "timestamp")
 
 
 def ad_click_parse(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:

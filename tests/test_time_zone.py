@@ -23,3 +23,20 @@ def test_same_result_in_another_session_zone(spark, small_dir, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == other
+
+
+def test_epoch_extremes_give_null_not_failure(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from eventflow.functions.epoch import utc_date_from_seconds, utc_ntz_from_seconds
+
+    df = spark.createDataFrame([(-1,), (0,), (999_999_999_999_999_999,), (-62_135_596_800,)],
+                               "s BIGINT")
+    got = [tuple(r) for r in df.select(utc_date_from_seconds(F.col("s")),
+                                       utc_ntz_from_seconds(F.col("s"))).collect()]
+    assert got == [(dt.date(1969, 12, 31), dt.datetime(1969, 12, 31, 23, 59, 59)),
+                   (dt.date(1970, 1, 1), dt.datetime(1970, 1, 1)),
+                   (None, None),
+                   (dt.date(1, 1, 1), dt.datetime(1, 1, 1))]
