@@ -96,3 +96,30 @@ def test_state_in_pieces_equals_whole(events, cuts, pieces):
         state = fold.merge_state(fold.LOOKAHEAD)(table)
     got = {r["account"]: r["online_time"] for r in state.to_pylist()}
     assert got == expected
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.sampled_from([0, 1, 2, 3, 4, 7])),
+                min_size=1, max_size=60),
+       st.lists(st.integers(0, 60), max_size=6))
+def test_next_code_over_any_split(events, cuts):
+    from eventflow.operators.sessions import _link_edges, _next_in_partition
+
+    rows = sorted((account, seq, code) for seq, (account, code) in enumerate(events, start=1))
+    expected = {}
+    for i, (account, seq, code) in enumerate(rows):
+        nxt = rows[i + 1] if i + 1 < len(rows) else None
+        expected[seq] = nxt[2] if nxt is not None and nxt[0] == account else None
+    inner, edges = [], []
+    for chunk in _chunks(rows, cuts):
+        batch = pa.RecordBatch.from_pydict({
+            "seq": [r[1] for r in chunk], "account": [r[0] for r in chunk],
+            "code": pa.array([r[2] for r in chunk], pa.int32())})
+        for out in _next_in_partition(iter([batch])):
+            for r in out.to_pylist():
+                (edges if r["bucket"] == -1 else inner).append(r)
+    got = {r["seq"]: r["next_code"] for r in inner}
+    if edges:
+        linked = _link_edges(pa.Table.from_pylist(edges))
+        got.update({r["seq"]: r["next_code"] for r in linked.to_pylist()})
+    assert got == expected
