@@ -142,3 +142,25 @@ def test_late_clicks_are_dropped_and_windows_finalised(spark):
     # The click at minute 1 arrives after the watermark passed minute 20: it is dropped.
     # Windows up to minute 60 close once the watermark reaches minute 80; minute 90 stays open.
     assert got == {0: (1, 2), 30: (2, 1), 31: (2, 1), 60: (3, 1)}
+
+
+def test_keyed_online_time_stream_matches_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-keyed-")
+    landing, out, ckpt = (os.path.join(root, d) for d in ("in", "out", "ckpt"))
+    os.makedirs(landing)
+    # Made-up log rows; a code 4 ends one file and its resume starts the next.
+    files = [
+        [(1, "d1", "0", "10", "a"), (2, "d1", "3", "12", "a"), (3, "d1", "0", "15", "b"),
+         (4, "d1", "4", "20", "b")],
+        [(5, "d2", "7", "25", "b"), (6, "d2", "1", "30", "b"), (7, "d2", "7", "31", "a"),
+         (8, "d2", "00", "32", "a"), (9, "d2", "1", "40", "a")],
+        [(10, "d3", "\ufeff0", "50", "c"), (11, "d3", "4", "60", "c")],
+    ]
+    schema = spark.createDataFrame([], LOG_SCHEMA).schema
+    for i, rows in enumerate(files):
+        _land(spark, rows, LOG_SCHEMA, landing, f"part{i}")
+        log = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
+            os.path.join(landing, "*"))
+        jobs.run_to_end(jobs.start_online_time_keyed(log, out, ckpt, {"availableNow": True}))
+    got = {r.account: r.online_time for r in jobs.read_keyed_online_time(spark, out).collect()}
+    assert got == {"a": 30, "b": 15, "c": 10}
