@@ -292,6 +292,15 @@ SELECT seq, CAST({_CODE_SQL} AS INTEGER) AS code, ts, account
 FROM session_log WHERE {_CODE_SQL} IN {_KEPT_CODES_SQL}
 """
 
+ACCOUNT_EVENT_HISTORY_SQL = f"""
+WITH kept AS (
+  SELECT seq, account, CAST({_CODE_SQL} AS INTEGER) AS code, ts FROM session_log
+  WHERE account IS NOT NULL AND {_CODE_SQL} IN {_KEPT_CODES_SQL})
+SELECT account, list({{'seq': seq, 'code': code, 'ts': ts}} ORDER BY seq) AS events,
+       count(*)::BIGINT AS n_events
+FROM kept GROUP BY account
+"""
+
 SESSION_NEXT_CODE_SQL = f"""
 WITH kept AS (
   SELECT seq, account, CAST({_CODE_SQL} AS INTEGER) AS code FROM session_log

@@ -23,7 +23,8 @@ def _norm(value):
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+        # A DuckDB struct: its field values in order, like a Spark Row.
+        return tuple(_norm(v) for v in value.values())
     return value
 
 

@@ -10,6 +10,7 @@ from eventflow.plans import clicks, sessions, text
 CASES = [
     (sessions.session_code_filter, sessions.SESSION_CODE_FILTER_SQL),
     (sessions.session_next_code, sessions.SESSION_NEXT_CODE_SQL),
+    (sessions.account_event_history, sessions.ACCOUNT_EVENT_HISTORY_SQL),
     (sessions.typed_session_events, sessions.TYPED_SESSION_EVENTS_SQL),
     (sessions.daily_code_counts, sessions.DAILY_CODE_COUNTS_SQL),
     (sessions.account_first_last_seen, sessions.ACCOUNT_FIRST_LAST_SEEN_SQL),
