@@ -16,9 +16,9 @@ SESSION_CODES = ("0", "1", "2", "3", "4", "7")
 
 BOM = "\ufeff"
 # Epoch seconds: an optional minus sign, then 1 to 18 ASCII digits, nothing else.
-EPOCH_SECONDS_PATTERN = r"^-?[0-9]{1,18}$"
+EPOCH_SECONDS_PATTERN = r"\A-?[0-9]{1,18}\z"
 # A code that is exactly one ASCII digit.
-ONE_DIGIT_PATTERN = r"^[0-9]$"
+ONE_DIGIT_PATTERN = r"\A[0-9]\z"
 
 
 def strip_bom(code: Column) -> Column:

@@ -13,9 +13,6 @@ from pyspark.sql import Window
 
 from eventflow.functions.draws import hash_draw, uniform_int
 
-# Largest option table joined by broadcast; bigger tables use a bucketed shuffle join.
-MAX_BROADCAST_OPTIONS = 100_000
-
 
 def option_ranges(options: DataFrame, id_col: str, weight_col: str) -> tuple[DataFrame, int, int]:
     """Options with ``lo``/``hi`` range bounds, plus (total weight, option count).
@@ -42,16 +39,13 @@ def assign_weighted(rows: DataFrame, options: DataFrame, row_id: str, seed: str,
     ranged, total, n = option_ranges(options, id_col, weight_col)
     drawn = rows.withColumn("_u", F.pmod(hash_draw(seed, F.col(row_id)), F.lit(total)))
     in_range = (F.col("_u") >= F.col("lo")) & (F.col("_u") < F.col("hi"))
-    if n <= MAX_BROADCAST_OPTIONS:
-        joined = drawn.join(F.broadcast(ranged), in_range)
-    else:
-        # Bucketed range join: each option is listed under every bucket its range touches;
-        # with bucket width total/n the listing stays about 2n rows.
-        width = max(1, -(-total // n))
-        listed = ranged.withColumn("_b", F.explode(F.sequence(
-            F.floor(F.col("lo") / width), F.floor((F.col("hi") - 1) / width))))
-        joined = (drawn.withColumn("_b", F.floor(F.col("_u") / width))
-                  .join(listed, "_b").where(in_range).drop("_b"))
+    # Each option is listed under every bucket that its range touches. With buckets of width
+    # total / n that is about 2n rows, and a row is compared with the options of its bucket only.
+    width = max(1, -(-total // n))
+    listed = ranged.withColumn("_b", F.explode(F.sequence(
+        F.floor(F.col("lo") / width), F.floor((F.col("hi") - 1) / width))))
+    joined = (drawn.withColumn("_b", F.floor(F.col("_u") / width))
+              .join(listed, "_b").where(in_range).drop("_b"))
     return joined.drop("_u", "lo", "hi")
 
 

@@ -606,20 +606,13 @@ def fold_closes(events: DataFrame, rules: str = LOOKAHEAD, order_by=("seq",),
                 partitions: int | None = None) -> DataFrame:
     """Every close of the fold: account, close_seq, close_code, start_ts, end_ts, seconds.
 
-    Closes known inside a task are returned as they are; only segments go through the
-    bucketed merge, which adds the closes that depend on earlier partitions. Both reads of
-    the pass share one range shuffle (adaptive execution reuses the exchange), and the
-    pass is deterministic per partition, so both see the same runs.
+    Closes known inside a task pass through a group of their own; segments go through the
+    bucketed merge, which adds the closes that depend on earlier partitions. The range pass
+    has this one consumer: two would each see their own merging of small partitions under
+    adaptive execution, and so different segments.
     """
     passed = _pass(events, rules, order_by, True, partitions)
-    local = (passed.where(F.col("kind") == KIND_CLOSE)
-             .select("account", "close_seq", "close_code", "start_ts", "end_ts",
-                     (F.col("end_ts") - F.col("start_ts")).alias("seconds")))
-    buckets = int(passed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    merged = (passed.where(F.col("kind") == KIND_SEGMENT)
-              .groupBy(F.pmod(F.hash("account"), F.lit(buckets)).alias("group_bucket"))
-              .applyInArrow(merge_closes(rules), CLOSE_DDL))
-    return local.unionByName(merged)
+    return _grouped(passed).applyInArrow(merge_closes(rules), CLOSE_DDL)
 
 
 def online_time(events: DataFrame, rules: str = LOOKAHEAD, order_by=("seq",),

@@ -153,9 +153,9 @@ def with_next_code(kept: DataFrame, partitions: int | None = None) -> DataFrame:
     Rows are range-partitioned on (account, seq), so a hot account spans many tasks, and
     the next row is found inside the partition. Only the first and last row of each
     partition can need a row from another partition; they are grouped by a hash bucket
-    of the account (at most two rows per partition) and linked, while all other rows are
-    returned as they are. Both reads of the pass share one range shuffle (adaptive
-    execution reuses the exchange) and see the same partitions.
+    of the account (at most two rows per partition) and linked, while all other rows pass
+    through in one group per task. The range pass has this one consumer: two would each see
+    their own merging of small partitions under adaptive execution, and so different edges.
     """
     ship_package(kept.sparkSession)
     selected = kept.select("seq", "account", F.col("code").cast("int").alias("code"))
@@ -164,8 +164,8 @@ def with_next_code(kept: DataFrame, partitions: int | None = None) -> DataFrame:
     local = (ranged.sortWithinPartitions("account", "seq")
              .mapInArrow(_next_in_partition, _NEXT_DDL))
     buckets = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    inner = local.where(F.col("bucket") != -1).select("seq", "account", "code", "next_code")
-    edges = (local.where(F.col("bucket") == -1)
-             .groupBy(F.pmod(F.hash("account"), F.lit(buckets)).alias("group_bucket"))
-             .applyInArrow(_link_edges, _OUT_DDL))
-    return inner.unionByName(edges)
+    is_edge = F.col("bucket") == -1
+    return local.groupBy(
+        is_edge.alias("is_edge"),
+        F.when(is_edge, F.pmod(F.hash("account"), F.lit(buckets))).otherwise(F.col("bucket")).alias("group_bucket"),
+    ).applyInArrow(_link_edges, _OUT_DDL)

@@ -82,15 +82,21 @@ def load_news(classified: DataFrame, out_dir: str, mode: str = "errorifexists")
      .write.mode(mode).partitionBy("table").parquet(out_dir))
 
 
+def _loaded(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """One of the tables of a load; empty if the load had no such lines."""
+    schema = ("line_id BIGINT, file_name STRING, id BIGINT, topic STRING, createtime TIMESTAMP_NTZ, "
+              "kind STRING, line STRING, `table` STRING")
+    return spark.read.schema(schema).parquet(out_dir).where(F.col("table") == table)
+
+
 def read_news(spark: SparkSession, out_dir: str) -> DataFrame:
     """The news rows written by :func:`load_news`."""
-    return spark.read.parquet(os.path.join(out_dir, "table=news")).select(*NEWS_COLUMNS)
+    return _loaded(spark, out_dir, "news").select(*NEWS_COLUMNS)
 
 
 def read_news_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined lines written by :func:`load_news`."""
-    return spark.read.parquet(os.path.join(out_dir, "table=quarantine")).select(
-        "line_id", "file_name", "kind", "line")
+    return _loaded(spark, out_dir, "quarantine").select("line_id", "file_name", "kind", "line")
 
 
 def news_latest_by_id(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -112,21 +118,30 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, table_dir: str) -> D
     if current is not None:
         merged = merged.unionByName(spark.read.parquet(current))
     merged = jr.latest_versions(merged)
-    number = 0 if current is None else int(os.path.basename(current).split("=")[1]) + 1
-    target = os.path.join(table_dir, f"version={number:06d}")
+    # A version that a stopped run left unfinished keeps its number and is never read.
+    target = os.path.join(table_dir, f"version={_next_number(spark, table_dir):06d}")
     merged.write.parquet(target)
     return spark.read.parquet(target)
 
 
+def _versions(spark: SparkSession, table_dir: str) -> dict[str, bool]:
+    """The table's version folders, and whether each was written to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    done = spark._jvm.org.apache.hadoop.fs.Path
+    return {str(s.getPath().getName()): fs.exists(done(s.getPath(), "_SUCCESS")) for s in fs.listStatus(path)
+            if str(s.getPath().getName()).startswith("version=")}
+
+
+def _next_number(spark: SparkSession, table_dir: str) -> int:
+    return max((int(name.split("=")[1]) + 1 for name in _versions(spark, table_dir)), default=0)
+
+
 def _latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    names = sorted(str(s.getPath().getName()) for s in fs.listStatus(jvm_path)
-                   if str(s.getPath().getName()).startswith("version=")
-                   and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
-    return os.path.join(table_dir, names[-1]) if names else None
+    names = [name for name, complete in _versions(spark, table_dir).items() if complete]
+    return os.path.join(table_dir, max(names)) if names else None
 
 
 def classify_json_files(spark: SparkSession, path: str) -> DataFrame:

@@ -224,11 +224,12 @@ def session_log_quarantine(spark: SparkSession, data_dir: str,
     out_dir = out_dir or fresh_dir(spark, "session-quarantine")
     checked = validate_lines(_log(spark, data_dir))
     failed = F.col("outcome") != "ok"
-    (checked.select("seq", "log_file", "code", "ts", "account",
-                    F.when(failed, F.col("outcome")).alias("reason"),
-                    F.when(failed, F.lit("quarantine")).otherwise(F.lit("clean")).alias("table"))
-     .write.partitionBy("table").parquet(out_dir))
-    return spark.read.parquet(f"{out_dir}/table=quarantine").select(
+    split = checked.select("seq", "log_file", "code", "ts", "account",
+                           F.when(failed, F.col("outcome")).alias("reason"),
+                           F.when(failed, F.lit("quarantine")).otherwise(F.lit("clean")).alias("table"))
+    split.write.partitionBy("table").parquet(out_dir)
+    # With the schema declared, a log without bad lines reads as an empty quarantine.
+    return spark.read.schema(split.schema).parquet(out_dir).where("table = 'quarantine'").select(
         "seq", "log_file", "code", "ts", "account", "reason")
 
 
