@@ -142,8 +142,8 @@ def links(docs: DataFrame, levels: np.ndarray) -> DataFrame:
 
     # First answers: everyone against the first document of its lists, block by block.
     heads = index.groupBy("shingle", "block").agg(F.min(F.struct("doc", "n", "place")).alias("head"))
-    reach = index.withColumn("block", F.explode(F.array("block", F.col("block") - 1)))
-    asked = stored(reach.join(heads, ["shingle", "block"]).where(f"doc != head.doc and {could_match('n', 'place', 'head.n', 'head.place')}")
+    heads = heads.withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
+    asked = stored(index.join(heads, ["shingle", "block"]).where(f"doc != head.doc and {could_match('n', 'place', 'head.n', 'head.place')}")
                    .select(F.col("doc").alias("a"), F.col("head.doc").alias("b")).distinct(), "set-pairs")
     sets = candidate_sets(texts, asked)
     found = stored(similar(asked, sets), "set-links", BATCH_ROWS)
