@@ -73,18 +73,18 @@ def fit(sample: list[tuple[str, int]], penalty: float = 1e-3, steps: int = 300)
     if not len(labels) or labels.min() == labels.max():
         share = (labels.sum() + 0.5) / (len(labels) + 5)
         return ToxicityModel(*table, float(np.log(share / (1 - share))))
-    texts = [np.unique(np.concatenate(list(ngram_hashes(t)))) for t, _ in sample]
-    toxic = [h for h, y in zip(texts, labels) if y]
-    # Useful features appear in several toxic texts; the others are counted for these only.
-    names, in_toxic = np.unique(np.concatenate(toxic), return_counts=True)
-    keep = in_toxic >= min(3, len(toxic))
+    # Useful features appear in several toxic texts; in the others only these are looked up.
+    distinct = lambda text: np.unique(np.concatenate(list(ngram_hashes(text))))
+    names, in_toxic = np.unique(np.concatenate([distinct(t) for t, y in sample if y]), return_counts=True)
+    keep = in_toxic >= min(3, int(labels.sum()))
     names, in_toxic = names[keep], in_toxic[keep].astype(float)
     rows, columns = [], []
-    for i, hashes in enumerate(texts):
+    for i, (text, _) in enumerate(sample):
+        hashes = distinct(text)
         at = np.searchsorted(names, hashes)
         at = at[names[np.minimum(at, len(names) - 1)] == hashes] if len(names) else at[:0]
-        columns.append(at)
-        rows.append(np.full(len(at), i))
+        columns.append(at.astype(np.int32))
+        rows.append(np.full(len(at), i, np.int32))
     row, column = np.concatenate(rows), np.concatenate(columns)
     n_toxic, n_clean = labels.sum(), (1 - labels).sum()
     in_clean = np.bincount(column, minlength=len(names)) - in_toxic
