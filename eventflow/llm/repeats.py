@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.word_hashes import window_hashes, word_hashes
+from eventflow.llm.word_hashes import mixed, window_hashes, word_hashes
 from eventflow.session import ship_package
 from eventflow.sources.tables import read_table
 
@@ -130,12 +130,14 @@ def repeated_windows(bits: int, table) -> Callable:
             order = np.lexsort((places, docs, hashes))
             hashes, docs, places = hashes[order], docs[order], places[order]
             first, covered = firsts(hashes, docs, places)
+            later = docs[covered], places[covered]
+            hashes, docs, places = hashes[first], docs[first], places[first]
             rows = []
-            for number, part in by_range(hashes[first], bits):
-                order = np.lexsort((places[first][part], docs[first][part]))
-                rows.append((number, *(planes(v[first][part][order]) for v in (hashes, docs, places))))
-            order = np.lexsort((places[covered], docs[covered]))
-            rows.append((int(ids[0, 0]) % (1 << bits), None, planes(docs[covered][order]), planes(places[covered][order])))
+            for number, part in by_range(hashes, bits):
+                order = np.lexsort((places[part], docs[part]))
+                rows.append((number, *(planes(v[part][order]) for v in (hashes, docs, places))))
+            order = np.lexsort(later[::-1])
+            rows.append((int(ids[0, 0]) % (1 << bits), None, *(planes(v[order]) for v in later)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], ["range", "hashes", "docs", "places"])
 
@@ -153,21 +155,38 @@ def firsts(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np
     return first, np.flatnonzero((docs != docs[own]) | (places != places[own]))
 
 
-def covered_windows(rows: pa.Table) -> pa.Table:
-    """(doc, places): the windows of one range that also start earlier, listed by text."""
-    read = [[unplaned(v.as_py()) if v.is_valid else None for v in rows.column(c)] for c in ("hashes", "docs", "places")]
-    known = [(d, p) for h, d, p in zip(*read) if h is None]
-    open_ = [r for r in zip(*read) if r[0] is not None]
-    if open_:
-        hashes, docs, places = (np.concatenate(c) for c in zip(*open_))
-        order = np.lexsort((places, docs, hashes))
-        later = order[firsts(hashes[order], docs[order], places[order])[1]]
-        known.append((docs[later], places[later]))
-    docs, places = (np.concatenate(c).astype(np.int64) for c in zip(*known))
+def covered_windows(owners: int) -> Callable:
+    """The windows of one range that also start earlier: (owner, docs, places), one row for each
+    of ``owners`` groups of texts, so that the rows don't grow with texts times ranges."""
+    def meet(rows: pa.Table) -> pa.Table:
+        read = [[unplaned(v.as_py()) if v.is_valid else None for v in rows.column(c)] for c in ("hashes", "docs", "places")]
+        known = [(d, p) for h, d, p in zip(*read) if h is None]
+        open_ = [r for r in zip(*read) if r[0] is not None]
+        if open_:
+            hashes, docs, places = (np.concatenate(c) for c in zip(*open_))
+            order = np.lexsort((places, docs, hashes))
+            later = order[firsts(hashes[order], docs[order], places[order])[1]]
+            known.append((docs[later], places[later]))
+        docs, places = (np.concatenate(c) for c in zip(*known))
+        owner = (mixed(docs) % np.uint64(owners)).astype(np.int32)
+        order = np.lexsort((places, docs, owner))
+        docs, places, owner = docs[order], places[order], owner[order]
+        edges = np.searchsorted(owner, np.arange(owners + 1))
+        parts = [(n, slice(edges[n], edges[n + 1])) for n in range(owners) if edges[n] < edges[n + 1]]
+        return pa.table({"owner": pa.array([n for n, _ in parts], pa.int32()),
+                         "docs": pa.array([planes(docs[p]) for _, p in parts], pa.binary()),
+                         "places": pa.array([planes(places[p]) for _, p in parts], pa.binary())})
+
+    return meet
+
+
+def by_text(rows: pa.Table) -> pa.Table:
+    """(doc, place, starts): the covered windows of each text of one group, in one list."""
+    docs, places = (np.concatenate([unplaned(v.as_py()) for v in rows.column(c)]).astype(np.int64) for c in ("docs", "places"))
     order = np.lexsort((places, docs))
     docs, places = docs[order], places[order]
     text = places >> 32
-    edges = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]) | (text[1:] != text[:-1])])) if len(docs) else np.zeros(0, int)
+    edges = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]) | (text[1:] != text[:-1])]))
     starts = pa.ListArray.from_arrays(pa.array([*edges, len(docs)], pa.int32()), pa.array(places & 0xFFFFFFFF, pa.int32()))
     return pa.table({"doc": docs[edges], "place": places[edges] >> 32 << 32, "starts": starts})
 
@@ -207,7 +226,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     # Packets are cut finer than partitions; there are enough ranges for the size of the input.
-    bits = min(14, max(6, (int(spark.conf.get("spark.sql.shuffle.partitions")) * 8 - 1).bit_length()))
+    bits = min(14, max(6, (int(spark.conf.get("spark.sql.shuffle.partitions")) * 4 - 1).bit_length()))
     # A text's place: 12 bits that tell texts of one id apart, before the number of its word.
     texts = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
                         F.shiftleft(F.pmod(F.xxhash64("text"), F.lit(1 << 12)), 32).alias("place"))
@@ -216,8 +235,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     empty = bytes(1 << (FILTER_BITS - bits - 3))
     table = spark.sparkContext.broadcast(b"".join(shares.get(i, empty) for i in range(1 << bits)))
     windows = texts.mapInArrow(repeated_windows(bits, table), "range int, hashes binary, docs binary, places binary")
-    covered = (windows.groupBy("range").applyInArrow(covered_windows, "doc long, place long, starts array<int>")
-               .groupBy("doc", "place").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    covered = (windows.groupBy("range").applyInArrow(covered_windows(max(16, (1 << bits) // 8)), "owner int, docs binary, places binary")
+               .groupBy("owner").applyInArrow(by_text, "doc long, place long, starts array<int>"))
     return (texts.join(covered, ["doc", "place"], "left").select("doc_id", "text", "starts")
             .mapInArrow(keep_first, "doc_id long, n_words long, n_removed long, kept string"))
 
