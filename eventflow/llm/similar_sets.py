@@ -41,20 +41,23 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set size, and at the end the task's shingle counts by slot, in parts."""
-    counts = np.zeros(SLOTS, np.uint8)
+    """Each document's set size, and at the end the task's shingle counts by slot, in parts.
+
+    Counts are passed on as eighths of a power of two, so that one byte holds any of them.
+    """
+    counts = np.zeros(SLOTS, np.uint32)
     names = ["doc_id", "n_shingles", "part", "counts"]
     for batch in batches:
         sizes = []
         for text in batch.column("text"):
             found = shingles(text.as_py())
             sizes.append(len(found))
-            slots = np.unique(found >> np.uint64(42))
-            counts[slots] += counts[slots] < 255
+            counts[np.unique(found >> np.uint64(42))] += 1
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.nulls(len(sizes), pa.int32()),
                                           pa.nulls(len(sizes), pa.binary())], names)
+    parts = [np.ceil(8 * np.log2(c + 1.0)).astype(np.uint8).tobytes() for c in counts.reshape(PARTS, -1)]
     yield pa.RecordBatch.from_arrays([pa.nulls(PARTS, pa.int64()), pa.nulls(PARTS, pa.int64()), pa.array(range(PARTS), pa.int32()),
-                                      pa.array([c.tobytes() for c in counts.reshape(PARTS, -1)], pa.binary())], names)
+                                      pa.array(parts, pa.binary())], names)
 
 
 def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,8 +65,8 @@ def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-            total = sums.setdefault(part, np.zeros(SLOTS // PARTS, np.uint64))
-            total += np.frombuffer(counts.as_py(), np.uint8)
+            total = sums.setdefault(part, np.zeros(SLOTS // PARTS))
+            total += 2.0 ** (np.frombuffer(counts.as_py(), np.uint8) / 8.0) - 1
     levels = [np.ceil(np.log2(np.maximum(s, 1))).astype(np.uint8).tobytes() for s in sums.values()]
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
 
