@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from eventflow.functions.epoch import utc_date_from_seconds, utc_ntz_from_seconds
+from eventflow.functions.epoch import MAX_SECONDS, MIN_SECONDS, utc_date_from_seconds, utc_ntz_from_seconds
 from eventflow.operators import session_fold as fold
 from eventflow.operators.sessions import (
     event_history,
@@ -136,10 +136,13 @@ def online_accounts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     the shuffle; a running sum per account (rows bounded by the hours it touches) gives
     the hour ranges it covers; those ranges become global +1/-1 marks per hour whose
     running sum is the account count, and only covered hours are expanded.
+
+    Only hours that a timestamp can show count: intervals are cut to the years 1 to 9999.
     """
-    closes = session_intervals(spark, data_dir).where(F.col("seconds") > 0)
-    first_hour = F.floor(F.col("start_ts") / 3600)
-    end_hour = F.floor((F.col("end_ts") - 1) / 3600) + 1  # exclusive
+    closes = (session_intervals(spark, data_dir).where(F.col("seconds") > 0)
+              .where((F.col("end_ts") > MIN_SECONDS) & (F.col("start_ts") <= MAX_SECONDS)))
+    first_hour = F.floor(F.greatest("start_ts", F.lit(MIN_SECONDS)) / 3600)
+    end_hour = F.floor(F.least(F.col("end_ts") - 1, F.lit(MAX_SECONDS)) / 3600) + 1  # exclusive
     marks = closes.select("account", F.explode(F.array(
         F.struct(first_hour.alias("h"), F.lit(1).alias("d")),
         F.struct(end_hour.alias("h"), F.lit(-1).alias("d")))).alias("m"))

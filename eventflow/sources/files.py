@@ -6,7 +6,7 @@ split freely. Writers fail when the target exists unless told otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -25,6 +25,24 @@ _CSV_EXACT = {
     "escape": '"',
     "encoding": "UTF-8",
 }
+# Line breaks inside a value are written as a control character (U+0010) and a letter, so that
+# every row is one line and large files can still be read in splits.
+_LINE_ESCAPES = [("\u0010", "\u0010e"), ("\n", "\u0010n"), ("\r", "\u0010r")]
+
+
+def _on_one_line(name: str) -> Column:
+    value = F.col(name)
+    for plain, escaped in _LINE_ESCAPES:
+        value = F.replace(value, F.lit(plain), F.lit(escaped))
+    return value.alias(name)
+
+
+def _with_line_breaks(name: str) -> Column:
+    """Undo :func:`_on_one_line`."""
+    value = F.col(name)
+    for plain, escaped in reversed(_LINE_ESCAPES):
+        value = F.replace(value, F.lit(escaped), F.lit(plain))
+    return value.alias(name)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -36,9 +54,10 @@ def write_session_csv(log: DataFrame, path: str, mode: str = "errorifexists") ->
     """Write each ``log_file`` as one headerless CSV file of code, ts, account, in seq order.
 
     Files land in ``path/log_file=<name>/``. Rows are shuffled by log file (one daily file
-    per task) and sorted by seq inside it; ``seq`` itself is not written.
+    per task) and sorted by seq inside it; ``seq`` itself is not written. Line breaks inside
+    values are escaped, and :func:`read_session_csv` restores them.
     """
-    (log.select("log_file", "seq", "code", "ts", "account")
+    (log.select("log_file", "seq", *map(_on_one_line, ("code", "ts", "account")))
      .repartition("log_file")
      .sortWithinPartitions("log_file", "seq")
      .drop("seq")
@@ -75,7 +94,7 @@ def read_session_csv(spark: SparkSession, path: str) -> DataFrame:
         "_file", "_block", "_first", (F.col("_file_base") + F.col("_in_file")).alias("_before"))
     return (raw.join(offsets, ["_file", "_block"])
             .select((F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("seq"),
-                    "log_file", "code", "ts", "account"))
+                    "log_file", *map(_with_line_breaks, ("code", "ts", "account"))))
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:

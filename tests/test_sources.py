@@ -10,7 +10,8 @@ import pytest
 from eventflow.operators.filters import keep_multiples
 from eventflow.operators.text import word_count
 from eventflow.plans.news import classify_json_files
-from eventflow.sources.files import from_values, read_session_csv, write_counts_text
+from eventflow.sources.files import from_values, read_session_csv, write_counts_text, write_session_csv
+from eventflow.sources.messages import kafka_records, socket_lines, write_kafka
 
 
 def test_values_and_multiples(spark):
@@ -34,6 +35,64 @@ def test_session_csv_reads_bom_and_file_order(spark):
                     (3, "day2", "3", "30", "b,c"), (4, "day2", None, None, "")]
 
 
+def test_session_csv_keeps_line_breaks_inside_values(spark):
+    # Made-up accounts with line breaks, quotes and the escape character itself.
+    accounts = ["a\nb", "c\r\n", "\u0010n", "\u0010\n", '"d",\n"', "\n", "", None, "e\\nf"]
+    log = from_values(spark, [(i, "day1", "0", "10", a) for i, a in enumerate(accounts, 1)],
+                      "seq BIGINT, log_file STRING, code STRING, ts STRING, account STRING")
+    target = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    write_session_csv(log, target)
+    back = read_session_csv(spark, target).orderBy("seq").collect()
+    assert [(r.seq, r.code, r.ts, r.account) for r in back] == [(i, "0", "10", a) for i, a in enumerate(accounts, 1)]
+
+
+class Wiring:
+    """Stands in for a stream reader or a writer: records what it is told, and loads ``rows``."""
+
+    def __init__(self, rows=None):
+        self.rows, self.options, self.kind, self.saved = rows, {}, None, False
+        self.readStream = self
+
+    def format(self, kind):
+        self.kind = kind
+        return self
+
+    def option(self, key, value):
+        self.options[key] = value
+        return self
+
+    def load(self):
+        return self.rows
+
+    def save(self):
+        self.saved = True
+
+
+def test_kafka_source_subscribes_to_its_topics():
+    reader = Wiring()
+    kafka_records(reader, "host:9092", ["a", "b"], maxOffsetsPerTrigger="10")
+    assert reader.kind == "kafka"
+    assert reader.options == {"kafka.bootstrap.servers": "host:9092", "subscribe": "a,b",
+                              "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10"}
+
+
+def test_socket_source_gives_lines_with_their_arrival(spark):
+    reader = Wiring(spark.sql("select 'x y' as value, timestamp'2026-02-01 00:00:00' as timestamp"))
+    lines = socket_lines(reader, "host", 9999)
+    assert (reader.kind, reader.options) == ("socket", {"host": "host", "port": 9999, "includeTimestamp": "true"})
+    assert lines.columns == ["line", "arrived_at"] and lines.first().line == "x y"
+
+
+def test_kafka_sink_writes_text_values_to_one_topic(spark, monkeypatch):
+    writer, written = Wiring(), []
+    messages = from_values(spark, [(7, b"k", "left out")], "value INT, key BINARY, other STRING")
+    monkeypatch.setattr(type(messages), "write", property(lambda df: written.append(df.schema.simpleString()) or writer))
+    write_kafka(messages, "host:9092", "clicks")
+    assert written == ["struct<value:string,key:binary>"]
+    assert writer.saved and writer.kind == "kafka"
+    assert writer.options == {"kafka.bootstrap.servers": "host:9092", "topic": "clicks"}
+
+
 def test_json_files_are_classed_per_line(spark):
     root = tempfile.mkdtemp(prefix="json-")
     # Made-up JSON lines, one of them with trailing junk.
