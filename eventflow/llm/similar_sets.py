@@ -6,8 +6,10 @@ sets keep the work small.
 
 * Lists are cut into blocks by set size, and each entry has its position in the set. Blocks
   and entries whose sizes or positions rule out enough common shingles are skipped.
-* A list's first document answers for those that are similar to it. They are known to belong
+* A list's first set answers for those that are similar to it. They are known to belong
   together, so only pairs that no such answer joins are compared afterwards, all of them.
+
+Documents with equal sets count as one set, named by a 64-bit hash. They join its group at the end.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from eventflow.llm.components import components
 from eventflow.llm.storage import stored
-from eventflow.llm.word_hashes import window_hashes, word_hashes
+from eventflow.llm.word_hashes import mixed, window_hashes, word_hashes
 from eventflow.session import ship_package
 from eventflow.sources.tables import read_table
 
@@ -40,24 +42,29 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(window_hashes(words, min(SHINGLE, len(words)))) if len(words) else words
 
 
+def set_key(found: np.ndarray) -> int | None:
+    """A hash of a whole set of shingles; none for the empty set."""
+    return int(mixed(found.sum(keepdims=True)).astype(np.int64)[0]) if len(found) else None
+
+
 def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set size, and at the end the task's shingle counts by slot, in parts.
+    """Each document's set size and key, and at the end the task's shingle counts by slot, in parts.
 
     Counts are passed on as eighths of a power of two, so that one byte holds any of them.
     """
     counts = np.zeros(SLOTS, np.uint32)
-    names = ["doc_id", "n_shingles", "part", "counts"]
+    names = ["doc_id", "n_shingles", "key", "part", "counts"]
     for batch in batches:
-        sizes = []
+        sizes, keys = [], []
         for text in batch.column("text"):
             found = shingles(text.as_py())
             sizes.append(len(found))
+            keys.append(set_key(found))
             counts[np.unique(found >> np.uint64(42))] += 1
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.nulls(len(sizes), pa.int32()),
-                                          pa.nulls(len(sizes), pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                                          pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names)
     parts = [np.ceil(8 * np.log2(c + 1.0)).astype(np.uint8).tobytes() for c in counts.reshape(PARTS, -1)]
-    yield pa.RecordBatch.from_arrays([pa.nulls(PARTS, pa.int64()), pa.nulls(PARTS, pa.int64()), pa.array(range(PARTS), pa.int32()),
-                                      pa.array(parts, pa.binary())], names)
+    yield pa.RecordBatch.from_arrays([*[pa.nulls(PARTS, pa.int64())] * 3, pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], names)
 
 
 def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,11 +78,10 @@ def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], ["part", "levels"])
 
 
-def first_shingles(text: str | None, levels: np.ndarray) -> tuple[np.ndarray, int]:
-    """The shingles, rare ones first, of which a similar set shares at least one, and the set's size."""
-    found = shingles(text)
+def first_shingles(found: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The shingles of a set, rare ones first, of which a similar set shares at least one."""
     ordered = np.sort(levels[found >> np.uint64(42)].astype(np.uint64) << np.uint64(56) | found >> np.uint64(8))
-    return ordered[:len(found) - (3 * len(found) + 3) // 4 + 1].astype(np.int64) if len(found) else ordered.astype(np.int64), len(found)
+    return ordered[:len(found) - (3 * len(found) + 3) // 4 + 1].astype(np.int64)
 
 
 def packed(hashes: np.ndarray) -> bytes:
@@ -99,7 +105,7 @@ def alike(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of ``batches`` (a, b, set_a, set_b) that are alike."""
+    """The pairs of ``batches``, with their sets set_a and set_b, that are alike."""
     last, known = None, None
     for batch in batches:
         keep = []
@@ -108,7 +114,7 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if b != last:  # neighbours often share this side
                 last, known = b, unpacked(b)
             keep.append(alike(unpacked(a.as_py()), known))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def could_match(n: str, place: str, other_n: str, other_place: str) -> str:
@@ -117,61 +123,70 @@ def could_match(n: str, place: str, other_n: str, other_place: str) -> str:
             f"7 * least({n} - {place}, {other_n} - {other_place}) >= 3 * ({n} + {other_n})")
 
 
-def links(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """(node, component) of all documents similar to another one."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+def links(texts: DataFrame, keys: DataFrame, levels: np.ndarray) -> DataFrame:
+    """Pairs (a, b) of documents that link each set with all sets that it reaches.
+
+    ``keys`` (key, doc) names one document for each set.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {None}  # a task passes each set on once, however many copies it reads
         for batch in batches:
-            found = [first_shingles(t.as_py(), shared.value) for t in batch.column("text")]
-            lengths = [len(f) for f, _ in found]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([f for f, _ in found]) if found else [], pa.int64()),
-                 pa.array(np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), lengths), pa.int64()),
-                 pa.array(np.repeat([n for _, n in found], lengths), pa.int32()),
-                 pa.array(np.concatenate([np.arange(n) for n in lengths]) if found else [], pa.int32())],
-                ["shingle", "doc", "n", "place"])
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
-    index = texts.mapInArrow(entries, "shingle long, doc long, n int, place int")
-    # Only lists with two documents matter. Long ones surely have them, so their entries may be spread.
+            columns = [np.zeros(0, np.int64)], [], [], []
+            for text in batch.column("text"):
+                found = shingles(text.as_py())
+                key = set_key(found)
+                if key not in seen:
+                    seen.add(key)
+                    first = first_shingles(found, shared.value)
+                    for column, values in zip(columns, (first, key, len(found), np.arange(len(first)))):
+                        column.append(np.broadcast_to(values, len(first)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([columns[0][0], *c]), t) for c, t in
+                                              zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                                             ["shingle", "key", "n", "place"])
+
+    index = texts.mapInArrow(entries, "shingle long, key long, n int, place int")
+    # Only lists with two sets matter. Long ones surely have them, so their entries may be spread.
     long_list = F.shiftrightunsigned("shingle", 56) >= LONG_LIST
-    salt = F.when(long_list, F.pmod(F.xxhash64("doc"), F.lit(SPREAD))).otherwise(F.lit(0))
+    salt = F.when(long_list, F.pmod(F.xxhash64("key"), F.lit(SPREAD))).otherwise(F.lit(0))
     entry = Window.partitionBy("shingle", "salt")
-    index = (index.withColumn("salt", salt).withColumn("low", F.min("doc").over(entry)).withColumn("high", F.max("doc").over(entry))
-             .where(long_list | (F.col("low") < F.col("high"))).select("shingle", "doc", "n", "place"))
+    index = (index.withColumn("salt", salt).withColumn("low", F.min("key").over(entry)).withColumn("high", F.max("key").over(entry))
+             .where(long_list | (F.col("low") < F.col("high"))).select("shingle", "salt", "key", "n", "place").distinct().drop("salt"))
     # Blocks of set sizes; sizes of similar sets lie in one block or in two neighbouring ones.
     index = stored(index.withColumn("block", F.floor(F.log("n") / F.log(F.lit(4 / 3)) + 1e-9).cast("int")), "set-index")
 
-    # First answers: everyone against the first document of its lists, block by block.
-    heads = index.groupBy("shingle", "block").agg(F.min(F.struct("doc", "n", "place")).alias("head"))
+    # First answers: everyone against the first set of its lists, block by block.
+    heads = index.groupBy("shingle", "block").agg(F.min(F.struct("key", "n", "place")).alias("head"))
     heads = heads.withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
-    asked = stored(index.join(heads, ["shingle", "block"]).where(f"doc != head.doc and {could_match('n', 'place', 'head.n', 'head.place')}")
-                   .select(F.col("doc").alias("a"), F.col("head.doc").alias("b")).distinct(), "set-pairs")
-    sets = candidate_sets(texts, asked)
-    found = stored(similar(asked, sets), "set-links", BATCH_ROWS)
+    asked = (index.join(heads, ["shingle", "block"]).where(f"key != head.key and {could_match('n', 'place', 'head.n', 'head.place')}")
+             .select(F.greatest("key", "head.key").alias("a"), F.least("key", "head.key").alias("b")).distinct())
+    asked = stored(with_documents(asked, keys), "set-pairs")
+    found = stored(similar(asked, candidate_sets(texts, asked)), "set-links", BATCH_ROWS)
     known = stored(components(found), "set-groups")
 
     # What those answers leave open: pairs of a list that are not known to belong together.
-    marked = index.join(known, F.col("doc") == F.col("node"), "left").select(
-        "shingle", "block", "doc", "n", "place", F.coalesce("component", "doc").alias("component"))
+    marked = index.join(known, F.col("key") == F.col("node"), "left").select(
+        "shingle", "block", "key", "n", "place", F.coalesce("component", "key").alias("component"))
     chief = marked.groupBy("shingle").agg(F.min("component").alias("chief"), F.max("component").alias("other"))
     open_ = stored(marked.join(chief.where("chief != other"), "shingle").drop("other"), "open-lists")
     others = open_.where("component != chief").select(
-        "shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc", "n", "place", "component")),
+        "shingle", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "place", "component")),
         F.explode(F.array(F.col("block") - 1, "block", F.col("block") + 1)).alias("block"))
     left = (open_.join(others, ["shingle", "block"])
-            # Of two documents outside the chief group, each pair is taken once.
-            .where("component != other_component and (component = chief or doc < other_doc)")
+            # Of two sets outside the chief group, each pair is taken once.
+            .where("component != other_component and (component = chief or key < other_key)")
             .where(could_match("n", "place", "other_n", "other_place"))
-            .select(F.greatest("doc", "other_doc").alias("a"), F.least("doc", "other_doc").alias("b")).distinct())
-    asked_before = asked.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    left = stored(left.join(asked_before, ["a", "b"], "left_anti"), "open-pairs")
+            .select(F.greatest("key", "other_key").alias("a"), F.least("key", "other_key").alias("b")).distinct())
+    left = stored(with_documents(left.join(asked, ["a", "b"], "left_anti"), keys), "open-pairs")
     more = stored(similar(left, candidate_sets(texts, left)), "more-links", BATCH_ROWS)
-    if more.isEmpty():
-        return known
-    groups = known.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return components(groups.union(more))
+    return found.union(more).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
+
+
+def with_documents(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) of set keys, with a document of each set."""
+    return (pairs.join(keys.select(F.col("key").alias("a"), F.col("doc").alias("doc_a")), "a")
+            .join(keys.select(F.col("key").alias("b"), F.col("doc").alias("doc_b")), "b").select("a", "b", "doc_a", "doc_b"))
 
 
 def candidate_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -186,7 +201,7 @@ def candidate_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(held).tobytes()], pa.binary())], ["bits"])
 
     spark = texts.sparkSession
-    slots = pairs.select(F.explode(F.array("a", "b")).alias("doc")).select(
+    slots = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")).select(
         F.pmod(F.xxhash64("doc"), F.lit(SLOTS)).cast("int").alias("slot")).distinct()
     needed = np.zeros(SLOTS // 8, np.uint8)
     for row in slots.coalesce(8).mapInArrow(bits, "bits binary").toLocalIterator():
@@ -205,10 +220,10 @@ def candidate_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are alike."""
-    first = sets.select(F.col("doc").alias("a"), F.col("set").alias("set_a"))
-    second = sets.select(F.col("doc").alias("b"), F.col("set").alias("set_b"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    """The ``pairs`` whose sets are alike."""
+    first = sets.select(F.col("doc").alias("doc_a"), F.col("set").alias("set_a"))
+    second = sets.select(F.col("doc").alias("doc_b"), F.col("set").alias("set_b"))
+    return pairs.join(first, "doc_a").join(second, "doc_b").mapInArrow(compare, "a long, b long, doc_a long, doc_b long")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -219,12 +234,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiled = stored(texts.mapInArrow(profile, "doc_id long, n_shingles long, part int, counts binary"), "set-sizes")
+    profiled = stored(texts.mapInArrow(profile, "doc_id long, n_shingles long, key long, part int, counts binary"), "set-sizes")
     counts = profiled.where("part is not null").select("part", "counts").repartition(PARTS, "part")
     levels = {r.part: r.levels for r in counts.mapInArrow(add_counts, "part int, levels binary").collect()}
     levels = np.frombuffer(b"".join(levels[p] for p in sorted(levels)), np.uint8) if levels else np.zeros(SLOTS, np.uint8)
-    sizes = profiled.where("part is null").select("doc_id", "n_shingles")
-    return sizes.join(links(docs, levels), F.col("doc_id") == F.col("node"), "left").select(
+    sizes = profiled.where("part is null").select("doc_id", "n_shingles", "key")
+    held = sizes.where("doc_id is not null and key is not null")
+    keys = stored(held.groupBy("key").agg(F.min("doc_id").alias("doc"), F.max("doc_id").alias("last")), "set-keys")
+    copies = held.join(keys.where("doc < last"), "key").where("doc_id != doc").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
+    groups = components(copies.union(links(texts.where("doc_id is not null"), keys, levels)))
+    return sizes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
