@@ -47,24 +47,37 @@ def set_key(found: np.ndarray) -> int | None:
     return int(mixed(found.sum(keepdims=True)).astype(np.int64)[0]) if len(found) else None
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """Parity bits of a set, by shingle: at least one bit for each, in a power of two of words.
+
+    Two sets differ in at least as many shingles as bits. A sketch's halves give, by exclusive or,
+    the sketch of half its size.
+    """
+    size = max(64, 1 << (len(found) - 1).bit_length())
+    odd = np.bincount((found % np.uint64(size)).astype(np.int64), minlength=size) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and key, and at the end the task's shingle counts by slot, in parts.
+    """Each document's set size, key and sketch, and at the end the task's shingle counts by slot, in parts.
 
     Counts are passed on as eighths of a power of two, so that one byte holds any of them.
     """
     counts = np.zeros(SLOTS, np.uint32)
-    names = ["doc_id", "n_shingles", "key", "part", "counts"]
+    names = ["doc_id", "n_shingles", "key", "sketch", "part", "counts"]
     for batch in batches:
-        sizes, keys = [], []
+        sizes, keys, bits = [], [], []
         for text in batch.column("text"):
             found = shingles(text.as_py())
             sizes.append(len(found))
             keys.append(set_key(found))
+            bits.append(sketch(found))
             counts[np.unique(found >> np.uint64(42))] += 1
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                                          pa.array(bits, pa.list_(pa.int64())),
                                           pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names)
     parts = [np.ceil(8 * np.log2(c + 1.0)).astype(np.uint8).tobytes() for c in counts.reshape(PARTS, -1)]
-    yield pa.RecordBatch.from_arrays([*[pa.nulls(PARTS, pa.int64())] * 3, pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], names)
+    yield pa.RecordBatch.from_arrays([*[pa.nulls(PARTS, pa.int64())] * 3, pa.nulls(PARTS, pa.list_(pa.int64())), pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], names)
 
 
 def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +139,7 @@ def could_match(n: str, place: str, other_n: str, other_place: str) -> str:
 def links(texts: DataFrame, keys: DataFrame, levels: np.ndarray) -> DataFrame:
     """Pairs (a, b) of documents that link each set with all sets that it reaches.
 
-    ``keys`` (key, doc) names one document for each set.
+    ``keys`` has one row for each set: its key, one of its documents (doc), size (n) and sketch.
     """
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
@@ -161,7 +174,7 @@ def links(texts: DataFrame, keys: DataFrame, levels: np.ndarray) -> DataFrame:
     heads = heads.withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
     asked = (index.join(heads, ["shingle", "block"]).where(f"key != head.key and {could_match('n', 'place', 'head.n', 'head.place')}")
              .select(F.greatest("key", "head.key").alias("a"), F.least("key", "head.key").alias("b")).distinct())
-    asked = stored(with_documents(asked, keys), "set-pairs")
+    asked = stored(promising(asked, keys), "set-pairs")
     found = stored(similar(asked, candidate_sets(texts, asked)), "set-links", BATCH_ROWS)
     known = stored(components(found), "set-groups")
 
@@ -178,15 +191,26 @@ def links(texts: DataFrame, keys: DataFrame, levels: np.ndarray) -> DataFrame:
             .where("component != other_component and (component = chief or key < other_key)")
             .where(could_match("n", "place", "other_n", "other_place"))
             .select(F.greatest("key", "other_key").alias("a"), F.least("key", "other_key").alias("b")).distinct())
-    left = stored(with_documents(left.join(asked, ["a", "b"], "left_anti"), keys), "open-pairs")
+    left = stored(promising(left.join(asked, ["a", "b"], "left_anti"), keys), "open-pairs")
     more = stored(similar(left, candidate_sets(texts, left)), "more-links", BATCH_ROWS)
     return found.union(more).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
 
 
-def with_documents(pairs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) of set keys, with a document of each set."""
-    return (pairs.join(keys.select(F.col("key").alias("a"), F.col("doc").alias("doc_a")), "a")
-            .join(keys.select(F.col("key").alias("b"), F.col("doc").alias("doc_b")), "b").select("a", "b", "doc_a", "doc_b"))
+def promising(pairs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of set keys whose sketches allow them to be alike, with a document of each set.
+
+    Sets that are alike differ in at most a seventh of their summed sizes.
+    """
+    for side in ("a", "b"):
+        pairs = pairs.join(keys.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("doc", "n", "sketch"))), side)
+
+    def folded(x: str, y: str) -> str:
+        """SQL: sketch ``x``, halved if it is longer than ``y``; sizes of candidates are never further apart."""
+        return (f"if(size({x}) > size({y}), zip_with(slice({x}, 1, size({y})), slice({x}, size({y}) + 1, size({y})), (p, q) -> p ^ q), {x})")
+
+    differing = (f"aggregate(zip_with({folded('sketch_a', 'sketch_b')}, {folded('sketch_b', 'sketch_a')}, (p, q) -> bit_count(p ^ q)), "
+                 "0, (total, bits) -> total + bits)")
+    return pairs.where(f"7 * {differing} <= n_a + n_b").select("a", "b", "doc_a", "doc_b")
 
 
 def candidate_sets(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -234,14 +258,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    profiled = stored(texts.mapInArrow(profile, "doc_id long, n_shingles long, key long, part int, counts binary"), "set-sizes")
+    profiled = stored(texts.mapInArrow(profile, "doc_id long, n_shingles long, key long, sketch array<long>, part int, counts binary"), "set-sizes")
     counts = profiled.where("part is not null").select("part", "counts").repartition(PARTS, "part")
     levels = {r.part: r.levels for r in counts.mapInArrow(add_counts, "part int, levels binary").collect()}
     levels = np.frombuffer(b"".join(levels[p] for p in sorted(levels)), np.uint8) if levels else np.zeros(SLOTS, np.uint8)
-    sizes = profiled.where("part is null").select("doc_id", "n_shingles", "key")
+    sizes = profiled.where("part is null").select("doc_id", "n_shingles", "key", "sketch")
     held = sizes.where("doc_id is not null and key is not null")
-    keys = stored(held.groupBy("key").agg(F.min("doc_id").alias("doc"), F.max("doc_id").alias("last")), "set-keys")
-    copies = held.join(keys.where("doc < last"), "key").where("doc_id != doc").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
+    keys = stored(held.groupBy("key").agg(F.min("doc_id").alias("doc"), F.max("doc_id").alias("last"),
+                                          F.max("n_shingles").alias("n"), F.max("sketch").alias("sketch")), "set-keys")
+    copies = held.select("doc_id", "key").join(keys.where("doc < last"), "key").where("doc_id != doc").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
     groups = components(copies.union(links(texts.where("doc_id is not null"), keys, levels)))
     return sizes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
