@@ -146,31 +146,33 @@ def links(texts: DataFrame, keys: DataFrame, levels: np.ndarray) -> DataFrame:
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {None}  # a task passes each set on once, however many copies it reads
         for batch in batches:
-            columns = [np.zeros(0, np.int64)], [], [], []
-            for text in batch.column("text"):
+            columns = [np.zeros(0, np.int64)], [], [], [], []
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 found = shingles(text.as_py())
                 key = set_key(found)
                 if key not in seen:
                     seen.add(key)
                     first = first_shingles(found, shared.value)
-                    for column, values in zip(columns, (first, key, len(found), np.arange(len(first)))):
+                    for column, values in zip(columns, (first, key, doc, len(found), np.arange(len(first)))):
                         column.append(np.broadcast_to(values, len(first)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([columns[0][0], *c]), t) for c, t in
-                                              zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
-                                             ["shingle", "key", "n", "place"])
+                                              zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                                             ["shingle", "key", "doc", "n", "place"])
 
-    index = texts.mapInArrow(entries, "shingle long, key long, n int, place int")
+    index = texts.mapInArrow(entries, "shingle long, key long, doc long, n int, place int")
     # Only lists with two sets matter. Long ones surely have them, so their entries may be spread.
     long_list = F.shiftrightunsigned("shingle", 56) >= LONG_LIST
     salt = F.when(long_list, F.pmod(F.xxhash64("key"), F.lit(SPREAD))).otherwise(F.lit(0))
     entry = Window.partitionBy("shingle", "salt")
     index = (index.withColumn("salt", salt).withColumn("low", F.min("key").over(entry)).withColumn("high", F.max("key").over(entry))
-             .where(long_list | (F.col("low") < F.col("high"))).select("shingle", "salt", "key", "n", "place").distinct().drop("salt"))
+             .where(long_list | (F.col("low") < F.col("high")))
+             .groupBy("shingle", "salt", "key", "n", "place").agg(F.min("doc").alias("doc")).drop("salt"))
     # Blocks of set sizes; sizes of similar sets lie in one block or in two neighbouring ones.
     index = stored(index.withColumn("block", F.floor(F.log("n") / F.log(F.lit(4 / 3)) + 1e-9).cast("int")), "set-index")
 
-    # First answers: everyone against the first set of its lists, block by block.
-    heads = index.groupBy("shingle", "block").agg(F.min(F.struct("key", "n", "place")).alias("head"))
+    # First answers: everyone against the first set of its lists, block by block. The first is the one
+    # with the earliest document, as later ones are often changed copies of it.
+    heads = index.groupBy("shingle", "block").agg(F.min(F.struct("doc", "key", "n", "place")).alias("head"))
     heads = heads.withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
     asked = (index.join(heads, ["shingle", "block"]).where(f"key != head.key and {could_match('n', 'place', 'head.n', 'head.place')}")
              .select(F.greatest("key", "head.key").alias("a"), F.least("key", "head.key").alias("b")).distinct())
