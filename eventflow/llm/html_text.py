@@ -2,8 +2,10 @@
 
 Every element of a page gets a density: its characters per tag, lowered by the share of
 characters that stand in links. An element's density sum adds up its children. The densest
-region is the subtree with the largest sum; the smallest density on its path to the body is
-the threshold below which other regions are searched further instead of taken whole.
+region is the subtree with the largest sum. Its path to the body gives the smallest share of
+plain text per tag that other regions need to be taken whole; the rest of the page is searched
+for single paragraphs, and for headings of what is taken. A page that marks its articles is
+taken at its word: nothing outside them counts.
 Elements that are never article text (menus, forms, adverts, reader comments ...) are taken
 out first, and inline markup counts as part of its block.
 """
@@ -34,6 +36,10 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|"
     r"menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|share|sharing|"
     r"sidebar|site-header|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Characters from which a text with few links is a paragraph, even if it does not end a sentence.
+PARAGRAPH = 80
+SENTENCE = re.compile(r"""[.!?…。！？]["'”’»)\]]*\s*$""")
 #: Open elements that a new element of the same family closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -53,6 +59,7 @@ class Page(HTMLParser):
         self.skipped = self.links = 0  # open boilerplate elements and links
         self.feed(html)
         self.close()
+        self.own_chars, self.own_links = self.chars[:], self.link_chars[:]
         for node in range(len(self.parent) - 1, 0, -1):
             up = self.parent[node]
             self.last[up] = max(self.last[up], self.last[node])
@@ -139,34 +146,64 @@ class Page(HTMLParser):
         return found
 
     def regions(self) -> list[int]:
-        """The elements that hold the main text, in page order."""
+        """The elements that hold the main text, the densest first."""
         density = self.densities()
         total = [0.0] * len(density)
         for node in range(1, len(density)):
             total[self.parent[node]] += density[node]
         # A leaf stands for itself.
         total = [t if self.last[node] > node else density[node] for node, t in enumerate(total)]
-        best = max(range(len(total)), key=total.__getitem__)
-        threshold, node = density[best], best
-        while node > 0:
-            threshold, node = min(threshold, density[node]), self.parent[node]
-        found, node = [], 0
-        while node < len(density):
-            if density[node] and density[node] >= threshold:
-                found.append(max(range(node, self.last[node] + 1), key=total.__getitem__))
-                node = self.last[node] + 1
-            else:
-                node += 1
-        return found or [best]
+        # The largest sum within each subtree; of equal ones, the outermost.
+        top = list(range(len(total)))
+        for node in range(len(total) - 1, 0, -1):
+            up = self.parent[node]
+            if total[top[node]] > total[top[up]] or top[up] != up and total[top[node]] == total[top[up]]:
+                top[up] = top[node]
+        best = top[0]
+        # Unlike the density, this share does not grow with the region, so small ones compare with large ones.
+        plain = [(chars - linked) / max(1, tags) for chars, linked, tags in zip(self.chars, self.link_chars, self.tags)]
+        threshold, node = plain[best], best
+        while node > 0 and self.tag[node] != "body":
+            node = self.parent[node]
+            threshold = min(threshold, plain[node])
+        found, node = {best}, 0
+        while node < len(total):
+            if plain[node] and plain[node] >= threshold:
+                found.add(top[node])
+            # The rest of a region is searched further.
+            node = self.last[node] + 1 if node in found else node + 1
+        return sorted(found, key=lambda node: (node != best, node))
+
+    def paragraphs(self, kept: list[bool]) -> None:
+        """Add to ``kept`` the single paragraphs outside the regions, and the headings of kept text."""
+        texts: dict[int, list[str]] = {}
+        for node, data in self.runs:
+            if not kept[node]:
+                texts.setdefault(node, []).append(data)
+        for node, parts in texts.items():
+            size = self.own_chars[node]
+            if self.tag[node] not in HEADINGS and 4 * self.own_links[node] < size:
+                kept[node] = size >= PARAGRAPH or bool(SENTENCE.search("".join(parts)))
+        follows = False
+        for node, data in reversed(self.runs):
+            if data.strip():
+                kept[node] = follows = kept[node] or (
+                    follows and self.tag[node] in HEADINGS and 2 * self.own_links[node] <= self.own_chars[node])
 
     def main_text(self) -> str:
         kept = [False] * len(self.parent)
-        for node in self.regions():
-            up = node
-            while up >= 0:  # an article is taken whole, with its title
-                node = up if self.tag[up] in ("article", "main") else node
-                up = self.parent[up]
+        marked = [-1] * len(self.parent)  # the outermost article that each element is in
+        for node in range(1, len(marked)):
+            up = marked[self.parent[node]]
+            marked[node] = node if up < 0 and self.tag[node] in ("article", "main") else up
+        best, *others = self.regions()
+        for node in (best, *others):
+            if marked[best] >= 0 and marked[node] < 0:
+                continue
+            node = marked[node] if marked[node] >= 0 else node  # an article is taken whole, with its title
             kept[node:self.last[node] + 1] = [True] * (self.last[node] + 1 - node)
+        if marked[best] < 0:
+            self.paragraphs(kept)
         blocks: list[list[str]] = []
         before = -1
         for node, data in self.runs:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -95,6 +96,24 @@ def test_page_text(html, expected):
     assert html_text.main_text(html) == expected
 
 
+def paragraphs(*sizes: int) -> str:
+    return "".join(f"<p>{'word ' * n}end.</p>" for n in sizes)
+
+
+@pytest.mark.parametrize("sections", [
+    [paragraphs(*[40] * 6), paragraphs(*[40] * 5)],
+    ["<h1>Title</h1>", paragraphs(*[60] * 6), "<h2>Part</h2>" + paragraphs(20, 1, 30), paragraphs(2)],
+    ["plain text " * 30 + "<div>" + paragraphs(30, 30) + "</div>", paragraphs(*[50] * 9)],
+])
+@pytest.mark.parametrize("page", ["<html><head><title>t</title></head><body>{}</body></html>", "{}"])
+def test_all_sections_of_a_page_without_article(sections, page):
+    body = "".join(f"<div>{s}</div>" for s in sections)
+    links = "<div><ul>" + "<li><a href=x>Some other page.</a></li>" * 9 + "</ul></div>"
+    expected = " ".join(re.sub("<[^>]*>", " ", body).split())
+    assert html_text.main_text(page.format(body)) == expected
+    assert html_text.main_text(page.format(links + body + links)) == expected
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16))
