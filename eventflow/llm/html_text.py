@@ -7,13 +7,15 @@ plain text per tag that other regions need to be taken whole; the rest of the pa
 for single paragraphs, and for headings of what is taken. A page that marks its articles is
 taken at its word: nothing outside them counts.
 Elements that are never article text (menus, forms, adverts, reader comments ...) are taken
-out first, and inline markup counts as part of its block.
+out first, and inline markup counts as part of its block. A class or id alone takes no element
+out that holds an article or most of the text: "has-sidebar" names the layout around both.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -40,6 +42,8 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Characters from which a text with few links is a paragraph, even if it does not end a sentence.
 PARAGRAPH = 80
 SENTENCE = re.compile(r"""[.!?…。！？]["'”’»)\]]*\s*$""")
+#: Those whose own articles are not the page's.
+OTHERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies|promo|sponsor(?:ed)?)(?:$|[\s_-])", re.IGNORECASE)
 #: Open elements that a new element of the same family closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -47,11 +51,21 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 SCOPES = {"table", "ul", "ol", "dl", "body", "article", "section", "div", "blockquote"}
 
 
+def furniture_name(tag: str, attrs: dict) -> str:
+    """The class and id of an element if they name page furniture."""
+    names = [attrs.get(k) or "" for k in ("class", "id")]
+    return " ".join(names) if tag not in ("html", "body", "article", "main") and any(map(FURNITURE.search, names)) else ""
+
+
 class Page(HTMLParser):
     """Elements in page order (parent, tag and counts of each) and the text runs between their borders."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, layout: set[int] | None = None):
+        """``layout`` has the numbers of start tags whose class or id takes nothing out; None: all."""
         super().__init__(convert_charrefs=True)
+        self.layout, self.number, self.size = layout, 0, 0
+        self.spans: list[list] = []  # first and last tag number, tag, furniture name and text size of some elements
+        self.open_spans: list[tuple[int, list]] = []
         self.parent, self.tag, self.last = [-1], ["#root"], [0]
         self.chars, self.link_chars, self.tags, self.link_tags = [0], [0], [0], [0]
         self.runs: list[tuple[int, str]] = []
@@ -59,6 +73,7 @@ class Page(HTMLParser):
         self.skipped = self.links = 0  # open boilerplate elements and links
         self.feed(html)
         self.close()
+        self._close_to(1)
         self.own_chars, self.own_links = self.chars[:], self.link_chars[:]
         for node in range(len(self.parent) - 1, 0, -1):
             up = self.parent[node]
@@ -68,6 +83,7 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         here = self.open[-1][1]
+        self.number += 1
         if tag == "br" or tag == "hr":
             self.handle_data(" ")
         if tag in VOID:
@@ -80,6 +96,11 @@ class Page(HTMLParser):
             self.skipped += 1
             self.open.append(("!" + tag, here))
             return
+        if self.layout is None:
+            name = furniture_name(tag, dict(attrs))
+            if name or tag in ("article", "main", "h1"):
+                self.spans.append([self.number, self.number, tag, name, -self.size])
+                self.open_spans.append((len(self.open), self.spans[-1]))
         self.tags[here] += 1
         if tag == "a":
             self.links += 1
@@ -98,8 +119,7 @@ class Page(HTMLParser):
             return True
         if tag == "header":  # a page's header; that of an article holds its title
             return not any(name in ("article", "main") for name, _ in self.open)
-        return tag not in ("html", "body", "article", "main") and any(
-            FURNITURE.search(attrs.get(k) or "") for k in ("class", "id"))
+        return self.layout is not None and self.number not in self.layout and bool(furniture_name(tag, attrs))
 
     def _close_implied(self, tag: str) -> None:
         closes = CLOSES.get(tag, set()) | {"p"}
@@ -115,6 +135,9 @@ class Page(HTMLParser):
             self.skipped -= name[0] == "!"
             self.links -= name == "a"
         del self.open[depth:]
+        while self.open_spans and self.open_spans[-1][0] >= depth:
+            span = self.open_spans.pop()[1]
+            span[1], span[4] = self.number, span[4] + self.size
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -130,6 +153,7 @@ class Page(HTMLParser):
             node = self.open[-1][1]
             self.runs.append((node, data))
             size = len(data) - data.count(" ")
+            self.size += size
             self.chars[node] += size
             self.link_chars[node] += size * bool(self.links)
 
@@ -215,9 +239,31 @@ class Page(HTMLParser):
         return " ".join(filter(None, (" ".join("".join(b).split()) for b in blocks)))
 
 
+def layout_tags(html: str) -> set[int]:
+    """Numbers of the start tags named as furniture that hold an article or most of its text.
+
+    On a page without articles, it is most of the page's text.
+    """
+    page = Page(html)
+    articles = [s for s in page.spans if s[2] in ("article", "main")]
+    # The page's own article, or else its title, is never among comments or related pages.
+    own = max(articles, key=lambda s: s[4], default=next((s for s in page.spans if s[2] == "h1"), None))
+    starts = [s[0] for s in articles]
+    found = set()
+    for first, last, _, name, size in page.spans:
+        others = OTHERS.search(name)
+        holds_article = bisect_right(starts, last) > bisect_right(starts, first)
+        inside = not articles or own[0] < first <= own[1]
+        whole = own[4] if articles else page.size
+        if name and (own and first < own[0] <= last or holds_article and not others
+                     or inside and size > (0.9 if others else 0.5) * whole):
+            found.add(first)
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The article text of one page; empty for null, empty or text-free pages."""
-    return Page(html).main_text() if html else ""
+    return Page(html, layout_tags(html)).main_text() if html else ""
 
 
 def extract_text(spark: SparkSession, html: Column) -> Column:

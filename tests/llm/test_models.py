@@ -114,6 +114,18 @@ def test_all_sections_of_a_page_without_article(sections, page):
     assert html_text.main_text(page.format(links + body + links)) == expected
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='site has-sidebar'><article>{}</article><div class=sidebar><p>Other things to read here.</p></div></div>",
+    "<article><div class='content-sidebar-wrap'>{}</div></article>",
+    "<div id=page class=has-comments><div>{}</div><div id=comments><p>I liked it.</p></div></div>",
+    "<main>{}</main><div class=comments><article><p>I liked it.</p></article></div>",
+    "<h1 class=banner>Title</h1><div class=widget><span class=social>{}</span></div>",
+])
+def test_layout_named_after_furniture_keeps_its_article(page):
+    text = paragraphs(30, 40, 20)
+    assert html_text.main_text(page.format(text)) == " ".join(re.sub("<[^>]*>", " ", text).split())
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16))
