@@ -45,14 +45,14 @@ def unplaned(data: bytes) -> np.ndarray:
 
 
 def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """(places, word hashes) of texts, about PACKET_WORDS words at a time."""
+    """(ids and text hashes, word hashes) of texts, about PACKET_WORDS words at a time."""
     ids, texts, words = [], [], 0
     for batch in batches:
-        for doc, place, text in zip(batch.column("doc").to_pylist(), batch.column("place").to_pylist(), batch.column("text")):
+        for doc, key, text in zip(batch.column("doc").to_pylist(), batch.column("key").to_pylist(), batch.column("text")):
             hashes = word_hashes(text.as_py())
             if len(hashes) < BLOCK:
                 continue
-            ids.append((doc, place))
+            ids.append((doc, key))
             texts.append(hashes)
             words += len(hashes)
             if words >= PACKET_WORDS:
@@ -106,15 +106,15 @@ def hits(bits: int) -> Callable:
 
 
 def repeated_windows(bits: int, table) -> Callable:
-    """Packets of the windows around hits: (range, hashes, docs, places), each window's first place.
+    """Packets of the windows around hits: (range, hashes, docs, keys, places), each window's first place.
 
     Later places in the same packet are known to be covered; they travel with a null hash list.
     """
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.frombuffer(table.value, np.uint8)
         for ids, texts in packets(batches):
-            hashes, docs, places = [], [], []
-            for (doc, place), words in zip(ids.tolist(), texts):
+            hashes, docs, keys, places = [], [], [], []
+            for (doc, key), words in zip(ids.tolist(), texts):
                 if len(words) < WINDOW:
                     continue
                 slots = (window_hashes(words, BLOCK) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
@@ -123,72 +123,72 @@ def repeated_windows(bits: int, table) -> Callable:
                 if len(starts):
                     hashes.append(window_hashes(words, WINDOW)[starts])
                     docs.append(np.full(len(starts), doc))
-                    places.append(starts + place)
+                    keys.append(np.full(len(starts), key).view(np.uint64))
+                    places.append(starts)
             if not hashes:
                 continue
-            hashes, docs, places = map(np.concatenate, (hashes, docs, places))
-            order = np.lexsort((places, docs, hashes))
-            hashes, docs, places = hashes[order], docs[order], places[order]
-            first, covered = firsts(hashes, docs, places)
-            later = docs[covered], places[covered]
-            hashes, docs, places = hashes[first], docs[first], places[first]
+            hashes, docs, keys, places = map(np.concatenate, (hashes, docs, keys, places))
+            order = np.lexsort((places, keys, docs, hashes))
+            hashes, docs, keys, places = (v[order] for v in (hashes, docs, keys, places))
+            first, covered = firsts(hashes, docs, keys, places)
+            later = docs[covered], keys[covered], places[covered]
+            hashes, docs, keys, places = (v[first] for v in (hashes, docs, keys, places))
             rows = []
             for number, part in by_range(hashes, bits):
-                order = np.lexsort((places[part], docs[part]))
-                rows.append((number, *(planes(v[part][order]) for v in (hashes, docs, places))))
+                order = np.lexsort((places[part], keys[part], docs[part]))
+                rows.append((number, *(planes(v[part][order]) for v in (hashes, docs, keys, places))))
             order = np.lexsort(later[::-1])
             rows.append((int(ids[0, 0]) % (1 << bits), None, *(planes(v[order]) for v in later)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], ["range", "hashes", "docs", "places"])
+                zip(*rows), (pa.int32(), *[pa.binary()] * 4))], ["range", "hashes", "docs", "keys", "places"])
 
     return make
 
 
-def firsts(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of rows sorted by hash and place: each hash's first row, and the rows that come after it.
+def firsts(hashes: np.ndarray, *at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows sorted by hash and place (id, text, word): each hash's first row, and the rows that come after it.
 
     Repeated rows of a table stand at one place, so none of them is after the other.
     """
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
     first = np.flatnonzero(new)
     own = first[np.cumsum(new) - 1]
-    return first, np.flatnonzero((docs != docs[own]) | (places != places[own]))
+    return first, np.flatnonzero(np.any([v != v[own] for v in at], axis=0))
 
 
 def covered_windows(owners: int) -> Callable:
-    """The windows of one range that also start earlier: (owner, docs, places), one row for each
+    """The windows of one range that also start earlier: (owner, docs, keys, places), one row for each
     of ``owners`` groups of texts, so that the rows don't grow with texts times ranges."""
     def meet(rows: pa.Table) -> pa.Table:
-        read = [[unplaned(v.as_py()) if v.is_valid else None for v in rows.column(c)] for c in ("hashes", "docs", "places")]
-        known = [(d, p) for h, d, p in zip(*read) if h is None]
+        read = [[unplaned(v.as_py()) if v.is_valid else None for v in rows.column(c)] for c in ("hashes", "docs", "keys", "places")]
+        known = [at for h, *at in zip(*read) if h is None]
         open_ = [r for r in zip(*read) if r[0] is not None]
         if open_:
-            hashes, docs, places = (np.concatenate(c) for c in zip(*open_))
-            order = np.lexsort((places, docs, hashes))
-            later = order[firsts(hashes[order], docs[order], places[order])[1]]
-            known.append((docs[later], places[later]))
-        docs, places = (np.concatenate(c) for c in zip(*known))
-        owner = (mixed(docs) % np.uint64(owners)).astype(np.int32)
-        order = np.lexsort((places, docs, owner))
-        docs, places, owner = docs[order], places[order], owner[order]
-        edges = np.searchsorted(owner, np.arange(owners + 1))
-        parts = [(n, slice(edges[n], edges[n + 1])) for n in range(owners) if edges[n] < edges[n + 1]]
-        return pa.table({"owner": pa.array([n for n, _ in parts], pa.int32()),
-                         "docs": pa.array([planes(docs[p]) for _, p in parts], pa.binary()),
-                         "places": pa.array([planes(places[p]) for _, p in parts], pa.binary())})
+            hashes, *at = (np.concatenate(c) for c in zip(*open_))
+            order = np.lexsort((*at[::-1], hashes))
+            later = order[firsts(hashes[order], *(v[order] for v in at))[1]]
+            known.append([v[later] for v in at])
+        docs, keys, places = (np.concatenate(c) for c in zip(*known))
+        # Texts that share an id, or have none, go to different owners.
+        owner = (mixed(docs + keys) % np.uint64(owners)).astype(np.int32)
+        order = np.lexsort((places, keys, docs, owner))
+        edges = np.searchsorted(owner[order], np.arange(owners + 1))
+        parts = [(n, order[edges[n]:edges[n + 1]]) for n in range(owners) if edges[n] < edges[n + 1]]
+        return pa.table({"owner": pa.array([n for n, _ in parts], pa.int32())} | {
+            name: pa.array([planes(v[p]) for _, p in parts], pa.binary())
+            for name, v in (("docs", docs), ("keys", keys), ("places", places))})
 
     return meet
 
 
 def by_text(rows: pa.Table) -> pa.Table:
-    """(doc, place, starts): the covered windows of each text of one group, in one list."""
-    docs, places = (np.concatenate([unplaned(v.as_py()) for v in rows.column(c)]).astype(np.int64) for c in ("docs", "places"))
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order]
-    text = places >> 32
-    edges = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]) | (text[1:] != text[:-1])]))
-    starts = pa.ListArray.from_arrays(pa.array([*edges, len(docs)], pa.int32()), pa.array(places & 0xFFFFFFFF, pa.int32()))
-    return pa.table({"doc": docs[edges], "place": places[edges] >> 32 << 32, "starts": starts})
+    """(doc, key, starts): the covered windows of each text of one group, in one list."""
+    docs, keys, places = (np.concatenate([unplaned(v.as_py()) for v in rows.column(c)]).view(np.int64) for c in ("docs", "keys", "places"))
+    order = np.lexsort((places, keys, docs))
+    docs, keys, places = docs[order], keys[order], places[order]
+    edges = np.flatnonzero(np.concatenate([[True], (docs[1:] != docs[:-1]) | (keys[1:] != keys[:-1])])[:len(docs)])
+    starts = pa.ListArray.from_arrays(pa.array([*edges, len(docs)], pa.int32()), pa.array(places, pa.int32()))
+    return pa.table({"doc": docs[edges], "key": keys[edges], "starts": starts})
 
 
 def keep_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,17 +227,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     # Packets are cut finer than partitions; there are enough ranges for the size of the input.
     bits = min(14, max(6, (int(spark.conf.get("spark.sql.shuffle.partitions")) * 4 - 1).bit_length()))
-    # A text's place: 12 bits that tell texts of one id apart, before the number of its word.
+    # Texts that share an id, or have none, are told apart by their hashes.
     texts = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-                        F.shiftleft(F.pmod(F.xxhash64("text"), F.lit(1 << 12)), 32).alias("place"))
+                        F.xxhash64("text").alias("key"))
     probed = texts.mapInArrow(anchors(bits), "range int, hashes binary, blocks binary, repeated binary")
     shares = {r.range: r.share for r in probed.groupBy("range").applyInArrow(hits(bits), "range int, share binary").collect()}
     empty = bytes(1 << (FILTER_BITS - bits - 3))
     table = spark.sparkContext.broadcast(b"".join(shares.get(i, empty) for i in range(1 << bits)))
-    windows = texts.mapInArrow(repeated_windows(bits, table), "range int, hashes binary, docs binary, places binary")
-    covered = (windows.groupBy("range").applyInArrow(covered_windows(max(16, (1 << bits) // 8)), "owner int, docs binary, places binary")
-               .groupBy("owner").applyInArrow(by_text, "doc long, place long, starts array<int>"))
-    return (texts.join(covered, ["doc", "place"], "left").select("doc_id", "text", "starts")
+    windows = texts.mapInArrow(repeated_windows(bits, table), "range int, hashes binary, docs binary, keys binary, places binary")
+    covered = (windows.groupBy("range").applyInArrow(covered_windows(max(16, (1 << bits) // 8)), "owner int, docs binary, keys binary, places binary")
+               .groupBy("owner").applyInArrow(by_text, "doc long, key long, starts array<int>"))
+    return (texts.join(covered, ["doc", "key"], "left").select("doc_id", "text", "starts")
             .mapInArrow(keep_first, "doc_id long, n_words long, n_removed long, kept string"))
 
 
