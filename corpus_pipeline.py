@@ -34,8 +34,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """How many words the mix takes of each document."""
-    return mixing.taken_words(docs)
+    """The passages that the mix takes, in shuffled shards."""
+    return mixing.mixed_passages(docs)
 
 
 STAGES = [

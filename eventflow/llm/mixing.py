@@ -179,15 +179,33 @@ def mix(docs: DataFrame, shards: int = SHARDS, block: int = BLOCK_WORDS, seed: i
 
 
 def shard_passages(docs: DataFrame, mixed: DataFrame, seed: int = 17) -> DataFrame:
-    """The mixed texts: (shard, doc_id, source, text), one row for each piece, shuffled within its shard."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(["doc_id", "text_hash"])
-    pieces = mixed.select("doc_id", "text_hash", "source", F.explode("pieces").alias("piece"))
-    words = F.array_remove(F.split("text", SPACE), "")
-    joined = pieces.join(texts, (pieces["text_hash"] == texts["text_hash"]) & pieces["doc_id"].eqNullSafe(texts["doc_id"]))
-    passages = joined.select(F.col("piece.shard").alias("shard"), pieces["doc_id"], "source", F.array_join(
-        F.slice(words, (F.col("piece.from_word") + 1).cast("int"), F.col("piece.n_words").cast("int")), " ").alias("text"),
-        F.xxhash64("piece.draw", "source", F.lit(seed)).alias("order"))
-    return passages.repartition("shard").sortWithinPartitions("shard", "order", "doc_id").drop("order")
+    """The mixed texts, one row for each piece: shard, order, doc_id, source, n_words, text.
+
+    ``order`` shuffles the draws of a shard. Rows lie sorted by it, in several parts for each shard.
+    """
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"id_key": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "no_id": F.col("doc_id").isNull()})
+
+    # Plain equal keys, so that texts move once for both steps.
+    keys = ["text_hash", "id_key", "no_id"]
+    texts = keyed(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")).drop("doc_id").dropDuplicates(keys)
+    joined = keyed(mixed.where(F.size("pieces") > 0).select("doc_id", "text_hash", "source", "pieces")).join(texts, keys)
+
+    def passages(words: Column) -> Column:
+        return F.transform("pieces", lambda piece: F.struct(
+            piece["shard"].alias("shard"), F.xxhash64(piece["draw"], "source", F.lit(seed)).alias("order"), piece["n_words"].alias("n_words"),
+            F.array_join(F.slice(words, (piece["from_word"] + 1).cast("int"), piece["n_words"].cast("int")), " ").alias("text")))
+
+    # The outer list has one entry, the words: a text is split once, not for each piece.
+    words = F.array(F.array_remove(F.split("text", SPACE), ""))
+    found = joined.select("doc_id", "source", F.explode(F.flatten(F.transform(words, passages))).alias("piece"))
+    found = found.select("piece.shard", "piece.order", "doc_id", "source", "piece.n_words", "piece.text")
+    return found.repartition("shard", F.shiftright("order", 60)).sortWithinPartitions("shard", "order", "doc_id")
+
+
+def mixed_passages(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` mixed to the sources' weights: see :func:`shard_passages`."""
+    return shard_passages(docs, mix(docs))
 
 
 def taken_words(docs: DataFrame) -> DataFrame:
