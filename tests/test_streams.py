@@ -8,6 +8,7 @@ import tempfile
 from eventflow.operators import session_fold as fold
 from eventflow.operators.sessions import fold_input
 from eventflow.operators.text import word_count
+from eventflow.plans.streams import word_totals_from_checkpoint
 from eventflow.streaming import jobs
 
 TEXT_SCHEMA = "line_id BIGINT, arrived_at TIMESTAMP, channel STRING, line STRING"
@@ -117,7 +118,7 @@ def test_stop_marker_drains_then_resumes(spark):
 def test_late_clicks_are_dropped_and_windows_finalised(spark):
     import datetime as dt
 
-    from eventflow.plans.streams import late_click_windows
+    from eventflow.plans.streams import ad_clicks_late_window_drop
 
     root = tempfile.mkdtemp(prefix="late-clicks-")
     schema = ("topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
@@ -138,7 +139,7 @@ def test_late_clicks_are_dropped_and_windows_finalised(spark):
         for name in os.listdir(folder):
             os.utime(os.path.join(folder, name), (1_000_000 + i * 100, 1_000_000 + i * 100))
     got = {(int(r.window_start.timestamp()) * 1000 - base) // 60_000: (r.ad_id, r.clicks)
-           for r in late_click_windows(spark, os.path.join(root, "part*")).collect()}
+           for r in ad_clicks_late_window_drop(spark, os.path.join(root, "part*")).collect()}
     # The click at minute 1 arrives after the watermark passed minute 20: it is dropped.
     # Windows up to minute 60 close once the watermark reaches minute 80; minute 90 stays open.
     assert got == {0: (1, 2), 30: (2, 1), 31: (2, 1), 60: (3, 1)}
@@ -164,3 +165,52 @@ def test_keyed_online_time_stream_matches_batch(spark):
         jobs.run_to_end(jobs.start_online_time_keyed(log, out, ckpt, {"availableNow": True}))
     got = {r.account: r.online_time for r in jobs.read_keyed_online_time(spark, out).collect()}
     assert got == {"a": 30, "b": 15, "c": 10}
+
+
+def test_word_totals_before_and_after_the_last_batch(spark, tmp_path):
+    # Made-up lines, one file per micro-batch.
+    batches = [["a b a", None], ["b c", ""], ["a", " z z", "é", ""]]
+    landing, work = str(tmp_path / "in"), str(tmp_path / "work")
+    seen = []
+    for i, lines in enumerate(batches):
+        _land(spark, [(i, None, "file", line) for line in lines], TEXT_SCHEMA, landing, f"part={i}")
+        before = word_count(spark.createDataFrame([(line,) for line in seen], "line string"))
+        seen += lines
+        after = word_count(spark.createDataFrame([(line,) for line in seen], "line string"))
+        before, after = ({r.word: r["count"] for r in counts.collect()} for counts in (before, after))
+        expected = {w: (before.get(w, 0), n) for w, n in after.items() if before.get(w) != n}
+        got = word_totals_from_checkpoint(spark, landing, work)
+        assert {r.word: (r.count_before, r.count_after) for r in got.collect()} == expected
+        totals = jobs.totals_in_checkpoint(spark, os.path.join(work, "checkpoint"))
+        assert {r.word: r["count"] for r in totals.collect()} == after
+
+
+def test_interval_counts_need_no_state(spark, tmp_path):
+    import datetime as dt
+
+    landing, out, ckpt = (str(tmp_path / d) for d in ("in", "out", "ckpt"))
+    start = dt.datetime(2026, 2, 3, tzinfo=dt.timezone.utc)
+    expected = {}
+    for i, seconds in enumerate([0, 4, 5, 1, 3000, 2]):  # the fourth and the last line are late
+        _land(spark, [(i, start + dt.timedelta(seconds=seconds), "file", "a b a")], TEXT_SCHEMA, landing, f"part={i}")
+        lines = spark.readStream.schema(TEXT_SCHEMA).parquet(landing)
+        jobs.run_to_end(jobs.start_batch_word_counts(lines, "arrived_at", out, ckpt, {"availableNow": True}))
+        for word, n in (("a", 2), ("b", 1)):
+            key = (start + dt.timedelta(seconds=seconds // 3 * 3), word)
+            expected[key] = expected.get(key, 0) + n
+        got = jobs.read_batch_word_counts(spark, out, compact_after=2)
+        assert {(r.batch_start.astimezone(dt.timezone.utc), r.word): r["count"] for r in got.collect()} == expected
+    assert jobs.committed_batches(spark, out + "-compacted") == [2, 5]
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
+def test_console_preview_prints_ten_rows_and_commits_all_state(spark, tmp_path, capsys):
+    from eventflow.sources.sinks import to_console
+
+    _land(spark, [(1, None, "file", " ".join(f"word{i}" for i in range(40)))], TEXT_SCHEMA, str(tmp_path / "in"), "part0")
+    lines = spark.readStream.schema(TEXT_SCHEMA).parquet(str(tmp_path / "in" / "*"))
+    query = to_console(jobs.running_word_count_frame(lines), "complete", 10, checkpointLocation=str(tmp_path / "ckpt"))
+    query.processAllAvailable()
+    query.stop()
+    assert capsys.readouterr().out.count("|word") == 11  # the heading and ten rows
+    assert jobs.totals_in_checkpoint(spark, str(tmp_path / "ckpt")).count() == 40
