@@ -29,6 +29,11 @@ account and are finished in the task. Only the first and last run of each partit
 rows through per task and merges segments in hash buckets of accounts, replaying deferred
 ops on the real stack in order.
 
+With many partitions, segments are first joined in blocks of neighbouring partitions, level by
+level, like a tree. A joined segment passes on only what the others can still reach: entries that
+nothing inside closed, and steps that found nothing inside to act on. Stacks are kept as runs of
+equal entries, so an account that logs in again and again without logging out needs no more room.
+
 The partition pass applies the rules inline for speed (:func:`act` states them once more
 for the merge); the tests hold both to a plain sequential model.
 
@@ -39,6 +44,7 @@ a resolved segment (no deferred ops) is exactly "stack, anchor, totals so far".
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +58,9 @@ LOOKAHEAD = "lookahead"
 BRACKET = "bracket"
 RULES = (LOOKAHEAD, BRACKET)
 
+#: Segments of this many neighbouring partitions are joined at a time.
+BLOCK = 64
+
 # Row kinds produced by the partition pass.
 KIND_RESULT = 0  # a whole account, finished inside the task
 KIND_SEGMENT = 1  # the first or last run of a partition, merged per account later
@@ -84,6 +93,46 @@ def act(rules: str, code: int, top: int | None, next_code: int | None):
     return None, None
 
 
+class RunStack:
+    """A stack kept as runs of equal entries, with the part of the list interface that the fold uses."""
+
+    __slots__ = ("runs",)
+
+    def __init__(self, text: str | None = ""):
+        """Read back what :func:`stack_text` wrote."""
+        self.runs = [[int(run[0]), int(run[2:] or 1)] for run in (text or "").split()]
+
+    def __bool__(self) -> bool:
+        return bool(self.runs)
+
+    def __len__(self) -> int:
+        return sum(n for _, n in self.runs)
+
+    def __getitem__(self, at: int) -> int:
+        return self.runs[at][0]  # only the top, -1, is ever asked for
+
+    def append(self, entry: int, times: int = 1) -> None:
+        if self.runs and self.runs[-1][0] == entry:
+            self.runs[-1][1] += times
+        else:
+            self.runs.append([entry, times])
+
+    def pop(self) -> None:
+        self.runs[-1][1] -= 1
+        if not self.runs[-1][1]:
+            self.runs.pop()
+
+    def extend(self, other: RunStack) -> None:
+        for entry, times in other.runs:
+            self.append(entry, times)
+
+
+def stack_text(stack: RunStack | list[int]) -> str:
+    """The runs of a stack from the bottom up, such as ``0*5 3``."""
+    runs = stack.runs if isinstance(stack, RunStack) else [(k, sum(1 for _ in g)) for k, g in groupby(stack)]
+    return " ".join(str(entry) if times == 1 else f"{entry}*{times}" for entry, times in runs)
+
+
 _PUSHED = {PUSH0_ANCHOR: 0, PUSH3: 3, PUSH4: 4, PUSH4_ANCHOR: 4}
 
 
@@ -93,8 +142,8 @@ class State:
     __slots__ = ("stack", "anchor", "total", "closes", "unmatched_logouts",
                  "unmatched_resumes", "close_rows", "account", "emit")
 
-    def __init__(self, account: str, anchor: int | None, emit: bool):
-        self.stack: list[int] = []
+    def __init__(self, account: str, anchor: int | None, emit: bool, stack: RunStack | None = None):
+        self.stack: RunStack | list[int] = [] if stack is None else stack
         self.anchor = anchor
         self.total = 0
         self.closes = 0
@@ -128,7 +177,8 @@ class Segment:
     """Effect of a run of one account's events on a stack it cannot see.
 
     ``ops`` are the deferred steps (code, ts, seq, next_code, anchor set just before), in
-    order; each happened while the run's own pushes were used up. ``local`` holds what the
+    order; each happened while the run's own pushes were used up. They are None for a run that begins
+    with the account's first event: there is nothing below. ``local`` holds what the
     run folded itself: the stack it pushed on top, the anchor it set after its last deferred
     op, totals and counters. ``pending`` is a last code 4 whose next event lies outside
     the run (look-ahead rules only).
@@ -151,7 +201,7 @@ def combine(rules: str, segments: Sequence[Segment], emit: bool, base: State | N
 
     Returns the resolved state and the pending trailing code 4, if any.
     """
-    state = base or State(segments[0].account, 0, emit)
+    state = base or State(segments[0].account, 0, emit, RunStack())
     if state.anchor is None:
         state.anchor = 0
     pending = None
@@ -159,7 +209,7 @@ def combine(rules: str, segments: Sequence[Segment], emit: bool, base: State | N
         if pending is not None:
             _resolve_pending(rules, state, pending, seg.first_code)
             pending = None
-        for code, ts, seq, next_code, anchor in seg.ops:
+        for code, ts, seq, next_code, anchor in seg.ops or ():
             if anchor is not None:
                 state.anchor = anchor
             top = state.stack[-1] if state.stack else None
@@ -177,6 +227,45 @@ def combine(rules: str, segments: Sequence[Segment], emit: bool, base: State | N
     return state, pending
 
 
+def join_segments(rules: str, segments: Sequence[Segment], emit: bool) -> Segment:
+    """One segment with the effect of several that follow each other in one account.
+
+    Steps of later segments act on what earlier ones left open. Only those that find nothing there,
+    and what stays open, remain in the result.
+    """
+    head = segments[0]
+    known = head.ops is None
+    state = State(head.account, 0 if known else None, emit, RunStack())
+    ops: list[tuple] = []
+
+    def step(seq: int, code: int, ts: int, next_code: int | None) -> None:
+        if state.stack or known or (rules == LOOKAHEAD and code == 4 and next_code == 7):
+            action, unmatched = act(rules, code, state.stack[-1] if state.stack else None, next_code)
+            state.apply(action, unmatched, seq, code, ts)
+        else:
+            ops.append((code, ts, seq, next_code, state.anchor))
+            state.anchor = None
+
+    pending = None
+    for seg in segments:
+        if pending is not None:
+            step(pending[0], 4, pending[1], seg.first_code)
+        for code, ts, seq, next_code, anchor in seg.ops or ():
+            if anchor is not None:
+                state.anchor = anchor
+            step(seq, code, ts, next_code)
+        local = seg.local
+        state.stack.extend(local.stack)
+        if local.anchor is not None:
+            state.anchor = local.anchor
+        state.total += local.total
+        state.closes += local.closes
+        state.unmatched_logouts += local.unmatched_logouts
+        state.unmatched_resumes += local.unmatched_resumes
+        pending = seg.pending
+    return Segment(head.account, head.ord1, head.ord2, head.first_code, None if known else ops, state, pending)
+
+
 def _resolve_pending(rules: str, state: State, pending: tuple, next_code: int | None) -> None:
     seq, ts = pending
     top = state.stack[-1] if state.stack else None
@@ -233,16 +322,12 @@ RESULT_DDL = ("account STRING, total BIGINT, closes BIGINT, unmatched_logouts BI
 CLOSE_DDL = ("account STRING, close_seq BIGINT, close_code INT, start_ts BIGINT, "
              "end_ts BIGINT, seconds BIGINT")
 
-_STACK_CHARS = {0: "0", 3: "3", 4: "4"}
-_STACK_CODES = {"0": 0, "3": 3, "4": 4}
-
 
 class _Rows:
     """Column buffers for PASS_SCHEMA output.
 
-    Rows that need no merge (whole accounts, local closes) carry ``bucket`` = the task's
-    partition id, so downstream they are grouped per task, not per account; segments
-    carry -1 and are grouped by account.
+    Every row carries ``bucket``, the number of the partition or block of partitions it comes
+    from. Rows that need no merge (whole accounts, local closes) are grouped by it downstream.
     """
 
     def __init__(self, bucket: int = -1):
@@ -253,7 +338,7 @@ class _Rows:
         return len(self.cols["kind"])
 
     def add(self, **values):
-        values.setdefault("bucket", self.bucket if values["kind"] != KIND_SEGMENT else -1)
+        values["bucket"] = self.bucket
         for name, col in self.cols.items():
             col.append(values.get(name))
 
@@ -268,9 +353,9 @@ class _Rows:
                  closes=local.closes, unmatched_logouts=local.unmatched_logouts,
                  unmatched_resumes=local.unmatched_resumes, ord1=seg.ord1, ord2=seg.ord2,
                  first_code=seg.first_code,
-                 ops=[{"code": c, "ts": t, "seq": s, "next_code": n, "anchor": a}
-                      for c, t, s, n, a in seg.ops],
-                 stack="".join(_STACK_CHARS[v] for v in local.stack), anchor=local.anchor,
+                 ops=None if seg.ops is None else [
+                     {"code": c, "ts": t, "seq": s, "next_code": n, "anchor": a} for c, t, s, n, a in seg.ops],
+                 stack=stack_text(local.stack), anchor=local.anchor,
                  pending_seq=seg.pending[0] if seg.pending else None,
                  pending_ts=seg.pending[1] if seg.pending else None)
 
@@ -389,7 +474,7 @@ def partition_pass(rules: str, emit_closes: bool, open_ended: bool = False,
                 return
             if known and st.anchor is None:
                 st.anchor = 0
-            out.segment(Segment(st.account, first[1], first[2], first[0], list(ops), st, pending))
+            out.segment(Segment(st.account, first[1], first[2], first[0], None if known else list(ops), st, pending))
 
         for batch in batches:
             n = batch.num_rows
@@ -449,13 +534,12 @@ def _close(st: State, seq: int, code: int, ts: int) -> None:
 
 
 def _segment(r: dict, emit: bool) -> Segment:
-    local = State(r["account"], r["anchor"], emit)
-    local.stack = [_STACK_CODES[ch] for ch in (r["stack"] or "")]
+    local = State(r["account"], r["anchor"], emit, RunStack(r["stack"]))
     local.total = r["total"] or 0
     local.closes = r["closes"] or 0
     local.unmatched_logouts = r["unmatched_logouts"] or 0
     local.unmatched_resumes = r["unmatched_resumes"] or 0
-    ops = [(o["code"], o["ts"], o["seq"], o["next_code"], o["anchor"]) for o in (r["ops"] or [])]
+    ops = None if r["ops"] is None else [(o["code"], o["ts"], o["seq"], o["next_code"], o["anchor"]) for o in r["ops"]]
     pending = (r["pending_seq"], r["pending_ts"]) if r["pending_seq"] is not None else None
     return Segment(r["account"], r["ord1"], r["ord2"], r["first_code"], ops, local, pending)
 
@@ -486,6 +570,26 @@ def _is_segment_group(table: pa.Table) -> bool:
     return table.num_rows > 0 and table.column("kind")[0].as_py() == KIND_SEGMENT
 
 
+def join_blocks(rules: str, emit: bool, block: int):
+    """applyInArrow function over one group of pass rows -> pass rows.
+
+    A group is either one task's finished rows (passed through) or the segments of ``block``
+    neighbouring partitions, of which each account keeps one.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        if not _is_segment_group(table):
+            return table.select(PASS_SCHEMA.names).cast(PASS_SCHEMA)
+        out = _Rows(table.column("bucket")[0].as_py() // block)
+        for segs in accounts_segments(table, emit):
+            joined = join_segments(rules, segs, emit)
+            out.closes(joined.local)
+            out.segment(joined)
+        return pa.Table.from_batches([out.batch()])
+
+    return run
+
+
 def merge_results(rules: str):
     """applyInArrow function over one group of pass rows -> final result rows.
 
@@ -571,8 +675,16 @@ def _pass(events: DataFrame, rules: str, order_by, emit_closes: bool, partitions
     if rules not in RULES:
         raise ValueError(f"rules must be one of {RULES}")
     ship_package(events.sparkSession)
-    return _ordered(events, order_by, partitions).mapInArrow(
+    passed = _ordered(events, order_by, partitions).mapInArrow(
         partition_pass(rules, emit_closes, open_ended, fresh), PASS_DDL)
+    left = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_segment = F.col("kind") == KIND_SEGMENT
+    while left > BLOCK:
+        block = F.when(is_segment, F.floor(F.col("bucket") / BLOCK).cast("int")).otherwise(F.col("bucket"))
+        passed = passed.groupBy(is_segment.alias("is_segment"), block.alias("block")).applyInArrow(
+            join_blocks(rules, emit_closes, BLOCK), PASS_DDL)
+        left = -(-left // BLOCK)
+    return passed
 
 
 def _grouped(passed: DataFrame):
@@ -643,16 +755,15 @@ def merge_state(rules: str):
         totals = []
         for segs in accounts_segments(table, False):
             state, pending = combine(rules, segs, False)
-            done = State(state.account, state.anchor, False)
-            done.stack = list(state.stack)
+            done = State(state.account, state.anchor, False, RunStack(stack_text(state.stack)))
             done.total = state.total
             finalize(rules, done, pending)
             rows.append({
                 "kind": KIND_SEGMENT, "account": state.account, "total": state.total,
                 "closes": state.closes, "unmatched_logouts": state.unmatched_logouts,
                 "unmatched_resumes": state.unmatched_resumes, "ord1": STATE_ORDER, "ord2": 0,
-                "first_code": segs[0].first_code, "ops": [],
-                "stack": "".join(_STACK_CHARS[v] for v in state.stack),
+                "first_code": segs[0].first_code, "ops": None,
+                "stack": stack_text(state.stack),
                 "anchor": state.anchor,
                 "pending_seq": pending[0] if pending else None,
                 "pending_ts": pending[1] if pending else None, "bucket": -1,

@@ -26,17 +26,27 @@ def _batch(rows):
         "ord1": [r[1] for r in rows], "ord2": [0] * len(rows)})
 
 
-def _run(rules, rows, cuts, emit):
-    parts = []
-    for chunk in _chunks(rows, cuts):
-        parts += list(fold.partition_pass(rules, emit)(iter([_batch(chunk)])))
-    return pa.Table.from_batches(parts, schema=fold.PASS_SCHEMA)
+def _run(rules, rows, cuts, emit, block=1):
+    """The pass over each chunk, with the segments of ``block`` chunks at a time joined."""
+    parts = [pa.Table.from_batches(fold.partition_pass(rules, emit)(iter([_batch(chunk)])), schema=fold.PASS_SCHEMA)
+             for chunk in _chunks(rows, cuts)]
+    joined = []
+    for at in range(0, len(parts), block):
+        table = pa.concat_tables(parts[at:at + block])
+        is_segment = pc.equal(table.column("kind"), fold.KIND_SEGMENT)
+        joined.append(table.filter(pc.invert(is_segment)))
+        if block > 1 and pc.any(is_segment).as_py():
+            table = fold.join_blocks(rules, emit, block)(table.filter(is_segment))
+        elif block == 1:
+            table = table.filter(is_segment)
+        joined.append(table)
+    return pa.concat_tables(joined)
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(EVENT, min_size=1, max_size=60), st.lists(st.integers(0, 60), max_size=6),
-       st.sampled_from(fold.RULES))
-def test_split_fold_equals_sequential(events, cuts, rules):
+@given(st.lists(EVENT, min_size=1, max_size=60), st.lists(st.integers(0, 60), max_size=9),
+       st.sampled_from(fold.RULES), st.integers(1, 4))
+def test_split_fold_equals_sequential(events, cuts, rules, block):
     rows, ts = [], 0
     for seq, (account, code, step) in enumerate(events, start=1):
         ts += step
@@ -47,7 +57,7 @@ def test_split_fold_equals_sequential(events, cuts, rules):
         per_account.setdefault(account, []).append((seq, code, t))
     expected = {a: fold_account(rules, ev) for a, ev in per_account.items()}
 
-    passed = _run(rules, rows, cuts, False)
+    passed = _run(rules, rows, cuts, False, block)
     kinds = passed.column("kind")
     finished = passed.filter(pc.equal(kinds, fold.KIND_RESULT))
     merged = fold.merge_results(rules)(passed.filter(pc.equal(kinds, fold.KIND_SEGMENT)))
@@ -58,7 +68,7 @@ def test_split_fold_equals_sequential(events, cuts, rules):
                                  r["unmatched_resumes"], r["open_at_end"])
     assert got == {a: (e[0],) + e[2] for a, e in expected.items()}
 
-    passed = _run(rules, rows, cuts, True)
+    passed = _run(rules, rows, cuts, True, block)
     kinds = passed.column("kind")
     local = passed.filter(pc.equal(kinds, fold.KIND_CLOSE))
     closes = {(r["account"], r["close_seq"], r["close_code"], r["start_ts"], r["end_ts"])
@@ -123,3 +133,24 @@ def test_next_code_over_any_split(events, cuts):
         linked = _link_edges(pa.Table.from_pylist(edges))
         got.update({r["seq"]: r["next_code"] for r in linked.to_pylist()})
     assert got == expected
+
+
+def test_merge_input_does_not_grow_with_open_logins():
+    """A hot account that logs in over and over, in eight partitions, then logs out a few times."""
+    def merged_bytes(logins: int) -> int:
+        rows = [("kiosk", seq, 0, seq) for seq in range(8 * logins)]
+        rows += [("kiosk", 8 * logins + i, 1, 8 * logins + i) for i in range(3)]
+        joined = _run(fold.LOOKAHEAD, rows, [logins * i for i in range(1, 9)], False, 3)
+        result = fold.merge_results(fold.LOOKAHEAD)(joined).to_pylist()
+        assert [r["open_at_end"] for r in result] == [8 * logins - 3]
+        return sum(len(str(r["stack"])) + 40 * len(r["ops"] or ()) for r in joined.to_pylist())
+
+    assert merged_bytes(10_000) <= merged_bytes(10) + 30
+
+
+def test_joined_segments_keep_only_what_others_reach():
+    """Sessions that open in one partition and close in the next leave nothing behind."""
+    rows = [("kiosk", seq, (0, 1)[seq % 2], seq) for seq in range(1, 4001)]  # begins with a logout
+    cuts = list(range(99, 4000, 100))  # between a login and its logout
+    joined = _run(fold.LOOKAHEAD, rows, cuts, False, 20)
+    assert all(len(r["ops"] or ()) <= 1 and len(r["stack"]) <= 1 for r in joined.to_pylist())

@@ -69,9 +69,10 @@ def _random_accounts(seed: int, n_accounts: int, max_len: int):
     return out
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 16, 61])
+@pytest.mark.parametrize("partitions, block", [(1, 64), (3, 64), (16, 64), (61, 64), (20, 3)])
 @pytest.mark.parametrize("rules", fold.RULES)
-def test_matches_model_under_any_partitioning(spark, rules, partitions):
+def test_matches_model_under_any_partitioning(spark, monkeypatch, rules, partitions, block):
+    monkeypatch.setattr(fold, "BLOCK", block)  # with small blocks, segments are joined level by level
     accounts = _random_accounts(partitions, 40, 60)
     df = _events_df(spark, accounts)
     stats = {r.account: (r.total, r.closes, r.unmatched_logouts, r.unmatched_resumes, r.open_at_end)
