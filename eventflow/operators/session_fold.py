@@ -779,9 +779,11 @@ STATE_DDL = PASS_DDL + ", online_time BIGINT"
 
 
 def advance_state(state: DataFrame | None, events: DataFrame, rules: str = LOOKAHEAD,
-                  order_by=("seq",), partitions: int | None = None) -> DataFrame:
+                  order_by=("seq",), partitions: int | None = None, buckets: int | None = None) -> DataFrame:
     """Fold new events onto per-account state; returns the new state table.
 
+    Accounts are merged in ``buckets`` hash buckets (default: the shuffle partitions).
+
     ``events`` must all come after the events already folded into ``state`` in the
     fold order. Accounts without new events keep their values. The column
     ``online_time`` is the total as if the input ended here (a pending 4 counted as not
@@ -791,7 +793,7 @@ def advance_state(state: DataFrame | None, events: DataFrame, rules: str = LOOKA
                      fresh=state is None)
     segments = segments.where(F.col("kind") == KIND_SEGMENT)
     rows = segments if state is None else segments.unionByName(state.drop("online_time"))
-    buckets = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # One grouped step over old state rows and new segments: accounts without new events
     # pass through the merge unchanged, so the state needs no separate joins.
     return (rows.groupBy(F.pmod(F.hash("account"), F.lit(buckets)).alias("state_bucket"))

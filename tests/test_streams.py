@@ -10,6 +10,7 @@ from eventflow.operators.sessions import fold_input
 from eventflow.operators.text import word_count
 from eventflow.plans.streams import word_totals_from_checkpoint
 from eventflow.streaming import jobs
+from eventflow.streaming.account_state import read_online_time
 
 TEXT_SCHEMA = "line_id BIGINT, arrived_at TIMESTAMP, channel STRING, line STRING"
 LOG_SCHEMA = "seq BIGINT, log_file STRING, code STRING, ts STRING, account STRING"
@@ -55,7 +56,7 @@ def test_online_time_stream_matches_batch(spark):
         log = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
             os.path.join(landing, "*"))
         jobs.run_to_end(jobs.start_online_time(log, state, ckpt, {"availableNow": True}))
-    got = {r.account: r.online_time for r in jobs.read_online_time(spark, state).collect()}
+    got = {r.account: r.online_time for r in read_online_time(spark, state).collect()}
     every = spark.createDataFrame([r for f in files for r in f], LOG_SCHEMA)
     expected = {r.account: r.online_time for r in fold.online_time(fold_input(every)).collect()}
     assert got == expected == {"a": 30, "b": 15, "c": 10}
@@ -214,3 +215,29 @@ def test_console_preview_prints_ten_rows_and_commits_all_state(spark, tmp_path,
     query.stop()
     assert capsys.readouterr().out.count("|word") == 11  # the heading and ten rows
     assert jobs.totals_in_checkpoint(spark, str(tmp_path / "ckpt")).count() == 40
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    import random
+
+    from eventflow.streaming import account_state
+
+    rng = random.Random(7)
+    state, rows = str(tmp_path / "state"), []
+    accounts = [f"account{i}" for i in range(200)]
+    for number in range(4):
+        busy = accounts if number == 0 else rng.sample(accounts, 3)  # later pieces hold few accounts
+        piece = [(rng.choice(busy), len(rows) + i, rng.choice([0, 0, 1, 2, 3, 4, 7]), 10 * i + rng.randrange(9)) for i in range(600)]
+        before = account_state.bucket_versions(spark, state)["versions"]
+        events = spark.createDataFrame(piece, "account STRING, seq BIGINT, code INT, ts BIGINT")
+        if number == 2:  # a first try that wrote another state and did not finish
+            account_state.fold_piece(events.limit(100), state, number)
+        account_state.fold_piece(events, state, number)
+        rows += piece
+        after = account_state.bucket_versions(spark, state)["versions"]
+        touched = {r[0] for r in events.select(account_state.bucket_of("account", account_state.BUCKETS).cast("string")).distinct().collect()}
+        assert {b for b, version in after.items() if before.get(b) != version} == touched
+        assert number == 0 or len(touched) <= 3
+        everything = spark.createDataFrame(rows, "account STRING, seq BIGINT, code INT, ts BIGINT")
+        expected = {r.account: r.online_time for r in fold.online_time(everything).collect()}
+        assert {r.account: r.online_time for r in account_state.read_online_time(spark, state).collect()} == expected
