@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators import json_records as jr
 from eventflow.operators import text
+from eventflow.operators.search_index import merge_postings
 from eventflow.session import fresh_dir
 from eventflow.sources.tables import read_table
 
@@ -124,6 +125,35 @@ def upsert_latest(spark: SparkSession, incoming: DataFrame, table_dir: str) -> D
     return spark.read.parquet(target)
 
 
+def news_search_index(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """For each topic word, the ids of the records whose latest version contains it: word, ids, records.
+
+    Below ``index_dir`` a load keeps the latest records (``records``) and the index (``words``) as tables. A
+    later load merges only the records that are new or changed into the lists.
+    """
+    index_dir = index_dir or fresh_dir(spark, "news-index")
+    return index_news(spark, jr.latest_versions(_news(spark, data_dir)), index_dir)
+
+
+def index_news(spark: SparkSession, incoming: DataFrame, index_dir: str) -> DataFrame:
+    """Merge (id, topic, createtime, line_id) rows into the index; return the whole index."""
+    records_dir, words_dir = os.path.join(index_dir, "records"), os.path.join(index_dir, "words")
+    # The index has the number of the records that it was made from. After a load that stopped between the
+    # two, the next one starts from the older records that the index still stands for.
+    base = _latest_version(spark, words_dir)
+    number = os.path.basename(base) if base else None
+    latest = upsert_latest(spark, incoming, records_dir)
+    index, old, new = None, latest.limit(0), latest
+    if base:
+        before = spark.read.schema(latest.schema).parquet(os.path.join(records_dir, number))
+        index = spark.read.parquet(base)
+        old = before.join(latest, ["id", "line_id"], "left_anti")
+        new = latest.join(before, ["id", "line_id"], "left_anti")
+    target = os.path.join(words_dir, os.path.basename(_latest_version(spark, records_dir)))
+    merge_postings(index, old, new).write.parquet(target)
+    return spark.read.parquet(target).select("word", "ids", F.size("ids").cast("long").alias("records"))
+
+
 def _versions(spark: SparkSession, table_dir: str) -> dict[str, bool]:
     """The table's version folders, and whether each was written to its end."""
     path = spark._jvm.org.apache.hadoop.fs.Path(table_dir)

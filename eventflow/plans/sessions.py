@@ -13,6 +13,7 @@ from pyspark.sql import Window
 
 from eventflow.functions.epoch import MAX_SECONDS, MIN_SECONDS, utc_date_from_seconds, utc_ntz_from_seconds
 from eventflow.operators import session_fold as fold
+from eventflow.operators.running import open_at_once
 from eventflow.operators.sessions import (
     event_history,
     fold_input,
@@ -357,3 +358,45 @@ SELECT seq,
        ts, account
 FROM session_log
 """
+
+
+def online_accounts_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts are online at the same moment: one row for each second at which the number changes.
+
+    An account is online from the anchor of a closed look-ahead session to the second before its close.
+    """
+    closes = fold.fold_closes(fold_input(_log(spark, data_dir)), fold.LOOKAHEAD)
+    return open_at_once(closes, "account", "start_ts", "end_ts").select(F.col("at").alias("ts"), F.col("n").alias("online"))
+
+
+ONLINE_PER_FILE_DDL = "account STRING, online_time BIGINT, log_file STRING"
+
+
+def write_online_time_per_file(log: DataFrame, table_dir: str) -> None:
+    """Fold each log file of ``log`` by itself, and replace the rows of those files in the table at ``table_dir``.
+
+    Nothing carries over from one file to another. The rows of files that ``log`` does not hold stay.
+    Each file also gets a row without an account, so that a file whose lines are all unusable is replaced too.
+    """
+    events = typed_events(log)
+    # A file's share of an account is folded like an account of its own. File names hold no NUL.
+    parts = events.select(F.concat("log_file", F.lit("\0"), "account").alias("account"), "seq", "code", "ts")
+    file_length = F.instr("account", "\0") - 1
+    marks = log.select(F.lit(None).cast("string").alias("account"), F.lit(None).cast("long").alias("online_time"), "log_file").distinct()
+    (fold.online_time(parts, fold.LOOKAHEAD)
+     .select(F.substring("account", file_length + 2, F.length("account")).alias("account"), "online_time",
+             F.substring("account", F.lit(1), file_length).alias("log_file")).union(marks)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_file").parquet(table_dir))
+
+
+def online_time_per_log_file(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                             log_files: list[str] | None = None) -> DataFrame:
+    """Online seconds per account and log file, each file folded by itself, kept in a table by file.
+
+    With ``log_files`` only those are folded again, from their rows alone, and only their rows are replaced.
+    """
+    table_dir = table_dir or fresh_dir(spark, "online-time-per-file")
+    log = _log(spark, data_dir)
+    write_online_time_per_file(log if log_files is None else log.where(F.col("log_file").isin(log_files)), table_dir)
+    table = spark.read.schema(ONLINE_PER_FILE_DDL).parquet(table_dir)
+    return table.where(F.col("account").isNotNull()).select("account", "log_file", "online_time")
