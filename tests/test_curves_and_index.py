@@ -98,7 +98,7 @@ def test_one_log_file_is_folded_again_alone(spark, small_dir, tmp_path):
     sessions.online_time_per_log_file(spark, small_dir, table, [again])
     after = files()
     assert [unquote(name) for name in before if before[name] != after[name]] == [f"log_file={again}"]
-    sessions.write_online_time_per_file(log.withColumn("ts", F.lit("broken")), table)  # none of its lines can be used now
+    sessions.write_online_time_per_file(log.withColumn("ts", F.concat("ts", F.lit("x"))), table)  # none of its lines can be used now
     left = spark.read.schema(sessions.ONLINE_PER_FILE_DDL).parquet(table).where("account is not null")
     assert {(r.account, r.log_file): r.online_time for r in left.collect()} == {k: v for k, v in got.items() if k[1] != again}
 
