@@ -12,19 +12,23 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> list[tuple[str, int]]:
-    """At most ``max_rows`` (text, label) pairs, chosen by a hash of the id.
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows (text, label) in one partition, chosen by a hash of the id.
 
-    The ids are chosen first, so only the chosen texts reach the driver. Rows without an id,
-    text or label are skipped.
+    The ids are chosen first, so only the chosen texts move. Rows without an id, text or label
+    are skipped.
     """
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
               .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
-    rows = (texts.join(F.broadcast(chosen), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(max_rows).collect())
-    return [(r.text, r.label) for r in rows]
+    return (texts.join(F.broadcast(chosen), "doc_id")
+            .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(max_rows).select("text", "label"))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> list[tuple[str, int]]:
+    """The pairs of :func:`labelled_rows` on the driver."""
+    return [(r.text, r.label) for r in labelled_rows(docs, labels, label, max_rows).collect()]
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

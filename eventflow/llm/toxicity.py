@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.labelled import in_fold, labelled_sample, sigmoid
+from eventflow.llm.labelled import in_fold, labelled_rows, sigmoid
 from eventflow.session import ship_package
 from eventflow.sources.tables import read_table
 
@@ -50,29 +52,37 @@ def ngram_hashes(text: str) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature hashes in an open table: the slot's full hash and its weight."""
+    """The hashes and weights of the features, no two of which share a slot of the lookup table."""
 
-    tags: np.ndarray
+    names: np.ndarray
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def table(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each slot's hash and weight, made where texts are scored: the features alone travel."""
+        tags, weights = np.zeros(1 << TABLE_BITS, np.uint64), np.zeros(1 << TABLE_BITS)
+        slots = self.names >> np.uint64(64 - TABLE_BITS)
+        tags[slots], weights[slots] = self.names, self.weights
+        return tags, weights
+
     def score(self, text: str | None) -> float:
         """Probability that ``text`` is toxic; a null text counts as empty."""
         found = []
+        tags, weights = self.table
         for hashes in ngram_hashes(text or ""):
             slots = hashes >> np.uint64(64 - TABLE_BITS)
-            found.append(slots[self.tags[slots] == hashes])
+            found.append(slots[tags[slots] == hashes])
         slots = np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-        return float(sigmoid(self.weights[slots].sum() + self.bias))
+        return float(sigmoid(weights[slots].sum() + self.bias))
 
 
 def fit(sample: list[tuple[str, int]], penalty: float = 1e-3, steps: int = 300) -> ToxicityModel:
     """Fit on (text, 0 or 1) pairs. Without both classes, every text scores the class's share."""
     labels = np.array([y for _, y in sample], dtype=float)
-    table = np.zeros(1 << TABLE_BITS, np.uint64), np.zeros(1 << TABLE_BITS)
     if not len(labels) or labels.min() == labels.max():
         share = (labels.sum() + 0.5) / (len(labels) + 5)
-        return ToxicityModel(*table, float(np.log(share / (1 - share))))
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
     # Useful features appear in several toxic texts; in the others only these are looked up.
     distinct = lambda text: np.unique(np.concatenate(list(ngram_hashes(text))))
     names, in_toxic = np.unique(np.concatenate([distinct(t) for t, y in sample if y]), return_counts=True)
@@ -107,9 +117,7 @@ def fit(sample: list[tuple[str, int]], penalty: float = 1e-3, steps: int = 300)
         rate += (1000 * gradient) ** 2
         step = 100 * gradient / np.sqrt(rate)
         weights, bias = weights - step[:-1], bias - step[-1]
-    slots = names[chosen] >> np.uint64(64 - TABLE_BITS)
-    table[0][slots], table[1][slots] = names[chosen], weights * ratio
-    return ToxicityModel(*table, bias)
+    return ToxicityModel(names[chosen], weights * ratio, float(bias))
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
@@ -126,9 +134,22 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> C
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
-    """Fit on labelled rows outside the held-out quarter (crc32 of the id mod 4 is 2)."""
+    """Fit on labelled rows outside the held-out quarter (crc32 of the id mod 4 is 2).
+
+    The sample is bounded, so one task fits the model; only the model reaches the driver.
+    """
+    ship_package(docs.sparkSession)
     known = labels.where(~in_fold(F.col("doc_id"), 4, 2))
-    return fit(labelled_sample(docs, known, "toxic", max_rows))
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist())]
+        model = fit(rows)
+        yield pa.RecordBatch.from_pydict({"names": [model.names.tobytes()], "weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    found = labelled_rows(docs, known, "toxic", max_rows).coalesce(1).mapInArrow(fitted, "names binary, weights binary, bias double").first()
+    if found is None:
+        return fit([])
+    return ToxicityModel(np.frombuffer(found.names, np.uint64), np.frombuffer(found.weights), found.bias)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
