@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -57,12 +58,31 @@ def furniture_name(tag: str, attrs: dict) -> str:
     return " ".join(names) if tag not in ("html", "body", "article", "main") and any(map(FURNITURE.search, names)) else ""
 
 
-class Page(HTMLParser):
+class Marks(HTMLParser):
+    """The tags and texts of a page in order: (kind, tag or text, attributes)."""
+
+    def __init__(self, html: str):
+        super().__init__(convert_charrefs=True)
+        self.found: list[tuple[str, str, dict | None]] = []
+        # An empty comment ends a tag or a comment that was cut off, which is otherwise searched again and again.
+        self.feed(html + "<!---->")
+        self.close()
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        self.found.append(("start", tag, dict(attrs)))
+
+    def handle_endtag(self, tag: str) -> None:
+        self.found.append(("end", tag, None))
+
+    def handle_data(self, data: str) -> None:
+        self.found.append(("text", data, None))
+
+
+class Page:
     """Elements in page order (parent, tag and counts of each) and the text runs between their borders."""
 
-    def __init__(self, html: str, layout: set[int] | None = None):
+    def __init__(self, marks: list[tuple[str, str, dict | None]], layout: set[int] | None = None):
         """``layout`` has the numbers of start tags whose class or id takes nothing out; None: all."""
-        super().__init__(convert_charrefs=True)
         self.layout, self.number, self.size = layout, 0, 0
         self.spans: list[list] = []  # first and last tag number, tag, furniture name and text size of some elements
         self.open_spans: list[tuple[int, list]] = []
@@ -70,9 +90,17 @@ class Page(HTMLParser):
         self.chars, self.link_chars, self.tags, self.link_tags = [0], [0], [0], [0]
         self.runs: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("#root", 0)]  # name, and its element or the one it belongs to
+        # Depths in ``open`` by name, and those of all SCOPES, so that nothing is searched for.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
+        self.scopes = [0]
         self.skipped = self.links = 0  # open boilerplate elements and links
-        self.feed(html)
-        self.close()
+        for kind, value, attrs in marks:
+            if kind == "text":
+                self.add_text(value)
+            elif kind == "end":
+                self.end(value)
+            else:
+                self.start(value, attrs)
         self._close_to(1)
         self.own_chars, self.own_links = self.chars[:], self.link_chars[:]
         for node in range(len(self.parent) - 1, 0, -1):
@@ -81,23 +109,29 @@ class Page(HTMLParser):
             for counts in (self.chars, self.link_chars, self.tags, self.link_tags):
                 counts[up] += counts[node]
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _push(self, tag: str, node: int, skipped: bool = False) -> None:
+        self.depths[tag].append(len(self.open))
+        if tag in SCOPES:
+            self.scopes.append(len(self.open))
+        self.open.append(("!" + tag if skipped else tag, node))
+
+    def start(self, tag: str, attrs: dict) -> None:
         here = self.open[-1][1]
         self.number += 1
         if tag == "br" or tag == "hr":
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag in VOID:
             self.tags[here] += not self.skipped
             return
         if tag not in INLINE and tag != "a":
             self._close_implied(tag)
             here = self.open[-1][1]
-        if self.skipped or self._is_boilerplate(tag, dict(attrs)):
+        if self.skipped or self._is_boilerplate(tag, attrs):
             self.skipped += 1
-            self.open.append(("!" + tag, here))
+            self._push(tag, here, skipped=True)
             return
         if self.layout is None:
-            name = furniture_name(tag, dict(attrs))
+            name = furniture_name(tag, attrs)
             if name or tag in ("article", "main", "h1"):
                 self.spans.append([self.number, self.number, tag, name, -self.size])
                 self.open_spans.append((len(self.open), self.spans[-1]))
@@ -112,43 +146,42 @@ class Page(HTMLParser):
             self.last.append(here)
             for counts in (self.chars, self.link_chars, self.tags, self.link_tags):
                 counts.append(0)
-        self.open.append((tag, here))
+        self._push(tag, here)
 
     def _is_boilerplate(self, tag: str, attrs: dict) -> bool:
         if tag in BOILERPLATE or attrs.get("role") in ROLES or "hidden" in attrs:
             return True
         if tag == "header":  # a page's header; that of an article holds its title
-            return not any(name in ("article", "main") for name, _ in self.open)
+            return not (self.depths["article"] or self.depths["main"])
         return self.layout is not None and self.number not in self.layout and bool(furniture_name(tag, attrs))
 
     def _close_implied(self, tag: str) -> None:
-        closes = CLOSES.get(tag, set()) | {"p"}
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.open[depth][0].lstrip("!")
-            if name in closes:
-                self._close_to(depth)
-            elif name in SCOPES:
-                return
+        """Close what a new element ends within its scope, such as the paragraph before it."""
+        scope, first = self.scopes[-1], len(self.open)
+        for name in CLOSES.get(tag, set()) | {"p"}:
+            depths = self.depths[name]
+            if depths and depths[-1] > scope:
+                first = min(first, depths[bisect_right(depths, scope)])
+        self._close_to(first)
 
     def _close_to(self, depth: int) -> None:
         for name, _ in self.open[depth:]:
             self.skipped -= name[0] == "!"
             self.links -= name == "a"
+            self.depths[name.lstrip("!")].pop()
+        while self.scopes[-1] >= depth:
+            self.scopes.pop()
         del self.open[depth:]
         while self.open_spans and self.open_spans[-1][0] >= depth:
             span = self.open_spans.pop()[1]
             span[1], span[4] = self.number, span[4] + self.size
 
-    def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.open[depth][0].lstrip("!")
-            if name == tag:
-                self._close_to(depth)
-                return
-            if tag in INLINE and name in SCOPES:
-                return
+    def end(self, tag: str) -> None:
+        depths = self.depths[tag]
+        if depths and (tag not in INLINE or depths[-1] > self.scopes[-1]):
+            self._close_to(depths[-1])
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self.skipped:
             node = self.open[-1][1]
             self.runs.append((node, data))
@@ -239,12 +272,11 @@ class Page(HTMLParser):
         return " ".join(filter(None, (" ".join("".join(b).split()) for b in blocks)))
 
 
-def layout_tags(html: str) -> set[int]:
+def layout_tags(page: Page) -> set[int]:
     """Numbers of the start tags named as furniture that hold an article or most of its text.
 
     On a page without articles, it is most of the page's text.
     """
-    page = Page(html)
     articles = [s for s in page.spans if s[2] in ("article", "main")]
     # The page's own article, or else its title, is never among comments or related pages.
     own = max(articles, key=lambda s: s[4], default=next((s for s in page.spans if s[2] == "h1"), None))
@@ -263,7 +295,10 @@ def layout_tags(html: str) -> set[int]:
 
 def main_text(html: str | None) -> str:
     """The article text of one page; empty for null, empty or text-free pages."""
-    return Page(html, layout_tags(html)).main_text() if html else ""
+    if not html:
+        return ""
+    marks = Marks(html).found
+    return Page(marks, layout_tags(Page(marks))).main_text()
 
 
 def extract_text(spark: SparkSession, html: Column) -> Column:

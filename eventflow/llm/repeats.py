@@ -161,6 +161,7 @@ def covered_windows(owners: int) -> Callable:
     of ``owners`` groups of texts, so that the rows don't grow with texts times ranges."""
     def meet(rows: pa.Table) -> pa.Table:
         read = [[unplaned(v.as_py()) if v.is_valid else None for v in rows.column(c)] for c in ("hashes", "docs", "keys", "places")]
+        read[1] = [docs.view(np.int64) for docs in read[1]]  # ids may be negative
         known = [at for h, *at in zip(*read) if h is None]
         open_ = [r for r in zip(*read) if r[0] is not None]
         if open_:
@@ -170,7 +171,7 @@ def covered_windows(owners: int) -> Callable:
             known.append([v[later] for v in at])
         docs, keys, places = (np.concatenate(c) for c in zip(*known))
         # Texts that share an id, or have none, go to different owners.
-        owner = (mixed(docs + keys) % np.uint64(owners)).astype(np.int32)
+        owner = (mixed(docs.view(np.uint64) + keys) % np.uint64(owners)).astype(np.int32)
         order = np.lexsort((places, keys, docs, owner))
         edges = np.searchsorted(owner[order], np.arange(owners + 1))
         parts = [(n, order[edges[n]:edges[n + 1]]) for n in range(owners) if edges[n] < edges[n + 1]]

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -96,6 +97,16 @@ def test_page_text(html, expected):
     assert html_text.main_text(html) == expected
 
 
+@pytest.mark.parametrize("page", [
+    "<i>" * 5_000 + "</section>" * 5_000, "<a " * 20_000, "<!--" * 20_000, "<b><div>" + "<i>" * 5_000 + "</b>" * 5_000,
+    "<i>" * 5_000 + "<center>" * 5_000, "<div>" * 5_000 + "<header>" * 5_000, "<p>" * 20_000,
+])
+def test_broken_pages_take_no_longer_than_others(page):
+    start = time.perf_counter()
+    assert html_text.main_text("<p>Some words first.</p>" + page) == "Some words first."
+    assert time.perf_counter() - start < 0.5
+
+
 def paragraphs(*sizes: int) -> str:
     return "".join(f"<p>{'word ' * n}end.</p>" for n in sizes)
 
