@@ -11,13 +11,17 @@ the target mixture, and only has to shuffle them locally.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.session import fresh_dir
+from eventflow.llm.storage import stored
+from eventflow.operators.running import running_total
+from eventflow.session import fresh_dir, ship_package
 from eventflow.sources.tables import read_table
 
 BLOCK_WORDS = 256
@@ -26,8 +30,10 @@ SHARDS = 64
 MOST_REPEATS = 3
 #: Ranges of the hashed order within a source, over which the running sum is spread.
 RANGES = 4096
-#: The plan has one row for each source and is made on the driver.
-MAX_SOURCES = 100_000
+#: Groups of sources whose draws are split among the shards first, on the driver; each group is then
+#: split among its sources in a task of its own. There may be any number of sources.
+SOURCE_GROUPS = 1024
+WEIGHTS = (1, 2, 3)
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -56,22 +62,24 @@ class Quota:
         return self.passes * self.blocks + self.partial + (self.rest > 0)
 
 
-def targets(sizes: dict[str | None, int], weights: tuple[int, ...] = (1, 2, 3)) -> dict[str | None, float]:
-    """Words to take of each source: the total shared by weight, none above its most repeats.
+def targets(sizes: DataFrame) -> DataFrame:
+    """``sizes`` (source, size; each source once) with ``target``, the words to take of each source.
 
-    Weights repeat over the sources in code point order, null last.
+    All words are shared by weight, and no source gives more than its most repeats: what is over goes
+    to the others by weight. WEIGHTS repeat over the sources in code point order, null last.
     """
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    left, found, open_ = float(sum(sizes.values())), {}, set(order)
-    while open_:
-        share = left / sum(weight[s] for s in open_)
-        full = {s for s in open_ if share * weight[s] >= MOST_REPEATS * sizes[s]}
-        if not full:
-            return found | {s: share * weight[s] for s in open_}
-        found |= {s: float(MOST_REPEATS * sizes[s]) for s in full}
-        left, open_ = left - sum(MOST_REPEATS * sizes[s] for s in full), open_ - full
-    return found
+    ranked = running_total(sizes.select("source", "size", F.col("source").isNull().alias("last"), F.lit(1).alias("one")),
+                           ["last", "source"], "one", "number")
+    weight = F.get(F.array(*map(F.lit, WEIGHTS)), ((F.col("number") - 1) % len(WEIGHTS)).cast("int"))
+    weighted = stored(ranked.select("source", "size", weight.alias("weight"), (F.col("size") * MOST_REPEATS).alias("most")), "mix-weights")
+    share, full = 0.0, -1
+    while True:  # as sources fill up, the share of the others grows
+        fills = F.col("most") <= F.col("weight") * share
+        row = weighted.agg(F.sum("size"), F.sum(F.when(fills, F.col("most"))), F.sum(F.when(~fills, F.col("weight"))), F.count_if(fills)).first()
+        if row[2] is None or row[3] == full:
+            break
+        share, full = ((row[0] or 0) - (row[1] or 0)) / row[2], row[3]
+    return weighted.select("source", "size", F.least(F.col("most").cast("double"), F.col("weight") * F.lit(share)).alias("target"))
 
 
 def quota(source: str | None, size: int, target: float, block: int, rng: np.random.Generator) -> Quota:
@@ -116,17 +124,39 @@ def shard_draws(draws: np.ndarray, shards: int, rng: np.random.Generator) -> np.
     return np.concatenate([shard_draws(left, first, rng), shard_draws(draws - left, shards - first, rng)], axis=1)
 
 
-def plan(spark: SparkSession, sizes: dict[str | None, int], shards: int, block: int, seed: int) -> DataFrame:
+PLAN_DDL = ("plan_source string, source_size long, target double, blocks long, passes long, partial long, "
+            "rest long, factor long, shift long, ends array<long>")
+
+
+def plan(sizes: DataFrame, shards: int, block: int, seed: int) -> DataFrame:
     """One row for each source: its quota and ``ends``, up to which of its draws each shard reaches."""
-    rng = np.random.default_rng(seed)
-    wanted = targets(sizes)
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    quotas = [quota(s, sizes[s], wanted[s], block, rng) for s in order]
-    ends = shard_draws(np.array([q.draws for q in quotas], np.int64), shards, rng).cumsum(axis=1) if quotas else []
-    rows = [(q.source, q.source_size, q.target, q.blocks, q.passes, q.partial, q.rest, q.factor, q.shift, e.tolist())
-            for q, e in zip(quotas, ends)]
-    return spark.createDataFrame(rows, "plan_source string, source_size long, target double, blocks long, passes long, "
-                                       "partial long, rest long, factor long, shift long, ends array<long>")
+    def quotas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [quota(r["source"], r["size"], r["target"], block, np.random.default_rng([seed, r["key"] % 2**64])) for r in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist([vars(q) | {"draws": q.draws, "part": key % SOURCE_GROUPS}
+                                              for q, key in zip(found, batch.column("key").to_pylist())], schema=schema)
+
+    names = ["source_size", "blocks", "passes", "partial", "rest", "factor", "shift", "draws", "part"]
+    schema = pa.schema([("source", pa.string()), ("target", pa.float64()), *((n, pa.int64()) for n in names)])
+    keyed = targets(sizes).withColumn("key", F.xxhash64("source"))
+    drawn = stored(keyed.mapInArrow(quotas, "source string, target double, " + ", ".join(f"{n} long" for n in names)), "mix-quotas")
+    totals = {r.part: r.draws for r in drawn.groupBy("part").agg(F.sum("draws").alias("draws")).orderBy("part").collect()}
+    tree = shard_draws(np.array(list(totals.values()), np.int64), shards, np.random.default_rng(seed)) if totals else []
+    shares = dict(zip(totals, tree))
+
+    def split(rows: pa.Table) -> pa.Table:
+        """The draws of one group of sources in each shard, split among its sources."""
+        rows = rows.sort_by("source")
+        part = rows.column("part")[0].as_py()
+        rng, left, taken = np.random.default_rng([seed, part]), rows.column("draws").to_numpy(), []
+        for wanted in shares[part].tolist():
+            taken.append(split_draws(left, wanted, rng))
+            left = left - taken[-1]
+        ends = np.cumsum(taken, axis=0).T
+        return (rows.drop_columns(["draws", "part"]).append_column("ends", pa.array(list(ends), pa.list_(pa.int64())))
+                .rename_columns({"source": "plan_source"}).select([c.split()[0] for c in PLAN_DDL.split(", ")]))
+
+    return stored(drawn.groupBy("part").applyInArrow(split, PLAN_DDL), "mix-plan")
 
 
 def mix(docs: DataFrame, shards: int = SHARDS, block: int = BLOCK_WORDS, seed: int = 17) -> DataFrame:
@@ -137,22 +167,20 @@ def mix(docs: DataFrame, shards: int = SHARDS, block: int = BLOCK_WORDS, seed: i
     Null and empty texts have size 0 and no pieces.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     path = fresh_dir(spark, "mix-sizes")
     docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", word_count(F.col("text")).alias("size")) \
         .withColumn("place", F.xxhash64("doc_id", "text_hash", F.lit(seed))).write.parquet(path)
     sizes = spark.read.parquet(path).withColumn("range", F.pmod("place", F.lit(RANGES)))
     ranges = sizes.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
-    totals = ranges.groupBy("source").agg(F.sum("range_size").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: group them first")
-    quotas = plan(spark, {r.source: r["size"] for r in totals}, shards, block, seed)
+    quotas = plan(ranges.groupBy("source").agg(F.sum("range_size").alias("size")), shards, block, seed)
     # Where each row starts in its source's stream: the ranges before its own, then its place in that.
     before = F.sum("range_size").over(Window.partitionBy("source").orderBy("range")) - F.col("range_size")
     within = Window.partitionBy("source", "range").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     starts = ranges.select(F.col("source").alias("range_source"), F.col("range").alias("range_id"), before.alias("before"))
     placed = sizes.withColumn("within", F.sum("size").over(within) - F.col("size"))
     placed = placed.join(starts, placed["source"].eqNullSafe(F.col("range_source")) & (F.col("range") == F.col("range_id")))
-    placed = placed.join(F.broadcast(quotas), F.col("source").eqNullSafe(F.col("plan_source")))
+    placed = placed.join(quotas, F.col("source").eqNullSafe(F.col("plan_source")))
     placed = placed.withColumn("start", F.col("before") + F.col("within"))
 
     def taken(number: Column) -> Column:
