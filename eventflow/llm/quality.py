@@ -26,9 +26,8 @@ CHUNK = 256
 STEP = 192
 #: Chunks held at once when a long text is scored.
 BLOCK = 256
-#: Labelled rows used for fitting, and chunks taken from each at even distances.
+#: Labelled rows used for fitting, each with all of its text.
 MAX_TRAINING_ROWS = 2000
-TRAINING_CHUNKS = 4
 
 
 def chunks(data: np.ndarray, first: int = 0, count: int | None = None) -> np.ndarray:
@@ -72,8 +71,11 @@ class QualityModel:
         return float(sigmoid(np.float64(total / n + self.bias)))
 
 
-def fit(sample: list[tuple[str, int]], epochs: int = 12, seed: int = 7) -> QualityModel:
-    """Fit on (text, 0 or 1) pairs by Adam on shuffled batches of chunks; both classes weigh the same."""
+def fit(sample: list[tuple[str, int]], epochs: int = 4, seed: int = 7) -> QualityModel:
+    """Fit on (text, 0 or 1) pairs by Adam on shuffled batches of all their chunks.
+
+    Both classes weigh the same in total, and so do all texts of a class, however long.
+    """
     rng = np.random.default_rng(seed)
     model = QualityModel(rng.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32),
                          np.zeros(FILTERS, np.float32), rng.normal(0, 0.5, FILTERS).astype(np.float32), 0.0)
@@ -82,14 +84,11 @@ def fit(sample: list[tuple[str, int]], epochs: int = 12, seed: int = 7) -> Quali
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         model.output[:], model.bias = 0, float(np.log(share / (1 - share)))
         return model
-    rows, targets = [], []
-    for text, label in sample:
-        data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-        for at in np.unique(np.linspace(0, n_chunks(len(data)) - 1, TRAINING_CHUNKS).astype(int)):
-            rows.append(chunks(data, at, 1)[0])
-            targets.append(label)
-    x, y = np.stack(rows), np.array(targets, np.float32)
-    weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())).astype(np.float32)
+    found = [chunks(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)) for text, _ in sample]
+    sizes = np.array([len(f) for f in found])
+    x, y = np.concatenate(found), np.repeat(labels, sizes)
+    of_class = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
+    weight = (np.repeat(of_class / sizes, sizes) * len(x)).astype(np.float32)
     parts = [model.filters, model.shift, model.output, np.zeros(1, np.float32)]
     first, second, step = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
     for _ in range(epochs):
