@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,31 +105,30 @@ def _next_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
     context = TaskContext.get()
     pid = context.partitionId() if context else 0
-    out = {name: [] for name in _NEXT_SCHEMA.names}
-    prev = None  # (seq, account, code, is_first)
+    held = None  # the last row so far, whose successor may be the next batch's first
+    first = True
 
-    def emit(row, nxt, edge):
-        out["seq"].append(row[0])
-        out["account"].append(row[1])
-        out["code"].append(row[2])
-        out["next_code"].append(nxt)
-        out["bucket"].append(-1 if edge else pid)
+    def finished(rows: pa.Table, next_code, edge: bool) -> pa.RecordBatch:
+        bucket = np.full(rows.num_rows, pid, np.int32)
+        if edge:
+            bucket[0] = -1
+        table = rows.append_column("next_code", next_code).append_column("bucket", pa.array(bucket))
+        return table.cast(_NEXT_SCHEMA).combine_chunks().to_batches()[0]
 
     for batch in batches:
-        seqs = batch.column("seq").to_pylist()
-        accounts = batch.column("account").to_pylist()
-        codes = batch.column("code").to_pylist()
-        for seq, account, code in zip(seqs, accounts, codes):
-            if prev is not None:
-                emit(prev, code if prev[1] == account else None, prev[3])
-            prev = (seq, account, code, prev is None)
-        if len(out["seq"]) >= 8192:
-            yield pa.RecordBatch.from_pydict(out, schema=_NEXT_SCHEMA)
-            out = {name: [] for name in _NEXT_SCHEMA.names}
-    if prev is not None:
-        emit(prev, None, True)
-    if out["seq"]:
-        yield pa.RecordBatch.from_pydict(out, schema=_NEXT_SCHEMA)
+        rows = pa.Table.from_batches([batch.select(["seq", "account", "code"])])
+        if not rows.num_rows:
+            continue
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        own, later = rows.slice(0, rows.num_rows - 1), rows.slice(1)
+        held = rows.slice(rows.num_rows - 1)
+        if own.num_rows:
+            # Compared with the same columns one row further on.
+            same = pc.equal(own.column("account").combine_chunks(), later.column("account").combine_chunks())
+            yield finished(own, pc.if_else(same, later.column("code").combine_chunks(), None), first)
+            first = False
+    if held is not None:
+        yield finished(held, pa.nulls(1, pa.int32()), True)
 
 
 def _link_edges(table: pa.Table) -> pa.Table:
