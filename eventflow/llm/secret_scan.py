@@ -1,7 +1,7 @@
 """Secret scans with a trigram inverted index.
 
 Each rule's regular expression gives a Boolean query over trigrams that any match must hold:
-an AND of ORs. Postings (trigram, document) are kept for the trigrams that some rule asks
+an OR of ANDs. Postings (trigram, document) are kept for the trigrams that some rule asks
 for, and intersecting them leaves each rule's candidate documents, which are then searched
 with the expression itself. A rule without mandatory trigrams is searched in every document.
 """
@@ -14,36 +14,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.trigrams import trigram_query
 from eventflow.sources.tables import read_table
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. ``words`` are alternatives of which each match holds one, in any case."""
+    """A kind of secret."""
 
     kind: str
     pattern: str
-    words: tuple[str, ...] = ()
     #: The group that holds the secret, and the fewest characters it must have.
     group: int = 0
     least: int = 1
 
-    def trigram_query(self) -> list[list[str]]:
-        """Alternatives, each a list of trigrams that must all be there; empty if none is mandatory."""
-        if not self.words or min(map(len, self.words)) < 3:
-            return []
-        return [sorted({w[i:i + 3] for i in range(len(w) - 2)}) for w in self.words]
-
 
 #: The three base kinds, in the order in which spans with one start are listed, then further ones.
 RULES = (
-    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-         ("password", "passwd", "secret", "token", "apikey", "api_key"), 1, 6),
-    Rule("access", r"AKIA[A-Z0-9]{16,}", ("akia",)),
+    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+    Rule("access", r"AKIA[A-Z0-9]{16,}"),
     # A run of this length has no mandatory trigram.
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", ("private key-----",)),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", (".eyj",)),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 SPAN = "array<struct<start:bigint,place:int,kind:string,end:bigint>>"
@@ -56,7 +49,7 @@ def row_key() -> Column:
 
 def postings(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """(trigram, key): which documents hold each trigram that a rule asks for, in lower case."""
-    trigrams = sorted({t for rule in rules for words in rule.trigram_query() for t in words})
+    trigrams = sorted({t for rule in rules for words in trigram_query(rule.pattern) for t in words})
     held = F.array_compact(F.array(*(F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in trigrams)))
     texts = docs.select(row_key().alias("key"), F.lower("text").alias("lower"))
     # The outer form: for the plain one, the planner would test every text a second time.
@@ -68,7 +61,7 @@ def candidates(index: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     held = F.collect_set("trigram")
     kinds = []
     for rule in rules:
-        if query := rule.trigram_query():
+        if query := trigram_query(rule.pattern):
             both = [F.size(F.array_intersect("held", F.array(*map(F.lit, words)))) == len(words) for words in query]
             kinds.append(F.when(reduce(Column.__or__, both), F.lit(rule.kind)))
     found = index.distinct().groupBy("key").agg(held.alias("held"))
@@ -109,7 +102,7 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     text, none = F.coalesce(F.col("doc.text"), F.lit("")), F.array().cast(SPAN)
     parts = []
     for place, rule in enumerate(rules):
-        worth = F.array_contains("kinds", rule.kind) if rule.trigram_query() else text.rlike(rule.pattern)
+        worth = F.array_contains("kinds", rule.kind) if trigram_query(rule.pattern) else text.rlike(rule.pattern)
         parts.append(F.coalesce(F.when(worth, rule_spans(text, rule, place)), none))
     return held.select("doc", F.array_sort(F.concat(*parts)).alias("spans"))
 
