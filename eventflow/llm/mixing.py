@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -100,17 +101,62 @@ def quota(source: str | None, size: int, target: float, block: int, rng: np.rand
     return Quota(source, size, target, blocks, passes, partial, rest, factor, shift)
 
 
+def log_factorials_apart(n: int, step: int) -> float:
+    """log((n + step)! / n!) for large n, without the rounding of two large logarithms."""
+    a, b = n + 1.0, n + 1.0 + step
+    return step * math.log(a) + (b - 0.5) * math.log1p(step / a) - step + (1 / b - 1 / a) / 12
+
+
+def large_hypergeometric(own: int, others: int, half: int, rng: np.random.Generator) -> int:
+    """How many of ``own`` are among ``half`` drawn from own and others, for numbers beyond numpy's sampler.
+
+    Exact rejection under an envelope that holds for every log-concave distribution: flat around the
+    mode, then exponential.
+    """
+    total = own + others
+    low, high = max(0, half - others), min(own, half)
+    if low == high:
+        return low
+    mode = min(max((half + 1) * (own + 1) // (total + 2), low), high)
+    if min(mode - low, high - mode) < 1000:  # near an end, the few likely values are tried one by one
+        return _near_end(own, others, half, low, high, mode, rng)
+    spread = half * (own / total) * (others / total) * ((total - half) / (total - 1))
+    peak = 0.9 / math.sqrt(2 * math.pi * spread)  # surely below the mode's probability
+    flat = 1 + peak / 2
+    while True:
+        if rng.random() <= flat / (1 + flat):
+            away = rng.random() * flat / peak
+        else:
+            away = (flat + rng.standard_exponential()) / peak
+        step = round(away) * (1 if rng.random() < 0.5 else -1)
+        if low <= mode + step <= high:
+            log_ratio = -(log_factorials_apart(mode, step) + log_factorials_apart(own - mode, -step)
+                          + log_factorials_apart(half - mode, -step) + log_factorials_apart(others - half + mode, step))
+            if math.log(1 - rng.random()) + min(0.0, flat - peak * away) <= log_ratio:
+                return mode + step
+
+
+def _near_end(own: int, others: int, half: int, low: int, high: int, mode: int, rng: np.random.Generator) -> int:
+    """The same draw by adding up probabilities, relative to the mode's, outward from it until they vanish."""
+    values, weights = [mode], [1.0]
+    for step in (1, -1):
+        at, weight = mode, 1.0
+        while low <= at + step <= high and weight > 1e-18:
+            x = at if step > 0 else at - 1
+            ratio = ((own - x) / (x + 1)) * ((half - x) / (others - half + x + 1))
+            weight, at = weight * ratio ** step, at + step
+            values.append(at)
+            weights.append(weight)
+    return values[int(np.searchsorted(np.cumsum(weights), rng.random() * sum(weights)))]
+
+
 def split_draws(draws: np.ndarray, half: int, rng: np.random.Generator) -> np.ndarray:
     """How many of each source's draws are among ``half`` drawn from all without replacement."""
     taken, rest, left = np.zeros_like(draws), int(draws.sum()), half
     for i, own in enumerate(draws.tolist()):
         others = rest - own
-        if rest < 1_000_000_000:
-            n = int(rng.hypergeometric(own, others, left)) if rest and left else 0
-        else:  # beyond the sampler's range its normal limit; the quotas stay exact
-            mean = left * own / rest
-            n = round(rng.normal(mean, math.sqrt(mean * (others / rest) * (rest - left) / rest)))
-        taken[i] = n = min(max(n, left - others, 0), own, left)
+        draw = rng.hypergeometric if rest < 1_000_000_000 else partial(large_hypergeometric, rng=rng)
+        taken[i] = n = int(draw(own, others, left)) if rest and left else 0
         rest, left = others, left - n
     return taken
 
@@ -209,7 +255,7 @@ def mix(docs: DataFrame, shards: int = SHARDS, block: int = BLOCK_WORDS, seed: i
 def shard_passages(docs: DataFrame, mixed: DataFrame, seed: int = 17) -> DataFrame:
     """The mixed texts, one row for each piece: shard, order, doc_id, source, n_words, text.
 
-    ``order`` shuffles the draws of a shard. Rows lie sorted by it, in several parts for each shard.
+    ``order`` shuffles the draws of a shard. Rows lie sorted by it, in up to 1,024 parts for each shard.
     """
     def keyed(rows: DataFrame) -> DataFrame:
         return rows.withColumns({"id_key": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "no_id": F.col("doc_id").isNull()})
@@ -228,7 +274,7 @@ def shard_passages(docs: DataFrame, mixed: DataFrame, seed: int = 17) -> DataFra
     words = F.array(F.array_remove(F.split("text", SPACE), ""))
     found = joined.select("doc_id", "source", F.explode(F.flatten(F.transform(words, passages))).alias("piece"))
     found = found.select("piece.shard", "piece.order", "doc_id", "source", "piece.n_words", "piece.text")
-    return found.repartition("shard", F.shiftright("order", 60)).sortWithinPartitions("shard", "order", "doc_id")
+    return found.repartition("shard", F.shiftright("order", 54)).sortWithinPartitions("shard", "order", "doc_id")
 
 
 def mixed_passages(docs: DataFrame) -> DataFrame:
@@ -237,9 +283,18 @@ def mixed_passages(docs: DataFrame) -> DataFrame:
 
 
 def taken_words(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: doc_id, size, source_size, target (its source's) and taken, words with repeats."""
-    total = F.aggregate("pieces", F.lit(0).cast("long"), lambda sum_, piece: sum_ + piece["n_words"])
-    return mix(docs).select("doc_id", "size", "source_size", "target", total.alias("taken"))
+    """Per row of ``docs``: doc_id, size, source_size, target (its source's), taken (words with repeats), shards.
+
+    ``shards`` lists (shard, n_words) for each shard that takes words of the row; taken is their sum.
+    """
+    def words(pieces: Column) -> Column:
+        return F.aggregate(pieces, F.lit(0).cast("long"), lambda total, piece: total + piece["n_words"])
+
+    numbers = F.array_sort(F.array_distinct(F.transform("pieces", lambda piece: piece["shard"])))
+    shards = F.transform(numbers, lambda number: F.struct(
+        number.alias("shard"), words(F.filter("pieces", lambda piece: piece["shard"] == number)).alias("n_words")))
+    return (mix(docs).select("doc_id", "size", "source_size", "target", shards.alias("shards"))
+            .select("doc_id", "size", "source_size", "target", words(F.col("shards")).alias("taken"), "shards"))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
