@@ -18,6 +18,8 @@ from eventflow.llm.storage import stored
 from eventflow.sources.tables import read_table
 
 WINDOW = 10
+#: How far the words of a proximity match may stand off their places: a word added or left out moves others by one.
+NEAR = 1
 
 
 def words(text: Column) -> Column:
@@ -46,10 +48,11 @@ def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def phrase_matches(index: DataFrame, terms: DataFrame, slack: int = 0) -> DataFrame:
-    """(phrase_id, key, start, size) for every place where a phrase occurs in the indexed texts.
+    """(phrase_id, key, start, size, exact) for every place where a phrase occurs in the indexed texts.
 
     ``terms`` has a phrase's words: phrase_id, size, place, term_id. With ``slack``, each other
-    word may stand up to that many places off its own, counted from the rarest word.
+    word may stand up to that many places off its own, counted from the rarest word; ``exact``
+    tells whether all words stand in their own places.
     """
     counts = index.groupBy("term_id").agg(F.count("*").alias("count"))
     rarest = Window.partitionBy("phrase_id").orderBy("count", "place")
@@ -58,7 +61,7 @@ def phrase_matches(index: DataFrame, terms: DataFrame, slack: int = 0) -> DataFr
               .withColumn("held", F.count("*").over(Window.partitionBy("phrase_id"))))
     ranked = stored(ranked.where(F.col("held") == F.col("size")).drop("held", "count"), "phrase-terms")
     found = (index.join(ranked.where("rank = 1"), "term_id")
-             .select("phrase_id", "size", "key", (F.col("pos") - F.col("place")).alias("start")))
+             .select("phrase_id", "size", "key", (F.col("pos") - F.col("place")).alias("start"), F.lit(True).alias("exact")))
     if not slack:
         found = found.where(F.col("start") >= 0)
     for first, last in ((2, 2), (3, None)):
@@ -69,41 +72,51 @@ def phrase_matches(index: DataFrame, terms: DataFrame, slack: int = 0) -> DataFr
         at = F.col("start") + F.col("place")
         wanted = wanted.withColumn("pos", F.explode(F.sequence(at - slack, at + slack)) if slack else at)
         total = F.col("size") - (first - 1) if last is None else F.lit(last - first + 1)
-        met = (wanted.join(index, ["key", "pos", "term_id"]).groupBy("phrase_id", "size", "key", "start")
-               .agg(F.count_distinct("place").alias("met")).where(F.col("met") == total).drop("met"))
+        # A word counts once for each of its places, however often it stands nearby.
+        near = (wanted.join(index, ["key", "pos", "term_id"]).groupBy("phrase_id", "size", "key", "start", "place")
+                .agg(F.max(F.col("exact") & (F.col("pos") == at)).alias("exact")))
+        met = (near.groupBy("phrase_id", "size", "key", "start").agg(F.count("*").alias("met"), F.min("exact").alias("exact"))
+               .where(F.col("met") == total).drop("met"))
         found = met.unionByName(found.where(F.col("size") < first))
     return found.distinct()
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(key, n_hit, items): per text with matches, the words inside one and the items matched, as sorted text."""
+def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = 0) -> DataFrame:
+    """(key, n_hit, items, near_items): per text with matches, the words inside exact ones and the items matched.
+
+    ``near_items`` are the items with proximity matches only: see :func:`phrase_matches`. Both lists are sorted text.
+    """
     owned = phrases(items, window)
     listed = stored(owned.select("phrase").distinct().withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
     vocabulary = stored(listed.select(F.explode("phrase").alias("term")).distinct()
                         .withColumn("term_id", F.monotonically_increasing_id()), "terms")
     places = listed.select("phrase_id", F.size("phrase").alias("size"), F.posexplode("phrase").alias("place", "term"))
     index = stored(positional_index(docs, vocabulary), "postings")
-    found = stored(phrase_matches(index, places.join(vocabulary, "term").drop("term")), "phrase-matches")
-    hit = found.select("key", F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("pos"))
+    found = stored(phrase_matches(index, places.join(vocabulary, "term").drop("term"), slack), "phrase-matches")
+    hit = found.where("exact").select("key", F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("pos"))
     hits = hit.distinct().groupBy("key").agg(F.count("*").alias("n_hit"))
     ids = owned.join(listed, "phrase").select("phrase_id", F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"))
-    matched = found.select("key", "phrase_id").join(ids, "phrase_id").select("key", "item").distinct()
-    return hits.join(matched.groupBy("key").agg(F.sort_array(F.collect_list("item")).alias("items")), "key")
+    matched = found.select("key", "phrase_id", "exact").join(ids, "phrase_id").groupBy("key", "item").agg(F.max("exact").alias("exact"))
+    lists = matched.groupBy("key").agg(F.sort_array(F.collect_list(F.when(F.col("exact"), F.col("item")))).alias("items"),
+                                       F.sort_array(F.collect_list(F.when(~F.col("exact"), F.col("item")))).alias("near_items"))
+    return lists.join(hits, "key", "left").select("key", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), "items", "near_items")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's overlap with the benchmark: doc_id, n_words, n_hit, n_items, items_sha256, contaminated.
+    """Each document's overlap with the benchmark: doc_id, n_words, n_hit, n_items, items_sha256, contaminated, n_near_items.
 
+    The last counts items of which a window occurs only with words up to NEAR places off their own.
     Null and empty texts have no words. Repeated rows each return their own row.
     """
     docs = read_table(spark, data_dir, "documents")
-    found = contamination(docs, read_table(spark, data_dir, "benchmark"))
+    found = contamination(docs, read_table(spark, data_dir, "benchmark"), slack=NEAR)
     counted = docs.select("doc_id", row_key().alias("key"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce(F.col("n_hit"), F.lit(0).cast("long"))
     items = F.coalesce("items", F.array().cast("array<string>"))
     return counted.join(found, "key", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+        F.coalesce(F.size("near_items"), F.lit(0)).cast("long").alias("n_near_items"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
