@@ -126,8 +126,10 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     ).write.parquet(path)
     packed = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
               .groupBy("size", "block").applyInPandas(pack, "size int, query_ids binary, queries binary"))
-    meetings = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(
-        rows.sparkSession.read.parquet(path), ["size", "shard"])
+    # Every shard meets all queries. Their copies grow with queries times shards, which the size estimate of
+    # the planner does not show, so a merge join keeps them from being broadcast through the driver.
+    copies = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    meetings = copies.hint("merge").join(rows.sparkSession.read.parquet(path), ["size", "shard"])
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

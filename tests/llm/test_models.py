@@ -153,3 +153,9 @@ def test_nearest_vectors(spark):
     assert np.mean([len({*got[q]} & {*expected[q]}) / 5 for q in got]) >= 0.9
     few = df.where("vec_id < 3")
     assert nearest.nearest(few, few.where("vec_id = 0")).count() == 2
+
+
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    df = spark.range(60).selectExpr("id as vec_id", "array(id + 1.0D, 1.0D) as embedding")
+    plan = nearest.nearest(df, df.where("vec_id % 20 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
