@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.epoch import utc_ntz_from_seconds
+from eventflow.operators import blocks
 from eventflow.session import ship_package
 from eventflow.functions.session_codes import (
     code_int,
@@ -88,7 +89,6 @@ def event_history(kept: DataFrame) -> DataFrame:
 
 _NEXT_SCHEMA = pa.schema([("seq", pa.int64()), ("account", pa.string()), ("code", pa.int32()),
                           ("next_code", pa.int32()), ("bucket", pa.int32())])
-_NEXT_DDL = "seq BIGINT, account STRING, code INT, next_code INT, bucket INT"
 _OUT_SCHEMA = pa.schema([("seq", pa.int64()), ("account", pa.string()), ("code", pa.int32()),
                          ("next_code", pa.int32())])
 _OUT_DDL = "seq BIGINT, account STRING, code INT, next_code INT"
@@ -148,6 +148,12 @@ def _link_edges(table: pa.Table) -> pa.Table:
                                 schema=_OUT_SCHEMA)
 
 
+def _next_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`_next_in_partition` with its final rows packed in blocks."""
+    for batch in _next_in_partition(batches):
+        yield blocks.pack(batch, pc.equal(batch.column("bucket"), -1), _link_edges)
+
+
 def with_next_code(kept: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each kept row with the code of the same account's next kept row by seq.
 
@@ -155,7 +161,7 @@ def with_next_code(kept: DataFrame, partitions: int | None = None) -> DataFrame:
     the next row is found inside the partition. Only the first and last row of each
     partition can need a row from another partition; they are grouped by a hash bucket
     of the account (at most two rows per partition) and linked, while all other rows pass
-    through in one group per task. The range pass has this one consumer: two would each see
+    through in blocks, in one group per task. The range pass has this one consumer: two would each see
     their own merging of small partitions under adaptive execution, and so different edges.
     """
     ship_package(kept.sparkSession)
@@ -163,10 +169,10 @@ def with_next_code(kept: DataFrame, partitions: int | None = None) -> DataFrame:
     ranged = (selected.repartitionByRange(partitions, "account", "seq") if partitions
               else selected.repartitionByRange("account", "seq"))
     local = (ranged.sortWithinPartitions("account", "seq")
-             .mapInArrow(_next_in_partition, _NEXT_DDL))
+             .mapInArrow(_next_in_blocks, blocks.DDL))
     buckets = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_edge = F.col("bucket") == -1
+    is_edge = F.col("kind") == blocks.OPEN
     return local.groupBy(
         is_edge.alias("is_edge"),
         F.when(is_edge, F.pmod(F.hash("account"), F.lit(buckets))).otherwise(F.col("bucket")).alias("group_bucket"),
-    ).applyInArrow(_link_edges, _OUT_DDL)
+    ).applyInArrow(blocks.finish_open(_link_edges, _NEXT_SCHEMA, _OUT_SCHEMA), _OUT_DDL)
