@@ -26,8 +26,8 @@ partition's first run can continue an earlier partition, so every other run star
 an empty stack and is folded directly. Runs in the middle of a partition hold a whole
 account and are finished in the task. Only the first and last run of each partition become
 *segments*, at most two per partition. One grouped step (``applyInArrow``) passes finished
-rows through per task and merges segments in hash buckets of accounts, replaying deferred
-ops on the real stack in order.
+rows through, packed in blocks (:mod:`eventflow.operators.blocks`), and merges segments in hash
+buckets of accounts, replaying deferred ops on the real stack in order.
 
 With many partitions, segments are first joined in blocks of neighbouring partitions, level by
 level, like a tree. A joined segment passes on only what the others can still reach: entries that
@@ -52,6 +52,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.operators import blocks
 from eventflow.session import ship_package
 
 LOOKAHEAD = "lookahead"
@@ -63,7 +64,7 @@ BLOCK = 64
 
 # Row kinds produced by the partition pass.
 KIND_RESULT = 0  # a whole account, finished inside the task
-KIND_SEGMENT = 1  # the first or last run of a partition, merged per account later
+KIND_SEGMENT = blocks.OPEN  # the first or last run of a partition, merged per account later
 KIND_CLOSE = 2  # one closed session, fully known inside the task
 
 # Actions of one event.
@@ -670,19 +671,55 @@ def _ordered(events: DataFrame, order_by: Sequence[str], partitions: int | None)
     return ranged.sortWithinPartitions(*keys)
 
 
+def packed_pass(rules: str, emit_closes: bool):
+    """:func:`partition_pass` with its finished rows in their final form, packed in blocks."""
+    finish = merge_closes(rules) if emit_closes else merge_results(rules)
+    fold_partition = partition_pass(rules, emit_closes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in fold_partition(batches):
+            yield blocks.pack(batch, pc.equal(batch.column("kind"), KIND_SEGMENT), finish)
+
+    return run
+
+
+def join_packed_blocks(rules: str, emit: bool, block: int):
+    """:func:`join_blocks` over packed rows."""
+    finish = merge_closes(rules) if emit else merge_results(rules)
+    join = join_blocks(rules, emit, block)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments: list[pa.RecordBatch] = []
+        for batch in batches:
+            yield batch.select(blocks.SCHEMA.names).filter(pc.equal(batch.column("kind"), blocks.FINISHED))
+            segments += blocks.unpack(batch, blocks.OPEN, PASS_SCHEMA)
+        if segments:
+            for batch in join(pa.Table.from_batches(segments)).to_batches():
+                yield blocks.pack(batch, pc.equal(batch.column("kind"), KIND_SEGMENT), finish)
+
+    return run
+
+
 def _pass(events: DataFrame, rules: str, order_by, emit_closes: bool, partitions,
           open_ended: bool = False, fresh: bool = True) -> DataFrame:
+    """The partition pass, with segments joined until few are left of each account.
+
+    Rows are packed unless the pass is ``open_ended``, which has no finished rows.
+    """
     if rules not in RULES:
         raise ValueError(f"rules must be one of {RULES}")
     ship_package(events.sparkSession)
-    passed = _ordered(events, order_by, partitions).mapInArrow(
-        partition_pass(rules, emit_closes, open_ended, fresh), PASS_DDL)
+    if open_ended:
+        fold_partition, join, ddl = partition_pass(rules, emit_closes, True, fresh), join_blocks, PASS_DDL
+    else:
+        fold_partition, join, ddl = packed_pass(rules, emit_closes), join_packed_blocks, blocks.DDL
+    passed = _ordered(events, order_by, partitions).mapInArrow(fold_partition, ddl)
     left = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_segment = F.col("kind") == KIND_SEGMENT
     while left > BLOCK:
         block = F.when(is_segment, F.floor(F.col("bucket") / BLOCK).cast("int")).otherwise(F.col("bucket"))
         passed = passed.groupBy(is_segment.alias("is_segment"), block.alias("block")).applyInArrow(
-            join_blocks(rules, emit_closes, BLOCK), PASS_DDL)
+            join(rules, emit_closes, BLOCK), ddl)
         left = -(-left // BLOCK)
     return passed
 
@@ -711,7 +748,8 @@ def fold_stats(events: DataFrame, rules: str = LOOKAHEAD, order_by=("seq",),
     plus the order columns. One row per account with an event.
     """
     passed = _pass(events, rules, order_by, False, partitions)
-    return _grouped(passed).applyInArrow(merge_results(rules), RESULT_DDL)
+    return _grouped(passed).applyInArrow(
+        blocks.finish_open(merge_results(rules), PASS_SCHEMA, _RESULT_SCHEMA), RESULT_DDL)
 
 
 def fold_closes(events: DataFrame, rules: str = LOOKAHEAD, order_by=("seq",),
@@ -724,7 +762,8 @@ def fold_closes(events: DataFrame, rules: str = LOOKAHEAD, order_by=("seq",),
     adaptive execution, and so different segments.
     """
     passed = _pass(events, rules, order_by, True, partitions)
-    return _grouped(passed).applyInArrow(merge_closes(rules), CLOSE_DDL)
+    return _grouped(passed).applyInArrow(
+        blocks.finish_open(merge_closes(rules), PASS_SCHEMA, _CLOSE_SCHEMA), CLOSE_DDL)
 
 
 def online_time(events: DataFrame, rules: str = LOOKAHEAD, order_by=("seq",),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from eventflow.operators import session_fold as fold
 from eventflow.operators import sessions as operators
 
 
@@ -15,3 +17,12 @@ def test_next_codes_leave_the_pass_in_blocks():
     finish = operators.blocks.finish_open(operators._link_edges, operators._NEXT_SCHEMA, operators._OUT_SCHEMA)
     got = {r["seq"]: r["next_code"] for batch in finish(iter(packed)) for r in batch.to_pylist()}
     assert got == {i: (i + 1) % 5 if i + 1 < n else None for i in range(n)}
+
+
+def test_closed_sessions_leave_the_pass_in_blocks(spark):
+    events = spark.range(6000).select(
+        F.format_string("a%04d", F.expr("id div 2")).alias("account"), F.col("id").alias("seq"),
+        (F.col("id") % 2).cast("int").alias("code"), F.col("id").alias("ts"))
+    assert fold._pass(events, fold.LOOKAHEAD, ("seq",), True, 4).count() <= 4 * 4
+    closes = fold.fold_closes(events, partitions=4)
+    assert closes.agg(F.count("*"), F.sum("seconds"), F.countDistinct("account")).first() == (3000, 3000, 3000)
