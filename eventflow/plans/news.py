@@ -11,6 +11,7 @@ from eventflow.operators import json_records as jr
 from eventflow.operators import text
 from eventflow.operators.search_index import merge_postings
 from eventflow.session import fresh_dir
+from eventflow.sources.sinks import write_tables
 from eventflow.sources.tables import read_table
 
 NEWS_COLUMNS = ("line_id", "file_name", "id", "topic", "createtime")
@@ -77,10 +78,10 @@ def load_news(classified: DataFrame, out_dir: str, mode: str = "errorifexists")
     their kind and raw text to ``table=quarantine``."""
     is_object = F.col("kind") == jr.KIND_OBJECT
     typed = jr.news_fields(classified)
-    (typed.select(*NEWS_COLUMNS, F.when(~is_object, F.col("kind")).alias("kind"),
-                  F.when(~is_object, F.col("line")).alias("line"),
-                  F.when(is_object, F.lit("news")).otherwise(F.lit("quarantine")).alias("table"))
-     .write.mode(mode).partitionBy("table").parquet(out_dir))
+    write_tables(typed.select(
+        *NEWS_COLUMNS, F.when(~is_object, F.col("kind")).alias("kind"),
+        F.when(~is_object, F.col("line")).alias("line"),
+        F.when(is_object, F.lit("news")).otherwise(F.lit("quarantine")).alias("table")), out_dir, mode)
 
 
 def _loaded(spark: SparkSession, out_dir: str, table: str) -> DataFrame:

@@ -25,6 +25,7 @@ from eventflow.operators.sessions import (
 )
 from eventflow.session import fresh_dir
 from eventflow.sources.files import read_session_csv, write_session_csv
+from eventflow.sources.sinks import write_tables
 from eventflow.sources.tables import read_table
 
 
@@ -231,7 +232,7 @@ def session_log_quarantine(spark: SparkSession, data_dir: str,
     split = checked.select("seq", "log_file", "code", "ts", "account",
                            F.when(failed, F.col("outcome")).alias("reason"),
                            F.when(failed, F.lit("quarantine")).otherwise(F.lit("clean")).alias("table"))
-    split.write.partitionBy("table").parquet(out_dir)
+    write_tables(split, out_dir)
     # With the schema declared, a log without bad lines reads as an empty quarantine.
     return spark.read.schema(split.schema).parquet(out_dir).where("table = 'quarantine'").select(
         "seq", "log_file", "code", "ts", "account", "reason")

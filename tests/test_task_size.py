@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators import session_fold as fold
 from eventflow.operators import sessions as operators
+from eventflow.sources.sinks import write_tables
 
 
 def test_next_codes_leave_the_pass_in_blocks():
@@ -26,3 +27,13 @@ def test_closed_sessions_leave_the_pass_in_blocks(spark):
     assert fold._pass(events, fold.LOOKAHEAD, ("seq",), True, 4).count() <= 4 * 4
     closes = fold.fold_closes(events, partitions=4)
     assert closes.agg(F.count("*"), F.sum("seconds"), F.countDistinct("account")).first() == (3000, 3000, 3000)
+
+
+def test_tables_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    used = []
+    writer = type(spark.range(1).write)
+    parquet = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda *a, **k: (used.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")), parquet(*a, **k)))
+    write_tables(spark.range(100).selectExpr("id", "if(id % 3 = 0, 'x', 'y') as table"), str(tmp_path / "out"))
+    assert used == ["8"] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert {(r.table, r["count"]) for r in spark.read.parquet(str(tmp_path / "out")).groupBy("table").count().collect()} == {("x", 34), ("y", 66)}
