@@ -23,7 +23,7 @@ from eventflow.operators.sessions import (
     validate_lines,
     with_next_code,
 )
-from eventflow.session import fresh_dir
+from eventflow.session import fresh_dir, small_tasks
 from eventflow.sources.files import read_session_csv, write_session_csv
 from eventflow.sources.sinks import write_tables
 from eventflow.sources.tables import read_table
@@ -245,9 +245,10 @@ def session_log_dedup(spark: SparkSession, data_dir: str, out_dir: str | None =
     written as a table and read back.
     """
     out_dir = out_dir or fresh_dir(spark, "session-dedup")
-    deduped = (_log(spark, data_dir).groupBy("log_file", "code", "ts", "account")
-               .agg(F.min("seq").alias("seq")))
-    deduped.select("seq", "log_file", "code", "ts", "account").write.parquet(out_dir)
+    log = _log(spark, data_dir)
+    deduped = log.groupBy("log_file", "code", "ts", "account").agg(F.min("seq").alias("seq"))
+    with small_tasks(spark, log.count()):
+        deduped.select("seq", "log_file", "code", "ts", "account").write.parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from eventflow import session
 from eventflow.operators import session_fold as fold
 from eventflow.operators import sessions as operators
+from eventflow.plans import sessions
 from eventflow.sources.sinks import write_tables
 
 
@@ -37,3 +40,15 @@ def test_tables_are_written_without_a_sort(spark, tmp_path, monkeypatch):
     write_tables(spark.range(100).selectExpr("id", "if(id % 3 = 0, 'x', 'y') as table"), str(tmp_path / "out"))
     assert used == ["8"] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
     assert {(r.table, r["count"]) for r in spark.read.parquet(str(tmp_path / "out")).groupBy("table").count().collect()} == {("x", 34), ("y", 66)}
+
+
+@pytest.mark.parametrize("job, rows", [(sessions.session_log_dedup, 40)])
+def test_partitions_follow_the_rows(spark, tmp_path, monkeypatch, job, rows):
+    lines = spark.range(40).selectExpr("id as seq", "'one.csv' as log_file", "string(id % 2) as code", "string(id * 2) as ts", "string(id div 2) as account")
+    lines.write.parquet(str(tmp_path / "session_log.parquet"))
+    monkeypatch.setattr(session, "TASK_ROWS", 2)
+    seen = []
+    settings = session.settings
+    monkeypatch.setattr(session, "settings", lambda spark, values: (seen.append(values["spark.sql.shuffle.partitions"]), settings(spark, values))[1])
+    assert job(spark, str(tmp_path)).count() == rows
+    assert seen == ["20"]
