@@ -367,8 +367,10 @@ def online_accounts_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An account is online from the anchor of a closed look-ahead session to the second before its close.
     """
-    closes = fold.fold_closes(fold_input(_log(spark, data_dir)), fold.LOOKAHEAD)
-    return open_at_once(closes, "account", "start_ts", "end_ts").select(F.col("at").alias("ts"), F.col("n").alias("online"))
+    log = _log(spark, data_dir)
+    with small_tasks(spark, log.count()):
+        closes = fold.fold_closes(fold_input(log), fold.LOOKAHEAD)
+        return open_at_once(closes, "account", "start_ts", "end_ts").select(F.col("at").alias("ts"), F.col("n").alias("online"))
 
 
 ONLINE_PER_FILE_DDL = "account STRING, online_time BIGINT, log_file STRING"
