@@ -130,18 +130,9 @@ def session_length_quantiles(spark: SparkSession, data_dir: str,
                     F.col("q")[2].alias("p99")))
 
 
-def online_accounts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct accounts online in each UTC hour, from closes with positive length.
-
-    Work is kept proportional to the answer, not to interval lengths: each account's
-    intervals become +1/-1 marks at hour boundaries, summed per (account, hour) before
-    the shuffle; a running sum per account (rows bounded by the hours it touches) gives
-    the hour ranges it covers; those ranges become global +1/-1 marks per hour whose
-    running sum is the account count, and only covered hours are expanded.
-
-    Only hours that a timestamp can show count: intervals are cut to the years 1 to 9999.
-    """
-    closes = (session_intervals(spark, data_dir).where(F.col("seconds") > 0)
+def _hour_marks(closes: DataFrame) -> DataFrame:
+    """(h, d): by how much the number of accounts online changes at each hour."""
+    closes = (closes.where(F.col("seconds") > 0)
               .where((F.col("end_ts") > MIN_SECONDS) & (F.col("start_ts") <= MAX_SECONDS)))
     first_hour = F.floor(F.greatest("start_ts", F.lit(MIN_SECONDS)) / 3600)
     end_hour = F.floor(F.least(F.col("end_ts") - 1, F.lit(MAX_SECONDS)) / 3600) + 1  # exclusive
@@ -155,10 +146,27 @@ def online_accounts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lead("h").over(per_account).alias("next_h"))
     covered = depth.where((F.col("depth") > 0) & F.col("next_h").isNotNull())
     # One +1 at the start and -1 at the end of each covered range of each account.
-    global_marks = (covered.select(F.explode(F.array(
+    return (covered.select(F.explode(F.array(
         F.struct(F.col("h").alias("h"), F.lit(1).alias("d")),
         F.struct(F.col("next_h").alias("h"), F.lit(-1).alias("d")))).alias("m"))
         .groupBy(F.col("m.h").alias("h")).agg(F.sum(F.col("m.d")).alias("d")))
+
+
+def online_accounts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct accounts online in each UTC hour, from closes with positive length.
+
+    Work is kept proportional to the answer, not to interval lengths: each account's
+    intervals become +1/-1 marks at hour boundaries, summed per (account, hour) before
+    the shuffle; a running sum per account (rows bounded by the hours it touches) gives
+    the hour ranges it covers; those ranges become global +1/-1 marks per hour whose
+    running sum is the account count, and only covered hours are expanded.
+
+    Only hours that a timestamp can show count: intervals are cut to the years 1 to 9999.
+    """
+    path = fresh_dir(spark, "hour-marks")
+    with small_tasks(spark, _log(spark, data_dir).count()):
+        _hour_marks(session_intervals(spark, data_dir)).write.parquet(path)
+    global_marks = spark.read.parquet(path)
     timeline = Window.orderBy("h")
     counts = global_marks.select("h", F.sum("d").over(timeline).alias("accounts"),
                                  F.lead("h").over(timeline).alias("next_h"))

@@ -42,7 +42,7 @@ def test_tables_are_written_without_a_sort(spark, tmp_path, monkeypatch):
     assert {(r.table, r["count"]) for r in spark.read.parquet(str(tmp_path / "out")).groupBy("table").count().collect()} == {("x", 34), ("y", 66)}
 
 
-@pytest.mark.parametrize("job, rows", [(sessions.session_log_dedup, 40), (sessions.online_accounts_over_time, 40)])
+@pytest.mark.parametrize("job, rows", [(sessions.session_log_dedup, 40), (sessions.online_accounts_over_time, 40), (sessions.online_accounts_per_hour, 1)])
 def test_partitions_follow_the_rows(spark, tmp_path, monkeypatch, job, rows):
     lines = spark.range(40).selectExpr("id as seq", "'one.csv' as log_file", "string(id % 2) as code", "string(id * 2) as ts", "string(id div 2) as account")
     lines.write.parquet(str(tmp_path / "session_log.parquet"))
