@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 from eventflow import session
 from eventflow.operators import session_fold as fold
 from eventflow.operators import sessions as operators
-from eventflow.plans import sessions
+from eventflow.plans import sessions, streams
 from eventflow.sources.sinks import write_tables
 
 
+def test_closed_sessions_leave_the_pass_in_blocks(spark):
+    events = spark.range(6000).select(
+        F.format_string("a%04d", F.expr("id div 2")).alias("account"), F.col("id").alias("seq"),
+        (F.col("id") % 2).cast("int").alias("code"), F.col("id").alias("ts"))
+    assert fold._pass(events, fold.LOOKAHEAD, ("seq",), True, 4).count() <= 4 * 4
+    closes = fold.fold_closes(events, partitions=4)
+    assert closes.agg(F.count("*"), F.sum("seconds"), F.countDistinct("account")).first() == (3000, 3000, 3000)
+
+
 def test_next_codes_leave_the_pass_in_blocks():
     n = 5000
     rows = pa.RecordBatch.from_pydict({"seq": list(range(n)), "account": ["a"] * n, "code": pa.array([i % 5 for i in range(n)], pa.int32())})
@@ -23,15 +32,6 @@ def test_next_codes_leave_the_pass_in_blocks():
     assert got == {i: (i + 1) % 5 if i + 1 < n else None for i in range(n)}
 
 
-def test_closed_sessions_leave_the_pass_in_blocks(spark):
-    events = spark.range(6000).select(
-        F.format_string("a%04d", F.expr("id div 2")).alias("account"), F.col("id").alias("seq"),
-        (F.col("id") % 2).cast("int").alias("code"), F.col("id").alias("ts"))
-    assert fold._pass(events, fold.LOOKAHEAD, ("seq",), True, 4).count() <= 4 * 4
-    closes = fold.fold_closes(events, partitions=4)
-    assert closes.agg(F.count("*"), F.sum("seconds"), F.countDistinct("account")).first() == (3000, 3000, 3000)
-
-
 def test_tables_are_written_without_a_sort(spark, tmp_path, monkeypatch):
     used = []
     writer = type(spark.range(1).write)
@@ -52,3 +52,11 @@ def test_partitions_follow_the_rows(spark, tmp_path, monkeypatch, job, rows):
     monkeypatch.setattr(session, "settings", lambda spark, values: (seen.append(values["spark.sql.shuffle.partitions"]), settings(spark, values))[1])
     assert job(spark, str(tmp_path)).count() == rows
     assert seen == ["20"]
+
+
+def test_a_large_log_file_is_folded_in_many_tasks(spark, tmp_path, monkeypatch):
+    used = []
+    monkeypatch.setattr(streams, "fold_piece", lambda events, state, version, rules, partitions: used.append(partitions))
+    log = spark.createDataFrame([(1, "one.csv", "0", "5", "a")], "seq long, log_file string, code string, ts string, account string")
+    streams.fold_files(spark, log, ["one.csv"], str(tmp_path), sizes={"one.csv": 3_000_000})
+    assert used == [12]
