@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from eventflow.operators import session_fold as fold
 from eventflow.operators.sessions import fold_input
 from eventflow.operators.text import word_count
-from eventflow.plans.streams import word_totals_from_checkpoint
+from eventflow.plans.streams import landed_files, word_totals_from_checkpoint
 from eventflow.streaming import jobs
 from eventflow.streaming.account_state import read_online_time
 
@@ -241,3 +243,16 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
         everything = spark.createDataFrame(rows, "account STRING, seq BIGINT, code INT, ts BIGINT")
         expected = {r.account: r.online_time for r in fold.online_time(everything).collect()}
         assert {r.account: r.online_time for r in account_state.read_online_time(spark, state).collect()} == expected
+
+
+def test_a_landed_file_is_worked_on_by_many_tasks(spark, tmp_path):
+    landing, tasks = str(tmp_path / "in"), []
+    spark.range(1000).coalesce(1).write.parquet(landing)
+
+    def count_tasks(batch, batch_id):
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+
+    query = (landed_files(spark, landing).writeStream.foreachBatch(count_tasks).trigger(availableNow=True)
+             .option("checkpointLocation", str(tmp_path / "checkpoint")).start())
+    query.awaitTermination()
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
