@@ -13,20 +13,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 FINISHED, OPEN = 0, 1
-SCHEMA = pa.schema([("kind", pa.int8()), ("account", pa.string()), ("bucket", pa.int32()), ("rows", pa.binary())])
-DDL = "kind TINYINT, account STRING, bucket INT, rows BINARY"
+SCHEMA = pa.schema([("kind", pa.int8()), ("account", pa.string()), ("bucket", pa.int64()), ("rows", pa.binary())])
+DDL = "kind TINYINT, account STRING, bucket BIGINT, rows BINARY"
+
+#: Blocks that one group of the joining step receives at most, all at once; longer tasks make more groups.
+GROUP = 8
 
 Step = Callable[[pa.Table], pa.Table]
 
 
-def pack(batch: pa.RecordBatch, is_open: pa.Array, finish: Step) -> pa.RecordBatch:
-    """``batch`` (with account and bucket) as one row for what ``finish`` makes of its finished rows, and one for each open row."""
+def pack(batch: pa.RecordBatch, is_open: pa.Array, finish: Step, number: int = 0) -> pa.RecordBatch:
+    """``batch`` (with account and bucket) as one row for what ``finish`` makes of its finished rows, and one for each open row.
+
+    ``number`` counts the batches of the task. The bucket of every GROUP blocks is their own.
+    """
     done, left = batch.filter(pc.invert(is_open)), batch.filter(is_open)
     blocks = finish(pa.Table.from_batches([done])).combine_chunks().to_batches() if done.num_rows else []
     return pa.RecordBatch.from_pydict({
         "kind": [FINISHED] * len(blocks) + [OPEN] * left.num_rows,
         "account": [None] * len(blocks) + left.column("account").to_pylist(),
-        "bucket": [done.column("bucket")[0].as_py() for _ in blocks] + left.column("bucket").to_pylist(),
+        "bucket": [done.column("bucket")[0].as_py() + (number // GROUP << 32) for _ in blocks] + left.column("bucket").to_pylist(),
         "rows": [rows.serialize().to_pybytes() for rows in [*blocks, *(left.slice(i, 1) for i in range(left.num_rows))]],
     }, schema=SCHEMA)
 

@@ -677,8 +677,8 @@ def packed_pass(rules: str, emit_closes: bool):
     fold_partition = partition_pass(rules, emit_closes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in fold_partition(batches):
-            yield blocks.pack(batch, pc.equal(batch.column("kind"), KIND_SEGMENT), finish)
+        for number, batch in enumerate(fold_partition(batches)):
+            yield blocks.pack(batch, pc.equal(batch.column("kind"), KIND_SEGMENT), finish, number)
 
     return run
 

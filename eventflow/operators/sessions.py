@@ -150,8 +150,8 @@ def _link_edges(table: pa.Table) -> pa.Table:
 
 def _next_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """:func:`_next_in_partition` with its final rows packed in blocks."""
-    for batch in _next_in_partition(batches):
-        yield blocks.pack(batch, pc.equal(batch.column("bucket"), -1), _link_edges)
+    for number, batch in enumerate(_next_in_partition(batches)):
+        yield blocks.pack(batch, pc.equal(batch.column("bucket"), -1), _link_edges, number)
 
 
 def with_next_code(kept: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +34,20 @@ def test_next_codes_leave_the_pass_in_blocks():
     assert got == {i: (i + 1) % 5 if i + 1 < n else None for i in range(n)}
 
 
+@pytest.mark.parametrize("run", [operators._next_in_blocks, fold.packed_pass(fold.BRACKET, True)])
+def test_a_long_task_makes_more_groups_of_blocks(run):
+    def batches(n=17_000):
+        for start in range(0, 20 * n, n):
+            seq = range(start, start + n)
+            yield pa.RecordBatch.from_pydict({
+                "account": [f"a{i // 2:07d}" for i in seq], "seq": list(seq), "code": pa.array([i % 2 for i in seq], pa.int32()),
+                "ts": list(seq), "ord1": list(seq), "ord2": [0] * n})
+
+    groups = Counter(r["bucket"] for batch in run(batches()) for r in batch.select(["kind", "bucket"]).to_pylist()
+                     if r["kind"] == operators.blocks.FINISHED)
+    assert sum(groups.values()) >= 20 and max(groups.values()) <= operators.blocks.GROUP
+
+
 def test_tables_are_written_without_a_sort(spark, tmp_path, monkeypatch):
     used = []
     writer = type(spark.range(1).write)
