@@ -32,8 +32,13 @@ def is_session_code(code: Column, codes: tuple[str, ...] = SESSION_CODES) -> Col
 
 
 def is_epoch_seconds(ts: Column) -> Column:
-    """True when ``ts`` is an optional '-' and 1 to 18 ASCII digits (no spaces, '+', '.', 'e')."""
-    return F.coalesce(ts.rlike(EPOCH_SECONDS_PATTERN), F.lit(False))
+    """True when ``ts`` is an optional '-' and 1 to 18 ASCII digits (no spaces, '+', '.', 'e').
+
+    Text that a number of that length is written as needs no pattern, which takes far longer to match.
+    """
+    number = ts.try_cast("bigint")
+    plain = (number.cast("string") == ts) & number.between(1 - 10**18, 10**18 - 1)
+    return F.coalesce(plain | ts.rlike(EPOCH_SECONDS_PATTERN), F.lit(False))
 
 
 def code_int(code: Column) -> Column:

@@ -62,6 +62,12 @@ RULES = (LOOKAHEAD, BRACKET)
 #: Segments of this many neighbouring partitions are joined at a time.
 BLOCK = 64
 
+#: Events of one range partition, about, when the number of events is known.
+RANGE_ROWS = 500_000
+
+#: Rows that the fold takes at a time from a partition sorted in its task.
+SORTED_BATCH = 50_000
+
 # Row kinds produced by the partition pass.
 KIND_RESULT = 0  # a whole account, finished inside the task
 KIND_SEGMENT = blocks.OPEN  # the first or last run of a partition, merged per account later
@@ -495,11 +501,17 @@ def partition_pass(rules: str, emit_closes: bool, open_ended: bool = False,
                     run_state = State(account, 0 if known else None, emit_closes)
                     ops = []
                     first = (codes[lo], int(ord1s[lo]), int(ord2s[lo]))
-                for i in range(lo, hi):
-                    code = codes[i]
+                if known:
                     if prev is not None:
-                        step(prev[0], prev[1], prev[2], code)
-                    prev = (seqs[i], code, tss[i])
+                        step(*prev, codes[lo])
+                    _fold_known(run_state, look, seqs, codes, tss, lo, hi - 1)
+                    prev = (seqs[hi - 1], codes[hi - 1], tss[hi - 1])
+                else:
+                    for i in range(lo, hi):
+                        code = codes[i]
+                        if prev is not None:
+                            step(*prev, code)
+                        prev = (seqs[i], code, tss[i])
                 if emit_closes and len(run_state.close_rows) >= 4096:
                     out.closes(run_state)
             if len(out) >= 8192:
@@ -516,7 +528,8 @@ def _runs(accounts: pa.Array):
     """(start, end, account) of each run of equal accounts in a batch, found with Arrow."""
     n = len(accounts)
     if n > 1:
-        changed = pc.not_equal(accounts.slice(1), accounts.slice(0, n - 1))
+        keys = accounts.indices if pa.types.is_dictionary(accounts.type) else accounts
+        changed = pc.not_equal(keys.slice(1), keys.slice(0, n - 1))
         starts = [0] + (np.flatnonzero(changed.to_numpy(zero_copy_only=False)) + 1).tolist()
     else:
         starts = [0]
@@ -525,6 +538,51 @@ def _runs(accounts: pa.Array):
         yield lo, hi, accounts[lo].as_py()
 
 
+def _fold_known(st: State, look: bool, seqs: list, codes: list, tss: list, lo: int, hi: int) -> None:
+    """Events ``lo`` to ``hi`` - 1 of one account, whose whole stack is ``st.stack``; the event at ``hi`` is its next.
+
+    Nearly all events pass here, so the rules stand in one loop without calls.
+    """
+    stack, anchor, closed = st.stack, st.anchor, st.close_rows
+    for i in range(lo, hi):
+        code = codes[i]
+        top = stack[-1] if stack else None
+        if code == 0:
+            stack.append(0)
+            anchor = tss[i]
+            continue
+        if code == 1 or code == 2:
+            if top != 0:
+                st.unmatched_logouts += 1
+                continue
+        elif code == 4:
+            if look and codes[i + 1] == 7:
+                stack.append(4)
+                continue
+            if top != 0:
+                if not look:
+                    stack.append(4)
+                    anchor = tss[i]
+                continue
+        elif code == 7:
+            if look and (top == 3 or top == 4):
+                stack.pop()
+                continue
+            if look or top != 4:
+                st.unmatched_resumes += 1
+                continue
+        else:
+            if code == 3 and look:
+                stack.append(3)
+            continue
+        stack.pop()
+        st.total += tss[i] - anchor
+        st.closes += 1
+        if st.emit:
+            closed.append((st.account, seqs[i], code, anchor, tss[i]))
+    st.anchor = anchor
+
+
 def _close(st: State, seq: int, code: int, ts: int) -> None:
     start = st.anchor if st.anchor is not None else 0
     st.total += ts - start
@@ -649,26 +707,63 @@ def merge_closes(rules: str):
 # ----------------------------------------------------------------------------------------
 # Spark wiring.
 
+def ranges_for(rows: int, cores: int = 1) -> int:
+    """Number of range partitions, at least 2, for ``rows`` events: a task can hold its own, and a short log still uses all ``cores``.
+
+    Spark compares each row with up to 128 range bounds one by one, but searches longer lists by
+    halves. So beyond a few ranges there are at least 130.
+    """
+    ranges = max(2, -(-rows // RANGE_ROWS), min(cores, rows * 10 // RANGE_ROWS))
+    return ranges if ranges <= 32 else max(ranges, 130)
+
+
+def sorted_first(fold_partition, order_by: Sequence[str]):
+    """``fold_partition`` over a range partition whose rows come in any order; the task sorts them at once.
+
+    Accounts are compared once each and then stand as numbers, which sorts several times faster than rows do.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coded = [batch.set_column(batch.schema.get_field_index("account"), "account", batch.column("account").dictionary_encode())
+                 for batch in batches if batch.num_rows]
+        if not coded:
+            return
+        rows = pa.Table.from_batches(coded).unify_dictionaries().combine_chunks()
+        del coded
+        accounts = rows.column("account").chunk(0)
+        rank = np.empty(len(accounts.dictionary), np.int32)
+        rank[pc.sort_indices(accounts.dictionary).to_numpy()] = np.arange(len(rank), dtype=np.int32)
+        order = np.lexsort([*(rows.column(name).to_numpy() for name in reversed(order_by)), rank[accounts.indices.to_numpy()]])
+        rows = rows.append_column("ord1", rows.column(order_by[0])).append_column(
+            "ord2", rows.column(order_by[1]) if len(order_by) == 2 else pa.array(np.zeros(len(order), np.int64)))
+        yield from fold_partition(rows.take(pa.array(order[at:at + SORTED_BATCH])).combine_chunks().to_batches()[0]
+                                  for at in range(0, len(order), SORTED_BATCH))
+
+    return run
+
+
 def _ordered(events: DataFrame, order_by: Sequence[str], partitions: int | None) -> DataFrame:
-    """Range-partition on (account, order) and sort inside partitions.
+    """Range-partition on (account, order); without an explicit count also sort inside partitions.
 
     Without an explicit count the range shuffle starts from the session's shuffle
     partitions and adaptive execution may merge neighbouring ranges, which keeps every
-    partition a contiguous key range, as the fold requires. Ranges come from a sample
+    partition a contiguous key range, as the fold requires. Such partitions may be of any size, so
+    Spark sorts them; others are left to :func:`sorted_first`. Ranges come from a sample
     of the keys, so a hot account is split over many partitions.
     """
     if not order_by or len(order_by) > 2:
         raise ValueError("order_by takes one or two BIGINT columns")
+    if partitions:
+        types = {"seq": "bigint", "code": "int", "ts": "bigint"} | {name: "bigint" for name in order_by}
+        rows = events.select("account", *(F.col(name).cast(kind).alias(name) for name, kind in types.items()))
+        return rows.repartitionByRange(partitions, "account", *order_by)
     ords = list(order_by) + ([] if len(order_by) == 2 else [None])
     cols = [F.col("account"), F.col("seq").cast("bigint").alias("seq"),
             F.col("code").cast("int").alias("code"), F.col("ts").cast("bigint").alias("ts"),
             F.col(ords[0]).cast("bigint").alias("ord1"),
             (F.col(ords[1]).cast("bigint") if ords[1] else F.lit(0).cast("bigint")).alias("ord2")]
     keys = ("account", "ord1", "ord2")
-    selected = events.select(*cols)
-    ranged = (selected.repartitionByRange(partitions, *keys) if partitions
-              else selected.repartitionByRange(*keys))
-    return ranged.sortWithinPartitions(*keys)
+    return events.select(*cols).repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def packed_pass(rules: str, emit_closes: bool):
@@ -713,6 +808,8 @@ def _pass(events: DataFrame, rules: str, order_by, emit_closes: bool, partitions
         fold_partition, join, ddl = partition_pass(rules, emit_closes, True, fresh), join_blocks, PASS_DDL
     else:
         fold_partition, join, ddl = packed_pass(rules, emit_closes), join_packed_blocks, blocks.DDL
+    if partitions:
+        fold_partition = sorted_first(fold_partition, order_by)
     passed = _ordered(events, order_by, partitions).mapInArrow(fold_partition, ddl)
     left = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_segment = F.col("kind") == KIND_SEGMENT

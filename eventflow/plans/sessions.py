@@ -37,6 +37,11 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "session_log")
 
 
+def _ranges(spark: SparkSession, data_dir: str) -> int:
+    """Range partitions for a fold of the log. Counting a stored table reads no column."""
+    return fold.ranges_for(_log(spark, data_dir).count(), spark.sparkContext.defaultParallelism)
+
+
 def session_code_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log lines whose code is a session code by exact text: seq, code INT, ts, account."""
     return keep_codes(_log(spark, data_dir))
@@ -60,25 +65,25 @@ def typed_session_events(spark: SparkSession, data_dir: str, strict: bool = Fals
 
 def online_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online seconds per account under the look-ahead rules, events in file (seq) order."""
-    return fold.online_time(fold_input(_log(spark, data_dir)), fold.LOOKAHEAD)
+    return fold.online_time(fold_input(_log(spark, data_dir)), fold.LOOKAHEAD, partitions=_ranges(spark, data_dir))
 
 
 def online_time_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online seconds per account under the bracket rules."""
-    return fold.online_time(fold_input(_log(spark, data_dir)), fold.BRACKET)
+    return fold.online_time(fold_input(_log(spark, data_dir)), fold.BRACKET, partitions=_ranges(spark, data_dir))
 
 
 def online_time_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look-ahead online seconds with each account's events ordered by (ts, seq)."""
-    return fold.online_time(fold_input(_log(spark, data_dir)), fold.LOOKAHEAD,
+    return fold.online_time(fold_input(_log(spark, data_dir)), fold.LOOKAHEAD, partitions=_ranges(spark, data_dir),
                             order_by=("ts", "seq"))
 
 
 def online_time_rules_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rule sets side by side per account, with bracket - lookahead."""
-    events = fold_input(_log(spark, data_dir))
-    look = fold.online_time(events, fold.LOOKAHEAD).withColumnRenamed("online_time", "lookahead")
-    brk = fold.online_time(events, fold.BRACKET).withColumnRenamed("online_time", "bracket")
+    events, ranges = fold_input(_log(spark, data_dir)), _ranges(spark, data_dir)
+    look = fold.online_time(events, fold.LOOKAHEAD, partitions=ranges).withColumnRenamed("online_time", "lookahead")
+    brk = fold.online_time(events, fold.BRACKET, partitions=ranges).withColumnRenamed("online_time", "bracket")
     return (look.join(brk, "account")
             .select("account", "lookahead", "bracket",
                     (F.col("bracket") - F.col("lookahead")).alias("difference")))
@@ -86,17 +91,17 @@ def online_time_rules_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every closed look-ahead session: account, close_seq, close_code, start_ts, end_ts, seconds."""
-    return fold.fold_closes(fold_input(_log(spark, data_dir)), fold.LOOKAHEAD)
+    return fold.fold_closes(fold_input(_log(spark, data_dir)), fold.LOOKAHEAD, partitions=_ranges(spark, data_dir))
 
 
 def session_intervals_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every closed bracket span, including free-standing idle-to-resume spans."""
-    return fold.fold_closes(fold_input(_log(spark, data_dir)), fold.BRACKET)
+    return fold.fold_closes(fold_input(_log(spark, data_dir)), fold.BRACKET, partitions=_ranges(spark, data_dir))
 
 
 def unmatched_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: closes, logouts and resumes the fold could not match, entries left open."""
-    return fold.fold_stats(fold_input(_log(spark, data_dir)), fold.LOOKAHEAD).select(
+    return fold.fold_stats(fold_input(_log(spark, data_dir)), fold.LOOKAHEAD, partitions=_ranges(spark, data_dir)).select(
         "account", "closes", "unmatched_logouts", "unmatched_resumes", "open_at_end")
 
 

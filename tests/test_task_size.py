@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow import session
+from eventflow.functions.session_codes import is_epoch_seconds
 from eventflow.operators import session_fold as fold
 from eventflow.operators import sessions as operators
 from eventflow.plans import sessions, streams
@@ -76,3 +77,25 @@ def test_a_large_log_file_is_folded_in_many_tasks(spark, tmp_path, monkeypatch):
     log = spark.createDataFrame([(1, "one.csv", "0", "5", "a")], "seq long, log_file string, code string, ts string, account string")
     streams.fold_files(spark, log, ["one.csv"], str(tmp_path), sizes={"one.csv": 3_000_000})
     assert used == [12]
+
+
+def test_the_fold_sorts_in_its_own_tasks_and_in_more_of_them_for_a_longer_log(spark):
+    assert [fold.ranges_for(rows) for rows in (0, 500_001, 20_000_000, 90_000_000)] == [2, 2, 130, 180]
+    assert [fold.ranges_for(rows, cores=8) for rows in (9_000, 900_000, 9_000_000)] == [2, 8, 18]
+    events = spark.range(999, -1, -1).select(  # stored last to first
+        F.format_string("é%02d", F.expr("id div 100")).alias("account"), F.col("id").alias("seq"),
+        (F.col("id") % 2).cast("int").alias("code"), (F.col("id") * 3 % 1000).alias("ts"))
+    closes = fold.fold_closes(events, partitions=7)
+    assert "Sort [account" not in closes._jdf.queryExecution().toString()
+    assert closes.agg(F.count("*"), F.sum("seconds")).first() == (500, sum((i + 1) * 3 % 1000 - i * 3 % 1000 for i in range(0, 1000, 2)))
+    columns = ["account", "total", "closes", "unmatched_logouts", "open_at_end"]
+    for order in (("seq",), ("ts", "seq")):
+        spread, whole = (fold.fold_stats(events, order_by=order, partitions=n).select(columns).orderBy("account").collect() for n in (7, None))
+        assert spread == whole
+
+
+def test_epoch_seconds_are_digits_only(spark):
+    good = ["0", "-0", "007", "-7", "9" * 18, "-" + "9" * 18, "0" * 18]
+    bad = ["", "-", "+7", " 7", "7 ", "7\n", "1.5", "1e3", "٣", "1" + "0" * 18, "-1" + "0" * 18, "0" * 19, "9" * 30, None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "ts string")
+    assert [r[0] for r in rows.select(is_epoch_seconds(F.col("ts"))).collect()] == [True] * len(good) + [False] * len(bad)
