online_time_report: count the lines of the log files in one scan

Symptom: the report scanned its CSV files three times, and restored escaped line breaks in both passes that deal the rows into ranges.
Evidence: two stages counted the lines of every split, once for the splits and once for the log files; at 0.06 GB the job read 36.2 million rows.
Fix: read_session_csv sums the counts of the splits in one running total, one row per split, and restores line breaks while it scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1358 -> 1141 s, shuffle 7.41 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 5.59 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 470 MB; at 6 GB of input CPU 6651 -> 5622 s, shuffle 44.45 -> 41.03 GB, spill 0.00 -> 0.00 GB, read 48.58 -> 33.56 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1260 -> 1144 s, shuffle 7.05 -> 6.46 GB, spill 0.00 -> 0.00 GB, read 8.11 -> 5.60 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 638 MB.

@@ -68,33 +68,27 @@ def read_session_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless session CSV files back with a declared three-string schema.
 
     Returns seq, log_file, code, ts, account. ``seq`` is the line's position in the whole
-    log, files taken in ``log_file`` order: the file's offset plus the line's position in
-    its file. A file read in several splits is put back together from per-split counts:
-    rows of one split keep their order. Offsets are summed in two levels, splits within a
-    log file and then log files, and the split table (one row per split) is joined back;
-    adaptive execution broadcasts it when its measured size is small.
+    log, files taken in ``log_file`` order: the lines before its split plus the line's position
+    in the split. One more scan, which parses no values, counts the lines of each split. Those
+    counts, one row per split, are summed in order and joined back; adaptive execution
+    broadcasts them when their measured size is small.
     """
     raw = (spark.read.schema(SESSION_CSV_SCHEMA + ", log_file STRING")
            .options(**_CSV_EXACT).option("nullValue", "\u0000").option("multiLine", "false")
            .csv(path)
-           .select("*", F.col("_metadata.file_path").alias("_file"),
+           .select("log_file", *map(_with_line_breaks, ("code", "ts", "account")),
+                   F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_row")))
     splits = (raw.groupBy("log_file", "_file", "_block")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")))
-    in_file = Window.partitionBy("log_file").orderBy("_file", "_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_in_file", F.coalesce(F.sum("_n").over(in_file), F.lit(0)))
-    files = splits.groupBy("log_file").agg(F.sum("_n").alias("_lines"))
-    # One row per log file: the running total gives each file's first line number.
-    files = files.select("log_file", F.coalesce(F.sum("_lines").over(
-        Window.orderBy("log_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_file_base"))
-    offsets = splits.join(files, "log_file").select(
-        "_file", "_block", "_first", (F.col("_file_base") + F.col("_in_file")).alias("_before"))
+    earlier = Window.orderBy("log_file", "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+               .where(F.col("log_file").isNotNull())  # lines outside any named log file count, but are not returned
+               .select("_file", "_block", "_first", "_before"))
     return (raw.join(offsets, ["_file", "_block"])
             .select((F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("seq"),
-                    "log_file", *map(_with_line_breaks, ("code", "ts", "account"))))
+                    "log_file", "code", "ts", "account"))
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from eventflow.operators.filters import keep_multiples
 from eventflow.operators.text import word_count
 from eventflow.plans.news import classify_json_files
+from eventflow.session import settings
 from eventflow.sources.files import from_values, read_session_csv, write_counts_text, write_session_csv
 from eventflow.sources.messages import kafka_records, socket_lines, write_kafka
 
@@ -46,6 +47,21 @@ def test_session_csv_keeps_line_breaks_inside_values(spark):
     assert [(r.seq, r.code, r.ts, r.account) for r in back] == [(i, "0", "10", a) for i, a in enumerate(accounts, 1)]
 
 
+def test_session_csv_is_scanned_once_to_count_and_once_to_read(spark, tmp_path):
+    # Made-up log lines: a log file in two parts, a file without a line, and lines whose log file has no name.
+    files = {"log_file=b/part-0.csv": 40, "log_file=b/part-1.csv": 1, "log_file=a/part-0.csv": 30, "log_file=c/part-0.csv": 0,
+             "log_file=__HIVE_DEFAULT_PARTITION__/part-0.csv": 3}
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("".join(f"0,{i},{name[9]}{name[-5]}\n" for i in range(lines)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):  # so that files are read in several splits
+        log = read_session_csv(spark, str(tmp_path))
+        assert log._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+        rows = [(r.seq, r.log_file, r.ts, r.account) for r in log.orderBy("seq").collect()]
+    expected = [("a", str(i), "a0") for i in range(30)] + [("b", str(i), "b0") for i in range(40)] + [("b", "0", "b1")]
+    assert rows == [(seq, *line) for seq, line in enumerate(expected, 4)]  # the three lines without a file name count before all others
+
+
 class Wiring:
     """Stands in for a stream reader or a writer: records what it is told, and loads ``rows``."""
 
