online_accounts_over_time: shuffle fewer and narrower rows

Symptom: over 0.06 GB of log the query wrote 512 MB of shuffle data and read 593 MB.
Evidence: the event log showed 240 MB for dealing events into ranges, with their order columns copied beside them, and about 50 MB each for summing the steps of an account by second, ranging them and summing the ranges.
Fix: the fold adds its order columns after the range shuffle; steps go straight into ranges, as their running total does not need them summed first; sorted ranges number their rows, so the account name is not shuffled again.
Effect: at 1 GB of input CPU 1106 -> 928 s, shuffle 6.05 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.65 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 369 MB; at 6 GB of input CPU 5046 -> 3845 s, shuffle 37.04 -> 24.93 GB, spill 0.00 -> 0.00 GB, read 8.92 -> 9.74 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1124 -> 818 s, shuffle 5.49 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.58 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -13,22 +13,24 @@ from eventflow.session import fresh_dir
 def running_total(rows: DataFrame, order_by: list[str], value: str, name: str = "total") -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows up to this one in the order of ``order_by``.
 
-    Rows are dealt into ranges of the order, which are written down so that they stay as they are.
+    Rows are dealt into ranges of the order, sorted, numbered and written down, so that they stay as they
+    are. From then on their number is their order, and columns that only the order needed are not read again.
     Each range is summed by itself, and then shifted by the total of the ranges before it. Only
     those totals, one for each range, are ordered in one task. Rows that tie take the order in
     which they come; make the order unique if that matters.
     """
     spark = rows.sparkSession
     path = fresh_dir(spark, "ranges")
-    ranged = rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+    ranged = (rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+              .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
     ranged.write.parquet(path)
     ranged = spark.read.schema(ranged.schema).parquet(path)
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy("_range").agg(F.sum(value).alias("_sum"))
                .select("_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")))
-    inside = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     return (ranged.withColumn(name, F.sum(value).over(inside)).join(offsets, "_range")
-            .withColumn(name, F.col(name) + F.col("_offset")).drop("_range", "_offset"))
+            .withColumn(name, F.col(name) + F.col("_offset")).drop("_range", "_row", "_offset"))
 
 
 def open_at_once(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -38,12 +40,12 @@ def open_at_once(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
     out. Spans of one key may overlap and count once.
     """
     some = spans.where(F.col(start) < F.col(end))
-    steps = (some.select(F.col(key).alias("key"), F.explode(F.array(
+    steps = some.select(F.col(key).alias("key"), F.explode(F.array(
         F.struct(F.col(start).alias("at"), F.lit(1).cast("long").alias("step")),
-        F.struct(F.col(end).alias("at"), F.lit(-1).cast("long").alias("step")))).alias("s"))
-        .groupBy("key", "s.at").agg(F.sum("s.step").alias("step")).where("step != 0"))
-    # A key's steps add up to zero, so one running total over all keys begins at zero for each of them.
+        F.struct(F.col(end).alias("at"), F.lit(-1).cast("long").alias("step")))).alias("s")).select("key", "s.at", "s.step")
+    # A key's steps add up to zero, so one running total over all keys begins at zero for each of them. Steps of
+    # one key at one moment may come in any order: their changes add up to the change from before the first to after the last.
     spans_open = running_total(steps, ["key", "at"], "step", "open")
-    changes = spans_open.select("at", F.expr("int(open > 0) - int(open - step > 0)").cast("long").alias("change"))
+    changes = spans_open.select("at", F.expr("int(open > 0) - int(open - step > 0)").cast("long").alias("change")).where("change != 0")
     changed = changes.groupBy("at").agg(F.sum("change").alias("change")).where("change != 0")
     return running_total(changed, ["at"], "change", "n").select("at", "n")

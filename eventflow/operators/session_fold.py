@@ -753,17 +753,14 @@ def _ordered(events: DataFrame, order_by: Sequence[str], partitions: int | None)
     """
     if not order_by or len(order_by) > 2:
         raise ValueError("order_by takes one or two BIGINT columns")
+    types = {"seq": "bigint", "code": "int", "ts": "bigint"} | {name: "bigint" for name in order_by}
+    rows = events.select("account", *(F.col(name).cast(kind).alias(name) for name, kind in types.items()))
+    keys = ("account", *order_by)
     if partitions:
-        types = {"seq": "bigint", "code": "int", "ts": "bigint"} | {name: "bigint" for name in order_by}
-        rows = events.select("account", *(F.col(name).cast(kind).alias(name) for name, kind in types.items()))
-        return rows.repartitionByRange(partitions, "account", *order_by)
-    ords = list(order_by) + ([] if len(order_by) == 2 else [None])
-    cols = [F.col("account"), F.col("seq").cast("bigint").alias("seq"),
-            F.col("code").cast("int").alias("code"), F.col("ts").cast("bigint").alias("ts"),
-            F.col(ords[0]).cast("bigint").alias("ord1"),
-            (F.col(ords[1]).cast("bigint") if ords[1] else F.lit(0).cast("bigint")).alias("ord2")]
-    keys = ("account", "ord1", "ord2")
-    return events.select(*cols).repartitionByRange(*keys).sortWithinPartitions(*keys)
+        return rows.repartitionByRange(partitions, *keys)
+    ord2 = F.col(order_by[1]) if len(order_by) == 2 else F.lit(0).cast("bigint")
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select(
+        "account", "seq", "code", "ts", F.col(order_by[0]).alias("ord1"), ord2.alias("ord2"))
 
 
 def packed_pass(rules: str, emit_closes: bool):

@@ -11,6 +11,7 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
+from eventflow.operators import running
 from eventflow.operators.running import open_at_once, running_total
 from eventflow.plans import news, sessions
 from eventflow.sources.tables import read_table
@@ -47,6 +48,27 @@ def test_keys_with_overlapping_spans_count_once(spark):
     assert max(rows)[1] == 0
 
 
+def test_spans_that_meet_repeat_or_have_no_key(spark):
+    spans = [("a", 1, 5), ("a", 5, 9), ("a", 5, 7), ("a", 1, 5), ("a", 9, 9), (None, 3, 5), (None, 5, 6), ("b", 5, 9), ("b", 2, 5)]
+    rows = open_at_once(spark.createDataFrame(spans, "k string, start long, stop long").repartition(4), "k", "start", "stop").collect()
+    assert sorted(map(tuple, rows)) == online_curve(spans) == [(1, 1), (2, 2), (3, 3), (6, 2), (9, 0)]
+
+
+def test_steps_are_dealt_out_once_and_then_travel_without_their_key(spark, monkeypatch):
+    plans = []
+
+    def seen(rows, order_by, value, name):
+        total = running_total(rows, order_by, value, name)
+        plans.append([df._jdf.queryExecution().optimizedPlan().toString() for df in (rows, total.select("at", name))])
+        return total
+
+    monkeypatch.setattr(running, "running_total", seen)
+    open_at_once(spark.createDataFrame([("a", 1, 5)], "k string, start long, stop long"), "k", "start", "stop")
+    steps, total = plans[0]
+    assert "Aggregate" not in steps
+    assert "key#" not in "".join(line for line in total.splitlines() if "Relation [" not in line)
+
+
 def test_no_window_over_all_rows(spark):
     rows = spark.range(1000).select(F.col("id").alias("at"), F.lit(1).alias("step"))
     plan = running_total(rows, ["at"], "step")._jdf.queryExecution().optimizedPlan().toString()

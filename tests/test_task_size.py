@@ -94,6 +94,15 @@ def test_the_fold_sorts_in_its_own_tasks_and_in_more_of_them_for_a_longer_log(sp
         assert spread == whole
 
 
+@pytest.mark.parametrize("order", [("seq",), ("ts", "seq")])
+def test_events_are_dealt_into_ranges_without_copies_of_their_order(spark, order):
+    events = spark.createDataFrame([("a", 1, 0, 5)], "account string, seq long, code int, ts long")
+    ordered = fold._ordered(events, order, None)
+    after, before = ordered._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "AS ord1" in after and "AS ord2" in after and "AS ord" not in before
+    assert ordered.select("account", "ord1", "ord2").first() == (("a", 1, 0) if order == ("seq",) else ("a", 5, 1))
+
+
 def test_epoch_seconds_are_digits_only(spark):
     good = ["0", "-0", "007", "-7", "9" * 18, "-" + "9" * 18, "0" * 18]
     bad = ["", "-", "+7", " 7", "7 ", "7\n", "1.5", "1e3", "٣", "1" + "0" * 18, "-1" + "0" * 18, "0" * 19, "9" * 30, None]
